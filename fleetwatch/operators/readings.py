@@ -21,13 +21,17 @@ ENVELOPE_COLS = ["message_id", "publish_time", "data"]
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every delivered row with its validation ``outcome`` and the nine typed wire fields.
 
-    Wire fields are NULL unless the outcome is ``reading``. Repeats are kept.
+    Wire fields are NULL unless the outcome is ``reading``. Repeats are kept, and columns other
+    than the envelope are carried through unchanged.
     """
-    staged = decode.decode_stages(messages.select(*ENVELOPE_COLS))
+    extra = [c for c in messages.columns if c not in ENVELOPE_COLS]
+    keep = ENVELOPE_COLS + extra
+    staged = decode.decode_stages(messages.select(*keep))
+    work = [c for c in staged.columns if c not in keep]
     is_reading = F.col("outcome") == "reading"
-    with_outcome = staged.select(*ENVELOPE_COLS, decode.outcome().alias("outcome"), *staged.columns[3:])
+    with_outcome = staged.select(*keep, decode.outcome().alias("outcome"), *work)
     return with_outcome.select(
-        *ENVELOPE_COLS,
+        *keep,
         "outcome",
         *[F.when(is_reading, c).alias(name) for c, name in zip(decode.wire_columns(), WIRE_NAMES)],
         F.col(decode.VALUE).alias("document"),
