@@ -143,3 +143,35 @@ def readings(rows):
         outcome, fields, _ = classify(bytes(data))
         seen[mid] = (outcome, pt, bytes(data), fields)
     return seen
+
+
+def valid(readings_by_id):
+    """[(message_id, publish_time, data, fields)] of the valid readings."""
+    return [(mid, pt, data, f) for mid, (o, pt, data, f) in readings_by_id.items() if o == "reading"]
+
+
+def is_alarm(fields, rules=RULES):
+    return bool(rules_fired(fields, rules))
+
+
+def minute_start(ts):
+    return ts.replace(second=0, microsecond=0)
+
+
+def window_start(ts, seconds):
+    epoch = ts.timestamp()
+    start = int(epoch // seconds) * seconds
+    from datetime import datetime, timezone
+
+    return datetime.fromtimestamp(start, tz=timezone.utc)
+
+
+def utc(ts):
+    """Comparable UTC-aware datetime for a value Spark or pyarrow returned."""
+    from datetime import timezone
+
+    if ts is None:
+        return None
+    if ts.tzinfo is None:
+        return ts.replace(tzinfo=timezone.utc)
+    return ts.astimezone(timezone.utc)
