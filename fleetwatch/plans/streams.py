@@ -12,11 +12,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetwatch.operators.readings import decode_messages
 from fleetwatch.plans.backfill import run_backfill
 from fleetwatch.plans.jobs import MESSAGES, messages
-from fleetwatch.schemas import ARCHIVE
+from fleetwatch.schemas import ARCHIVE, ESCALATION, READING
 from fleetwatch.session import scratch_path
 from fleetwatch.sources import sinks
 from fleetwatch.sources.messages import table_path
@@ -32,6 +33,12 @@ from fleetwatch.streaming.job import (
 from fleetwatch.streaming.replay import DeliveryReplay, stream_messages
 
 ONCE = {"availableNow": True}
+EARLY_ALERT = "Matricula string, window_start timestamp, window_end timestamp"
+LAST_READING = T.StructType(
+    [READING["Matricula"], READING["message_id"], READING["publish_time"]]
+    + [f for f in READING.fields[2:] if f.name != "Matricula"]
+    + [T.StructField("readings", T.LongType(), True)]
+)
 PATTERN = f"{MESSAGES}.parquet"
 
 
@@ -96,7 +103,7 @@ def escalations_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
     q.awaitTermination()
     start_escalation_topic(spark, s).awaitTermination()
-    return sinks.read_table(spark, s.table("escalations"))
+    return sinks.read_table(spark, s.table("escalations"), ESCALATION)
 
 
 def escalations_early_alert(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +114,7 @@ def escalations_early_alert(spark: SparkSession, folder: str) -> DataFrame:
         spark, counts, s.table("early_alerts"), s.table("alarmas_top_early"), s.checkpoint("early_alerts"), ONCE
     )
     q.awaitTermination()
-    return sinks.read_table(spark, s.table("early_alerts"))
+    return sinks.read_table(spark, s.table("early_alerts"), EARLY_ALERT)
 
 
 def last_reading_per_plate(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +125,7 @@ def last_reading_per_plate(spark: SparkSession, folder: str) -> DataFrame:
         s.checkpoint("last_reading"), ONCE, ["Matricula"],
     )
     q.awaitTermination()
-    return sinks.read_table(spark, s.table("last_reading"))
+    return sinks.read_table(spark, s.table("last_reading"), LAST_READING)
 
 
 def stream_restart_exactly_once(spark: SparkSession, folder: str, chunks: int = 5) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetwatch.functions import payloads
 from fleetwatch.functions.rules import STANDARD_RULES
 from fleetwatch.operators.readings import archive_rows
-from fleetwatch.schemas import ARCHIVE, ESCALATION
+from fleetwatch.schemas import ARCHIVE, ENVELOPE, ESCALATION
 from fleetwatch.sources.sinks import topic_rows
 from fleetwatch.streaming import branches
 from fleetwatch.streaming.replay import stream_messages
@@ -144,7 +144,7 @@ def output_counts(spark: SparkSession, settings: StreamJobSettings) -> DataFrame
         "vehicle": spark.read.schema(ARCHIVE).parquet(settings.table("vehicle")),
         "alarm": spark.read.schema(ARCHIVE).parquet(settings.table("alarm")),
         "alarmas": spark.read.schema("value binary").parquet(settings.table("alarmas")),
-        "rejects": spark.read.parquet(settings.table("rejects")),
+        "rejects": spark.read.schema(ENVELOPE).parquet(settings.table("rejects")),
         "alarmas_top": spark.read.schema("value binary").parquet(settings.table("alarmas_top")),
     }
     parts = [frames[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("output"), "row_count") for n in OUTPUTS]
