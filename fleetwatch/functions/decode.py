@@ -33,97 +33,88 @@ def _member_col(name: str) -> str:
     return f"_m_{name}"
 
 
-def _barrier(df, *fields: Column):
-    """Append struct fields as columns through ``inline(array(struct(...)))``.
+def _type_col(name: str) -> str:
+    return f"_t_{name}"
+
+
+def _value_col(name: str) -> str:
+    return f"_v_{name}"
+
+
+_TARGET = {"string": "string", "number": "decimal(38,9)", "flag": "boolean"}
+
+
+def _barrier(df, *fields: str):
+    """Append struct fields (SQL expressions with aliases) as columns via ``inline(array(struct(...)))``.
 
     The generator is an optimisation barrier: filters on the new columns are not pushed below
     it, so each expensive expression (UTF-8 check, JSON parse, member lookup) runs once per row
-    instead of being copied into every predicate that depends on it.
+    instead of being copied into every predicate that depends on it. Expressions are given as
+    SQL text so that a whole stage is built with one call into the JVM.
     """
-    return df.select("*", F.inline(F.array(F.struct(*fields))))
+    return df.selectExpr("*", f"inline(array(struct({', '.join(fields)})))")
 
 
 def decode_stages(messages):
-    """Add the decoded text, the parsed document and one VARIANT per wire key to ``messages``."""
-    data = F.col("data")
-    staged = _barrier(messages, F.try_validate_utf8(data.cast("string")).alias(TEXT))
-    text = F.col(TEXT)
+    """Add the decoded text, the parsed document and each wire key's VARIANT, type and value."""
+    staged = _barrier(messages, f"try_validate_utf8(CAST(data AS STRING)) AS {TEXT}")
     staged = _barrier(
         staged,
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias(DOC),
-        F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull().alias(CLOSED),
+        f"try_parse_json(concat('[', {TEXT}, ']')) AS {DOC}",
+        f"try_parse_json(concat('{{\"k\":', {TEXT}, '}}')) IS NOT NULL AS {CLOSED}",
     )
-    doc = F.col(DOC)
     staged = _barrier(
         staged,
-        F.variant_get(doc, "$[0]", "variant").alias(VALUE),
-        (doc.isNotNull() & F.variant_get(doc, "$[1]", "variant").isNull()).alias(SINGLE),
+        f"variant_get({DOC}, '$[0]', 'variant') AS {VALUE}",
+        f"({DOC} IS NOT NULL AND variant_get({DOC}, '$[1]', 'variant') IS NULL) AS {SINGLE}",
     )
-    value = F.col(VALUE)
     staged = _barrier(
         staged,
-        F.schema_of_variant(value).alias(TOP_TYPE),
-        *[F.variant_get(value, f"$.{name}", "variant").alias(_member_col(name)) for name in WIRE_NAMES],
+        f"schema_of_variant({VALUE}) AS {TOP_TYPE}",
+        *[f"variant_get({VALUE}, '$.{name}', 'variant') AS {_member_col(name)}" for name in WIRE_NAMES],
     )
     return _barrier(
         staged,
-        *[F.schema_of_variant(F.col(_member_col(name))).alias(_type_col(name)) for name in WIRE_NAMES],
-        *[_convert(name, kind).alias(_value_col(name)) for name, kind in WIRE_FIELDS],
+        *[f"schema_of_variant({_member_col(name)}) AS {_type_col(name)}" for name in WIRE_NAMES],
+        *[f"try_variant_get({_member_col(n)}, '$', '{_TARGET[k]}') AS {_value_col(n)}" for n, k in WIRE_FIELDS],
     )
 
 
-def _type_col(name: str) -> str:
-    return f"_t_{name}"
-
-
-def _value_col(name: str) -> str:
-    return f"_v_{name}"
-
-
-def _convert(name: str, kind: str) -> Column:
-    target = {"string": "string", "number": "decimal(38,9)", "flag": "boolean"}[kind]
-    return F.try_variant_get(F.col(_member_col(name)), "$", target)
-
-
-def member_type(name: str) -> Column:
-    """Type name of a top-level member: NULL when the key is absent, 'VOID' for JSON null."""
-    return F.col(_type_col(name))
-
-
-def field_value(name: str, kind: str) -> Column:
-    """The member converted to its Spark type; NULL when absent, JSON null or not convertible."""
-    return F.col(_value_col(name))
-
-
-def field_ok(name: str, kind: str) -> Column:
-    """True when the member is absent, null, or of the kind the wire schema allows."""
-    t = member_type(name)
-    absent_or_null = t.isNull() | (t == "VOID")
+def _field_ok_sql(name: str, kind: str) -> str:
+    t = _type_col(name)
+    absent_or_null = f"({t} IS NULL OR {t} = 'VOID')"
     if kind == "string":
-        return absent_or_null | (t == "STRING")
+        return f"({absent_or_null} OR {t} = 'STRING')"
     if kind == "flag":
-        return absent_or_null | (t == "BOOLEAN")
+        return f"({absent_or_null} OR {t} = 'BOOLEAN')"
     # number: a JSON number, or a string holding a decimal number
-    numeric = (t != "BOOLEAN") & ~t.startswith("OBJECT") & ~t.startswith("ARRAY")
-    return absent_or_null | (numeric & field_value(name, kind).isNotNull())
+    numeric = f"({t} <> 'BOOLEAN' AND NOT startswith({t}, 'OBJECT') AND NOT startswith({t}, 'ARRAY'))"
+    return f"({absent_or_null} OR ({numeric} AND {_value_col(name)} IS NOT NULL))"
 
 
-def outcome() -> Column:
-    """The first validation outcome that applies to a decoded message."""
-    all_fields_ok = None
-    for name, kind in WIRE_FIELDS:
-        ok = field_ok(name, kind)
-        all_fields_ok = ok if all_fields_ok is None else (all_fields_ok & ok)
+def outcome_sql() -> str:
+    """SQL for the first validation outcome that applies to a decoded message."""
+    all_ok = " AND ".join(_field_ok_sql(n, k) for n, k in WIRE_FIELDS)
     return (
-        F.when(F.col(TEXT).isNull(), F.lit("invalid_utf8"))
-        .when(F.col(TEXT).rlike(r"^\s*$"), F.lit("blank"))
-        .when(~(F.col(SINGLE) & F.col(CLOSED)), F.lit("not_json"))
-        .when(~F.col(TOP_TYPE).startswith("OBJECT"), F.lit("not_object"))
-        .when(~all_fields_ok, F.lit("wrong_type"))
-        .otherwise(F.lit("reading"))
+        f"CASE WHEN {TEXT} IS NULL THEN 'invalid_utf8' "
+        f"WHEN {TEXT} RLIKE '^\\\\s*$' THEN 'blank' "
+        f"WHEN NOT ({SINGLE} AND {CLOSED}) THEN 'not_json' "
+        f"WHEN NOT startswith({TOP_TYPE}, 'OBJECT') THEN 'not_object' "
+        f"WHEN NOT ({all_ok}) THEN 'wrong_type' "
+        f"ELSE 'reading' END"
     )
 
 
+def outcome() -> Column:
+    return F.expr(outcome_sql())
+
+
+def wire_columns_sql(only_if: str | None = None) -> list[str]:
+    """SQL for the nine wire fields, typed, in wire spelling (NULL unless ``only_if`` holds)."""
+    if only_if is None:
+        return [f"{_value_col(n)} AS {n}" for n in WIRE_NAMES]
+    return [f"CASE WHEN {only_if} THEN {_value_col(n)} END AS {n}" for n in WIRE_NAMES]
+
+
 def wire_columns() -> list[Column]:
-    """The nine wire fields, typed, named in wire spelling."""
-    return [field_value(name, kind).alias(name) for name, kind in WIRE_FIELDS]
+    return [F.expr(e) for e in wire_columns_sql()]

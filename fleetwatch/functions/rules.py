@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +21,26 @@ class Rule:
     comparison: str  # ">", "<", "<=" or "is true"
     threshold: Decimal | None = None
 
-    def predicate(self, field: Column | None = None) -> Column:
-        """True when the rule fires; never NULL."""
-        c = F.col(self.wire_field) if field is None else field
+    def sql(self, field: str | None = None) -> str:
+        """SQL text that is true when the rule fires, never NULL."""
+        c = f"`{field or self.wire_field}`"
         if self.comparison == "is true":
-            test = c
-        else:
+            return f"coalesce({c}, false)"
+        if self.comparison not in (">", "<", "<=", ">="):
+            raise ValueError(f"rule {self.rule_id}: unknown comparison {self.comparison!r}")
+        bound = f"CAST('{Decimal(self.threshold)}' AS DECIMAL(38,9))"
+        return f"coalesce({c} {self.comparison} {bound}, false)"
+
+    def predicate(self, field: Column | str | None = None) -> Column:
+        """True when the rule fires; never NULL."""
+        if isinstance(field, Column):
+            c = field
+            if self.comparison == "is true":
+                return F.coalesce(c, F.lit(False))
             bound = F.lit(self.threshold).cast("decimal(38,9)")
             test = {">": c > bound, "<": c < bound, "<=": c <= bound, ">=": c >= bound}[self.comparison]
-        return F.coalesce(test, F.lit(False))
+            return F.coalesce(test, F.lit(False))
+        return F.expr(self.sql(field))
 
 
 # The seven standard drowsiness rules: id, wire field, comparison, bound.
@@ -46,17 +55,21 @@ STANDARD_RULES: tuple[Rule, ...] = (
 )
 
 
+def any_rule_sql(rules=STANDARD_RULES, field_names: dict[str, str] | None = None) -> str:
+    names = field_names or {}
+    return "(" + " OR ".join(r.sql(names.get(r.wire_field, r.wire_field)) for r in rules) + ")"
+
+
 def any_rule(rules=STANDARD_RULES, field_names: dict[str, str] | None = None) -> Column:
     """True when at least one rule fires. ``field_names`` maps wire names to other column names."""
-    names = field_names or {}
-    return reduce(or_, [r.predicate(F.col(names.get(r.wire_field, r.wire_field))) for r in rules])
+    return F.expr(any_rule_sql(rules, field_names))
 
 
 def rule_labels(rules=STANDARD_RULES) -> Column:
     """Array of the ids of the rules that fire, in ascending id order (empty when none)."""
     ordered = sorted(rules, key=lambda r: r.rule_id)
-    flagged = F.array(*[F.when(r.predicate(), F.lit(r.rule_id)) for r in ordered])
-    return F.filter(flagged, lambda x: x.isNotNull())
+    items = ", ".join(f"CASE WHEN {r.sql()} THEN '{r.rule_id}' END" for r in ordered)
+    return F.expr(f"filter(array({items}), x -> x IS NOT NULL)")
 
 
 def rules_from_table(settings: DataFrame, max_rules: int = 1000) -> tuple[Rule, ...]:

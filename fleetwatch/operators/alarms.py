@@ -33,26 +33,19 @@ def configurable_rule_alarms(readings: DataFrame, settings: DataFrame) -> DataFr
 
 def rule_hit_counts(readings: DataFrame, rules=STANDARD_RULES) -> DataFrame:
     """Per rule: readings it flags, and readings it alone flags. One row per rule, zeros kept."""
-    fired = [r.predicate().cast("int") for r in rules]
-    n_fired = sum(fired[1:], fired[0])
+    fired = [f"CAST({r.sql()} AS INT)" for r in rules]
+    n_fired = " + ".join(fired)
     aggs = []
     for r, f in zip(rules, fired):
-        aggs.append(F.sum(f).alias(f"{r.rule_id}_readings"))
-        aggs.append(F.sum(F.when(n_fired == 1, f).otherwise(0)).alias(f"{r.rule_id}_only"))
-    totals = readings.agg(*aggs)
-    stacked = F.inline(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(r.rule_id).alias("rule_id"),
-                    F.coalesce(F.col(f"{r.rule_id}_readings"), F.lit(0)).cast("long").alias("readings"),
-                    F.coalesce(F.col(f"{r.rule_id}_only"), F.lit(0)).cast("long").alias("only_rule"),
-                )
-                for r in rules
-            ]
-        )
+        aggs.append(f"coalesce(sum({f}), 0) AS `{r.rule_id}_readings`")
+        aggs.append(f"coalesce(sum(CASE WHEN {n_fired} = 1 THEN {f} ELSE 0 END), 0) AS `{r.rule_id}_only`")
+    totals = readings.agg(*[F.expr(a) for a in aggs])
+    rows = ", ".join(
+        f"struct('{r.rule_id}' AS rule_id, CAST(`{r.rule_id}_readings` AS BIGINT) AS readings, "
+        f"CAST(`{r.rule_id}_only` AS BIGINT) AS only_rule)"
+        for r in rules
     )
-    return totals.select(stacked)
+    return totals.selectExpr(f"inline(array({rows}))")
 
 
 def archive_rules(rules=STANDARD_RULES) -> tuple[Rule, ...]:

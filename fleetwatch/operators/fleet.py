@@ -19,9 +19,8 @@ def _minute(col: str = "publish_time"):
 
 def messages_per_minute(decoded: DataFrame) -> DataFrame:
     """Per minute of publish time: deliveries, distinct messages, readings and rejects."""
-    per_message = decoded.groupBy(_minute(), "message_id").agg(
-        F.count(F.lit(1)).alias("_deliveries"), F.first("outcome").alias("outcome")
-    )
+    # Copies of a message share its publish time and bytes, hence its minute and outcome.
+    per_message = decoded.groupBy(_minute(), "message_id", "outcome").agg(F.count(F.lit(1)).alias("_deliveries"))
     return per_message.groupBy("window_start").agg(
         F.sum("_deliveries").cast("long").alias("deliveries"),
         F.count(F.lit(1)).alias("messages"),

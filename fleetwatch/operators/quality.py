@@ -30,14 +30,14 @@ def _stack_counts(totals: DataFrame, labels: list[str], label_col: str, value_co
 
 def payload_validation_report(decoded: DataFrame) -> DataFrame:
     """Messages per validation outcome (first failing check), one row per outcome."""
-    per_message = decoded.groupBy("message_id").agg(F.first("outcome").alias("outcome"))
+    per_message = decoded.select("message_id", "outcome").distinct()
     totals = per_message.agg(*[F.count_if(F.col("outcome") == o).alias(f"c{i}") for i, o in enumerate(OUTCOMES)])
     return _stack_counts(totals, OUTCOMES, "outcome", "messages")
 
 
 def unknown_payload_keys(decoded: DataFrame) -> DataFrame:
     """Top-level keys outside the wire schema, with the number of messages carrying each."""
-    objects = decoded.filter(F.col("outcome").isin("wrong_type", "reading")).dropDuplicates(["message_id"])
+    objects = decoded.filter(F.col("outcome").isin("wrong_type", "reading"))
     keys = objects.select(
         "message_id",
         F.explode(F.map_keys(F.variant_get(F.col("document"), "$", "map<string,variant>"))).alias("json_key"),
@@ -48,13 +48,16 @@ def unknown_payload_keys(decoded: DataFrame) -> DataFrame:
 
 def missing_field_counts(decoded: DataFrame) -> DataFrame:
     """Per wire field: readings without the key, and readings with the key set to JSON null."""
-    readings = decoded.filter(F.col("outcome") == "reading").dropDuplicates(["message_id"])
-    aggs = []
+    flags = []
     for i, name in enumerate(WIRE_NAMES):
-        t = F.schema_of_variant(F.variant_get(F.col("document"), f"$.{name}", "variant"))
-        aggs.append(F.count_if(t.isNull()).alias(f"a{i}"))
-        aggs.append(F.count_if(t == "VOID").alias(f"n{i}"))
-    totals = readings.agg(*aggs)
+        t = f"schema_of_variant(variant_get(document, '$.{name}', 'variant'))"
+        flags.append(f"CAST({t} IS NULL AS INT) AS a{i}")
+        flags.append(f"CAST(coalesce({t} = 'VOID', false) AS INT) AS n{i}")
+    per_message = decoded.filter(F.col("outcome") == "reading").selectExpr("message_id", *flags).distinct()
+    totals = per_message.agg(
+        *[F.sum(f"a{i}").alias(f"a{i}") for i in range(len(WIRE_NAMES))],
+        *[F.sum(f"n{i}").alias(f"n{i}") for i in range(len(WIRE_NAMES))],
+    )
     rows = [
         F.struct(
             F.lit(name).alias("wire_field"),
@@ -102,7 +105,7 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
 
 def duplicate_payloads(valid_messages: DataFrame) -> DataFrame:
     """Payload bytes carried by two or more distinct message ids (publisher retries)."""
-    distinct = valid_messages.dropDuplicates(["message_id"])
+    distinct = valid_messages.select("message_id", "publish_time", "data").distinct()
     per_payload = distinct.groupBy("data").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("publish_time").alias("first_publish_time"),
@@ -118,8 +121,9 @@ def overactive_plates(valid_messages: DataFrame, per_window_limit: int = UNIT_RE
     earliest publish time. Payloads are collapsed on their SHA-256 digest, so the shuffle moves
     32 bytes per payload rather than the payload itself.
     """
-    per_payload = valid_messages.groupBy(F.sha2(F.col("data"), 256).alias("_digest")).agg(
-        F.min("publish_time").alias("publish_time"), F.first("Matricula").alias("Matricula")
+    # Equal bytes carry an equal plate, so the plate can be part of the key.
+    per_payload = valid_messages.groupBy(F.sha2(F.col("data"), 256).alias("_digest"), "Matricula").agg(
+        F.min("publish_time").alias("publish_time")
     )
     per_window = per_payload.groupBy("Matricula", F.window("publish_time", "60 seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("n")

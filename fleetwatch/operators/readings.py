@@ -28,19 +28,23 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     keep = ENVELOPE_COLS + extra
     staged = decode.decode_stages(messages.select(*keep))
     work = [c for c in staged.columns if c not in keep]
-    is_reading = F.col("outcome") == "reading"
-    with_outcome = staged.select(*keep, decode.outcome().alias("outcome"), *work)
-    return with_outcome.select(
+    with_outcome = staged.selectExpr(*keep, f"{decode.outcome_sql()} AS outcome", *work)
+    return with_outcome.selectExpr(
         *keep,
         "outcome",
-        *[F.when(is_reading, c).alias(name) for c, name in zip(decode.wire_columns(), WIRE_NAMES)],
-        F.col(decode.VALUE).alias("document"),
+        *decode.wire_columns_sql(only_if="outcome = 'reading'"),
+        f"{decode.VALUE} AS document",
     )
 
 
 def dedupe_redeliveries(messages: DataFrame) -> DataFrame:
-    """One row per distinct ``message_id``; copies of one id are identical, so any copy serves."""
-    return messages.dropDuplicates(["message_id"])
+    """One row per distinct ``message_id``.
+
+    Copies of one id are identical rows (same id, time and bytes), so dropping whole-row
+    duplicates is the same as keeping one row per id. Grouping on the whole row needs no
+    aggregate buffers, so Spark runs it as a hash aggregate with a map-side partial step.
+    """
+    return messages.distinct()
 
 
 def parse_readings(messages: DataFrame) -> DataFrame:

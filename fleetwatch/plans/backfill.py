@@ -28,7 +28,7 @@ def run_backfill(spark: SparkSession, messages: DataFrame, settings: StreamJobSe
     decoded = (
         decode_messages(messages)
         .select(*ENVELOPE_COLS, "outcome", *WIRE_NAMES)
-        .dropDuplicates(["message_id"])
+        .distinct()
         .checkpoint(eager=True)
     )
     readings = decoded.filter(F.col("outcome") == "reading").select("message_id", "publish_time", *WIRE_NAMES)
