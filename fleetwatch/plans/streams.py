@@ -24,8 +24,8 @@ from fleetwatch.sources.messages import table_path
 from fleetwatch.streaming import alerts, branches
 from fleetwatch.streaming.job import (
     StreamJobSettings,
-    _file_sink,
-    _topic_sink,
+    file_sink,
+    topic_sink,
     output_counts,
     run_stream_job,
     start_escalation_topic,
@@ -74,8 +74,8 @@ def drowsiness_batch_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def archive_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream readings into table ``vehicle`` (rejects quarantined alongside); read ``vehicle`` back."""
     s = _settings(spark, folder, "archive_stream")
-    q1 = _file_sink(branches.stream_archive_rows(_source(spark, s)), s.table("vehicle"), s.checkpoint("vehicle"), ONCE, "vehicle")
-    q2 = _file_sink(branches.stream_rejects(_source(spark, s)), s.table("rejects"), s.checkpoint("rejects"), ONCE, "rejects")
+    q1 = file_sink(branches.stream_archive_rows(_source(spark, s)), s.table("vehicle"), s.checkpoint("vehicle"), ONCE, "vehicle")
+    q2 = file_sink(branches.stream_rejects(_source(spark, s)), s.table("rejects"), s.checkpoint("rejects"), ONCE, "rejects")
     q1.awaitTermination()
     q2.awaitTermination()
     return sinks.read_table(spark, s.table("vehicle"), ARCHIVE)
@@ -86,8 +86,8 @@ def alarm_notifications_stream(spark: SparkSession, folder: str) -> DataFrame:
     from fleetwatch.operators.readings import archive_rows
 
     s = _settings(spark, folder, "alarm_stream")
-    q1 = _topic_sink(branches.stream_alarm_notifications(_source(spark, s)), s, "alarmas", "alarmas")
-    q2 = _file_sink(
+    q1 = topic_sink(branches.stream_alarm_notifications(_source(spark, s)), s, "alarmas", "alarmas")
+    q2 = file_sink(
         archive_rows(branches.stream_alarms(_source(spark, s))), s.table("alarm"), s.checkpoint("alarm"), ONCE, "alarm"
     )
     q1.awaitTermination()
@@ -98,7 +98,7 @@ def alarm_notifications_stream(spark: SparkSession, folder: str) -> DataFrame:
 def escalations_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Windowed escalations as a stream, published to ``alarmas_top``; the escalation rows read back."""
     s = _settings(spark, folder, "escalation_stream")
-    q = _file_sink(
+    q = file_sink(
         branches.stream_escalations(_source(spark, s)), s.table("escalations"), s.checkpoint("escalations"), ONCE, "escalations"
     )
     q.awaitTermination()
@@ -137,7 +137,7 @@ def stream_restart_exactly_once(spark: SparkSession, folder: str, chunks: int =
     for i in range(chunks):
         replay.write_chunk(i, inbox)
         source = stream_messages(spark, os.path.join(inbox, "chunk-*"))
-        _file_sink(branches.stream_archive_rows(source), vehicle, checkpoint, ONCE, f"restart_{i}").awaitTermination()
+        file_sink(branches.stream_archive_rows(source), vehicle, checkpoint, ONCE, f"restart_{i}").awaitTermination()
     return sinks.read_table(spark, vehicle, ARCHIVE)
 
 

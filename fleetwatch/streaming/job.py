@@ -59,7 +59,8 @@ class StreamJobSettings:
         return os.path.join(self.checkpoint_root, name)
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
+def file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
+    """Append a stream to a Parquet folder, exactly once (the sink's metadata log commits each batch)."""
     return (
         df.writeStream.format("parquet")
         .outputMode("append")
@@ -71,7 +72,8 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: s
     )
 
 
-def _topic_sink(df: DataFrame, settings: StreamJobSettings, topic: str, name: str) -> StreamingQuery:
+def topic_sink(df: DataFrame, settings: StreamJobSettings, topic: str, name: str) -> StreamingQuery:
+    """Publish the ``value`` payloads of a stream to a topic (Kafka, or a file-backed topic folder)."""
     out = df.select(topic_rows(F.col("value")))
     if settings.topic_format == "kafka":
         writer = out.writeStream.format("kafka").options(**settings.topic_options).option("topic", topic)
@@ -94,22 +96,22 @@ def start_main_queries(spark: SparkSession, settings: StreamJobSettings) -> dict
     """Start the queries that read the message stream (all outputs but the escalation topic)."""
     s = settings
     queries = {
-        "vehicle": _file_sink(
+        "vehicle": file_sink(
             branches.stream_archive_rows(_source(spark, s), s.dedupe_horizon),
             s.table("vehicle"), s.checkpoint("vehicle"), s.trigger, "vehicle",
         ),
-        "alarm": _file_sink(
+        "alarm": file_sink(
             branches.stream_alarms(_source(spark, s), s.rules, s.dedupe_horizon).transform(archive_rows),
             s.table("alarm"), s.checkpoint("alarm"), s.trigger, "alarm",
         ),
-        "alarmas": _topic_sink(
+        "alarmas": topic_sink(
             branches.stream_alarm_notifications(_source(spark, s), s.rules, s.dedupe_horizon), s, "alarmas", "alarmas"
         ),
-        "rejects": _file_sink(
+        "rejects": file_sink(
             branches.stream_rejects(_source(spark, s), s.dedupe_horizon),
             s.table("rejects"), s.checkpoint("rejects"), s.trigger, "rejects",
         ),
-        "escalations": _file_sink(
+        "escalations": file_sink(
             branches.stream_escalations(_source(spark, s), s.rules, s.window, s.delay, s.min_count),
             s.table("escalations"), s.checkpoint("escalations"), s.trigger, "escalations",
         ),
@@ -120,7 +122,7 @@ def start_main_queries(spark: SparkSession, settings: StreamJobSettings) -> dict
 def start_escalation_topic(spark: SparkSession, settings: StreamJobSettings) -> StreamingQuery:
     """Publish escalation notifications from the committed rows of the escalation table."""
     committed = spark.readStream.schema(ESCALATION).parquet(settings.table("escalations"))
-    return _topic_sink(
+    return topic_sink(
         committed.select(payloads.escalation_payload().alias("value")), settings, "alarmas_top", "alarmas_top"
     )
 

@@ -145,7 +145,7 @@ def test_stream_job_laws(spark, tiny_dir):
 
 def test_watermark_report_matches_the_stream(spark, small_dir):
     from fleetwatch.streaming import branches
-    from fleetwatch.streaming.job import _file_sink
+    from fleetwatch.streaming.job import file_sink
     from fleetwatch.streaming.replay import DeliveryReplay, stream_messages
     from fleetwatch.sources.messages import table_path
 
@@ -157,7 +157,7 @@ def test_watermark_report_matches_the_stream(spark, small_dir):
     for i in range(chunks):
         replay.write_chunk(i, os.path.join(root, "inbox"))
         source = stream_messages(spark, os.path.join(root, "inbox", "chunk-*"))
-        q = _file_sink(branches.stream_escalations(source), os.path.join(root, "out"), os.path.join(root, "ckpt"), {"availableNow": True}, f"wm_{i}")
+        q = file_sink(branches.stream_escalations(source), os.path.join(root, "out"), os.path.join(root, "ckpt"), {"availableNow": True}, f"wm_{i}")
         q.awaitTermination()
         dropped += _dropped(q)
     assert report.agg(F.sum("dropped_rows")).first()[0] == dropped
