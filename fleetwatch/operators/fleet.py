@@ -75,3 +75,21 @@ def top_alarm_plates(alarms: DataFrame, n: int = 10) -> DataFrame:
     # The window below sees at most n rows: the limit is applied first.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "Matricula", "alarms")
+
+
+def alarm_rate_by_hour_of_day(readings: DataFrame) -> DataFrame:
+    """Per plate and UTC hour of day (0-23): readings, alarms and the share that alarm.
+
+    Shows vehicles whose drivers tire at particular times of day. Grouped once with a
+    map-side partial count, so a busy plate adds at most 24 partial rows per partition.
+    """
+    per_hour = readings.groupBy("Matricula", F.hour("publish_time").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(any_rule()).alias("alarms")
+    )
+    return per_hour.select(
+        "Matricula",
+        "hour_of_day",
+        "readings",
+        "alarms",
+        (F.col("alarms") / F.col("readings")).alias("alarm_share"),
+    )

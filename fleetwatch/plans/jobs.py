@@ -122,6 +122,12 @@ def configurable_rule_alarms(spark: SparkSession, folder: str) -> DataFrame:
     return alarm_ops.configurable_rule_alarms(readings(spark, folder), settings)
 
 
+def fitted_rule_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarms under thresholds fitted from the reading archive, to compare with the hand-set rules."""
+    fitted = tuning_ops.fitted_rules_table(tuning_ops.fit_thresholds(archive(spark, folder)), read_table(spark, folder, RULES_TABLE))
+    return alarm_ops.configurable_rule_alarms(readings(spark, folder), fitted)
+
+
 def rule_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     return alarm_ops.rule_hit_counts(readings(spark, folder))
 
@@ -246,6 +252,10 @@ def plate_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     return fleet_ops.plate_daily_summary(r, window_ops.escalations(window_ops.window_counts(r)))
 
 
+def alarm_rate_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet_ops.alarm_rate_by_hour_of_day(readings(spark, folder))
+
+
 def top_alarm_plates(spark: SparkSession, folder: str) -> DataFrame:
     return fleet_ops.top_alarm_plates(alarms(spark, folder))
 

@@ -323,3 +323,9 @@ FROM alarms GROUP BY Matricula, window_start
 HAVING count(*) >= 3 AND {_window(60)} + INTERVAL 60 SECOND <= (SELECT max(publish_time) FROM readings) - INTERVAL 10 SECOND"""
 
 EARLY_ALERT_SQL = f"SELECT Matricula, window_start, window_end FROM ({ESCALATIONS_SQL})"
+
+ALARM_RATE_BY_HOUR_OF_DAY_SQL = f"""WITH {READINGS_CTE}
+SELECT Matricula, CAST(hour(publish_time) AS INTEGER) AS hour_of_day, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE {ALARM_SQL}) AS BIGINT) AS alarms,
+       count(*) FILTER (WHERE {ALARM_SQL}) / count(*) AS alarm_share
+FROM readings GROUP BY Matricula, hour_of_day"""

@@ -54,3 +54,19 @@ def test_fitted_table_feeds_configurable_rules(spark, odd_dir):
     table = fitted_rules_table(fitted, read_table(spark, odd_dir, "alarm_rules"))
     assert table.count() == 8
     assert table.filter("rule_id IN ('R6', 'R7') AND threshold IS NOT NULL").count() == 0
+
+
+def test_fitted_rule_alarms_apply_the_fitted_thresholds(spark, odd_dir, odd_readings):
+    import brute
+
+    from fleetwatch.plans import jobs
+
+    fitted = {r.rule_id: r.fitted_threshold for r in fit_thresholds(read_archive(spark, table_path(odd_dir, "reading_archive"))).collect()}
+    rules = [(rid, field, cmp, fitted.get(rid, bound)) for rid, field, cmp, bound in brute.RULES]
+    expected = {}
+    for mid, pt, data, f in brute.valid(odd_readings):
+        fired = brute.rules_fired(f, rules)
+        if fired:
+            expected[mid] = fired
+    got = {r.message_id: r.rules for r in jobs.fitted_rule_alarms(spark, odd_dir).collect()}
+    assert got == expected
