@@ -13,9 +13,6 @@ its first value fails at least one of them: a stray ``]`` breaks the object wrap
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from fleetwatch.schemas import WIRE_FIELDS, WIRE_NAMES
 
 # Outcomes of validation, in the order they are tested.
@@ -105,16 +102,8 @@ def outcome_sql() -> str:
     )
 
 
-def outcome() -> Column:
-    return F.expr(outcome_sql())
-
-
 def wire_columns_sql(only_if: str | None = None) -> list[str]:
     """SQL for the nine wire fields, typed, in wire spelling (NULL unless ``only_if`` holds)."""
     if only_if is None:
         return [f"{_value_col(n)} AS {n}" for n in WIRE_NAMES]
     return [f"CASE WHEN {only_if} THEN {_value_col(n)} END AS {n}" for n in WIRE_NAMES]
-
-
-def wire_columns() -> list[Column]:
-    return [F.expr(e) for e in wire_columns_sql()]

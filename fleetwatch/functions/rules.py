@@ -21,15 +21,18 @@ class Rule:
     comparison: str  # ">", "<", "<=" or "is true"
     threshold: Decimal | None = None
 
-    def sql(self, field: str | None = None) -> str:
-        """SQL text that is true when the rule fires, never NULL."""
+    def test_sql(self, field: str | None = None) -> str:
+        """SQL text of the bare test: true when the rule fires, NULL when its field is NULL."""
         c = f"`{field or self.wire_field}`"
         if self.comparison == "is true":
-            return f"coalesce({c}, false)"
+            return c
         if self.comparison not in (">", "<", "<=", ">="):
             raise ValueError(f"rule {self.rule_id}: unknown comparison {self.comparison!r}")
-        bound = f"CAST('{Decimal(self.threshold)}' AS DECIMAL(38,9))"
-        return f"coalesce({c} {self.comparison} {bound}, false)"
+        return f"{c} {self.comparison} CAST('{Decimal(self.threshold)}' AS DECIMAL(38,9))"
+
+    def sql(self, field: str | None = None) -> str:
+        """SQL text that is true when the rule fires, never NULL."""
+        return f"coalesce({self.test_sql(field)}, false)"
 
     def predicate(self, field: Column | str | None = None) -> Column:
         """True when the rule fires; never NULL."""
@@ -65,6 +68,17 @@ def any_rule(rules=STANDARD_RULES, field_names: dict[str, str] | None = None) ->
     return F.expr(any_rule_sql(rules, field_names))
 
 
+def alarm_filter(rules=STANDARD_RULES, field_names: dict[str, str] | None = None) -> Column:
+    """The same test for use in a filter: the bare OR of the rule tests.
+
+    A filter drops rows whose condition is NULL, so NULL fields behave exactly as in
+    :func:`any_rule`; without the ``coalesce`` wrappers the comparisons can be pushed into a
+    Parquet scan of a typed table.
+    """
+    names = field_names or {}
+    return F.expr("(" + " OR ".join(r.test_sql(names.get(r.wire_field, r.wire_field)) for r in rules) + ")")
+
+
 def rule_labels(rules=STANDARD_RULES) -> Column:
     """Array of the ids of the rules that fire, in ascending id order (empty when none)."""
     ordered = sorted(rules, key=lambda r: r.rule_id)

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.rules import STANDARD_RULES, Rule, any_rule, rule_labels, rules_from_table
+from fleetwatch.functions.rules import STANDARD_RULES, Rule, alarm_filter, rule_labels, rules_from_table
 from fleetwatch.schemas import ARCHIVE_NAMES, TABLE_NAME_OF_WIRE
 
 
 def detect_alarms(readings: DataFrame, rules=STANDARD_RULES) -> DataFrame:
     """Readings for which at least one rule fires, unchanged and each listed once."""
-    return readings.filter(any_rule(rules))
+    return readings.filter(alarm_filter(rules))
 
 
 def alarm_rule_labels(readings: DataFrame, rules=STANDARD_RULES) -> DataFrame:
@@ -55,4 +55,4 @@ def archive_rules(rules=STANDARD_RULES) -> tuple[Rule, ...]:
 
 def alarms_from_archive(archive: DataFrame, rules=STANDARD_RULES) -> DataFrame:
     """Archive rows (duplicates kept) for which any rule holds on the archive columns."""
-    return archive.filter(any_rule(archive_rules(rules))).select(*ARCHIVE_NAMES)
+    return archive.filter(alarm_filter(archive_rules(rules))).select(*ARCHIVE_NAMES)
