@@ -26,6 +26,16 @@ def ntz_as_utc(local: Column) -> Column:
     return F.timestamp_micros(micros)
 
 
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of a TIMESTAMP, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """UTC hour of day (0-23) of a TIMESTAMP, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+
+
 def vehicle_time_as_utc(text: Column) -> Column:
     """The vehicle clock read as UTC, as a TIMESTAMP (for windows and clock offsets)."""
     return ntz_as_utc(vehicle_time(text))

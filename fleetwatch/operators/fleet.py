@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.rules import any_rule
+from fleetwatch.functions.timestamps import utc_date, utc_hour_of_day
 
 
 def _minute(col: str = "publish_time"):
@@ -44,14 +45,14 @@ def fleet_alarms_per_minute(readings: DataFrame) -> DataFrame:
 
 def plate_daily_summary(readings: DataFrame, escalated: DataFrame) -> DataFrame:
     """Per plate and UTC day: readings, alarms, escalated windows, first and last reading."""
-    daily = readings.groupBy("Matricula", F.to_date("publish_time").alias("day")).agg(
+    daily = readings.groupBy("Matricula", utc_date(F.col("publish_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(any_rule()).alias("alarms"),
         F.min("publish_time").alias("first_seen"),
         F.max("publish_time").alias("last_seen"),
     )
     esc = escalated.groupBy(
-        F.col("Matricula").alias("_plate"), F.to_date("window_start").alias("_day")
+        F.col("Matricula").alias("_plate"), utc_date(F.col("window_start")).alias("_day")
     ).agg(F.count(F.lit(1)).alias("escalated_windows"))
     joined = daily.join(
         esc, daily["Matricula"].eqNullSafe(esc["_plate"]) & (daily["day"] == esc["_day"]), "left"
@@ -83,7 +84,7 @@ def alarm_rate_by_hour_of_day(readings: DataFrame) -> DataFrame:
     Shows vehicles whose drivers tire at particular times of day. Grouped once with a
     map-side partial count, so a busy plate adds at most 24 partial rows per partition.
     """
-    per_hour = readings.groupBy("Matricula", F.hour("publish_time").alias("hour_of_day")).agg(
+    per_hour = readings.groupBy("Matricula", utc_hour_of_day(F.col("publish_time")).alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("readings"), F.count_if(any_rule()).alias("alarms")
     )
     return per_hour.select(

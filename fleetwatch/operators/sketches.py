@@ -24,7 +24,8 @@ def approx_active_plates_per_minute(readings: DataFrame, relative_sd: float = 0.
 def approx_signal_percentiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Hourly p50 and p95 of pulse and blood pressure (rank error <= n / accuracy)."""
     qs = F.array(F.lit(0.5), F.lit(0.95))
-    hourly = readings.groupBy(F.date_trunc("hour", "publish_time").alias("hour_start")).agg(
+    # Epoch-aligned hours are UTC hours, whatever the session time zone.
+    hourly = readings.groupBy(F.window("publish_time", "1 hour").start.alias("hour_start")).agg(
         F.percentile_approx(F.col("Pulsacion").cast("double"), qs, accuracy).alias("_pulse"),
         F.percentile_approx(F.col("Tension_arterial").cast("double"), qs, accuracy).alias("_pressure"),
     )

@@ -169,3 +169,16 @@ def test_pulse_baseline_deviation(spark, odd_dir, valid):
     got = {r.message_id: r.z for r in jobs.pulse_baseline_deviation(spark, odd_dir).collect()}
     assert got.keys() == expected.keys()
     assert all(abs(got[m] - expected[m]) < 1e-6 for m in got)
+
+
+@pytest.mark.parametrize(
+    "job", ["plate_daily_summary", "approx_signal_percentiles", "alarm_rate_by_hour_of_day", "escalations", "trip_sessions"]
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir, job):
+    utc = sorted(map(repr, getattr(jobs, job)(spark, odd_dir).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        other = sorted(map(repr, getattr(jobs, job)(spark, odd_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
