@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.functions import payloads
 from fleetwatch.operators import alarms as alarm_ops
 from fleetwatch.operators import baseline as baseline_ops
 from fleetwatch.operators import fleet as fleet_ops
+from fleetwatch.operators import outputs as output_ops
 from fleetwatch.operators import quality as quality_ops
 from fleetwatch.operators import readings as reading_ops
 from fleetwatch.operators import sequences as sequence_ops
@@ -83,14 +83,14 @@ def conform_to_table(spark: SparkSession, folder: str) -> DataFrame:
 def archive_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Append every reading to table ``vehicle`` (created on first write) and read it back."""
     target = scratch_path(spark, "vehicle")
-    sinks.append_table(reading_ops.archive_rows(readings(spark, folder)), target)
+    output_ops.archive_readings(readings(spark, folder), target)
     return sinks.read_table(spark, target, ARCHIVE)
 
 
 def archive_alarms(spark: SparkSession, folder: str) -> DataFrame:
     """Append every alarm to table ``alarm`` (created on first write) and read it back."""
     target = scratch_path(spark, "alarm")
-    sinks.append_table(reading_ops.archive_rows(alarms(spark, folder)), target)
+    output_ops.archive_alarms(alarms(spark, folder), target)
     return sinks.read_table(spark, target, ARCHIVE)
 
 
@@ -133,7 +133,7 @@ def rule_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alarm_notifications(spark: SparkSession, folder: str) -> DataFrame:
-    return alarms(spark, folder).select(payloads.alarm_payload().alias("value"))
+    return output_ops.alarm_notifications(alarms(spark, folder))
 
 
 def backfill_alarms_from_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,12 +154,7 @@ def dedupe_reading_archive(spark: SparkSession, folder: str) -> DataFrame:
 def publish_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the archive as wire messages into a message folder, and read the payloads back."""
     target = scratch_path(spark, "replayed_messages")
-    replay = archive(spark, folder).select(
-        F.monotonically_increasing_id().alias("message_id"),
-        F.current_timestamp().alias("publish_time"),
-        payloads.wire_payload_from_archive().alias("data"),
-    )
-    replay.write.mode("append").parquet(target)
+    output_ops.publish_readings(archive(spark, folder), target)
     return read_messages(spark, target).select("data")
 
 
@@ -176,7 +171,7 @@ def escalations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def escalation_notifications(spark: SparkSession, folder: str) -> DataFrame:
-    return escalations(spark, folder).select(payloads.escalation_payload().alias("value"))
+    return output_ops.escalation_notifications(escalations(spark, folder))
 
 
 def escalations_all_readings(spark: SparkSession, folder: str) -> DataFrame:

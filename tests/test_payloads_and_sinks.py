@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.payloads import alarm_payload, escalation_payload, wire_payload_from_archive
+from fleetwatch.functions.rules import any_rule
+from fleetwatch.operators.alarms import archive_rules
 from fleetwatch.operators.readings import archive_rows, parse_readings
 from fleetwatch.plans import jobs
 from fleetwatch.schemas import ARCHIVE, ENVELOPE, READING
@@ -131,4 +133,17 @@ def test_archive_rebuilds(spark, odd_dir, job):
     if job == "dedupe_reading_archive":
         assert out.count() == archive.distinct().count()
     else:
-        assert out.count() == archive.filter(jobs.alarm_ops.any_rule(jobs.alarm_ops.archive_rules())).count()
+        assert out.count() == archive.filter(any_rule(archive_rules())).count()
+
+
+def test_replayed_messages_carry_the_vehicle_clock(spark, odd_dir):
+    from fleetwatch.operators.outputs import replay_messages
+
+    archive = read_archive(spark, table_path(odd_dir, "reading_archive"))
+    replay = replay_messages(archive)
+    assert [(f.name, f.dataType) for f in replay.schema] == [(f.name, f.dataType) for f in ENVELOPE]
+    ids = [r.message_id for r in replay.select("message_id").collect()]
+    assert len(ids) == len(set(ids)) == archive.count()
+    with_clock = replay.join(archive.select(F.monotonically_increasing_id().alias("message_id"), "TimeStamp"), "message_id")
+    bad = with_clock.filter(F.col("TimeStamp").isNotNull() & (F.col("publish_time").cast("timestamp_ntz") != F.col("TimeStamp")))
+    assert bad.count() == 0
