@@ -42,7 +42,8 @@ class StreamJobSettings:
     output_root: str  # folder holding the output tables and topics
     checkpoint_root: str  # shared folder for the per-output checkpoints
     source_pattern: str | None = None  # only files with this name pattern
-    source_format: str = "parquet"
+    source_format: str = "parquet"  # "kafka" to read from Kafka (connection in source_options)
+    source_options: dict = field(default_factory=dict)
     topic_format: str = "parquet"  # "kafka" to publish to Kafka
     topic_options: dict = field(default_factory=dict)
     rules: tuple = STANDARD_RULES
@@ -89,7 +90,9 @@ def topic_sink(df: DataFrame, settings: StreamJobSettings, topic: str, name: str
 
 
 def _source(spark: SparkSession, settings: StreamJobSettings) -> DataFrame:
-    return stream_messages(spark, settings.source, settings.source_pattern, settings.source_format)
+    return stream_messages(
+        spark, settings.source, settings.source_pattern, settings.source_format, options=settings.source_options
+    )
 
 
 def start_main_queries(spark: SparkSession, settings: StreamJobSettings) -> dict[str, StreamingQuery]:

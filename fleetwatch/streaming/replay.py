@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.schemas import ENVELOPE
+from fleetwatch.sources.messages import kafka_envelope
 
 
 def stream_messages(
@@ -22,9 +23,16 @@ def stream_messages(
     file_pattern: str | None = None,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    options: dict | None = None,
 ) -> DataFrame:
-    """The message envelope as a stream from the files of ``folder`` (optionally a name pattern)."""
-    reader = spark.readStream.format(fmt).schema(ENVELOPE)
+    """The message envelope as a stream from the files of ``folder`` (optionally a name pattern).
+
+    With ``fmt="kafka"``, ``options`` are the Kafka source options (``kafka.bootstrap.servers``,
+    ``subscribe``, ...) and ``folder`` is ignored; records are mapped onto the envelope.
+    """
+    if fmt == "kafka":
+        return kafka_envelope(spark.readStream.format("kafka").options(**(options or {})).load())
+    reader = spark.readStream.format(fmt).schema(ENVELOPE).options(**(options or {}))
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
