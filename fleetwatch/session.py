@@ -50,3 +50,29 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the shared checkpoint directory."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (file-system metadata only, no data read)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
+def size_shuffles(spark: SparkSession, source_bytes: int, target_partition_bytes: int = 128 << 20) -> int:
+    """Size shuffles for an input of ``source_bytes``.
+
+    Adaptive execution starts from enough partitions for each to hold about
+    ``target_partition_bytes`` of input (never fewer than the cluster's cores), then merges the
+    small ones after measuring them, and splits skewed join partitions. Scan splits are kept at
+    the same target size so that decoding tasks fit in executor memory.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(cores, -(-source_bytes // target_partition_bytes))
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_partition_bytes))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_partition_bytes))
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    return partitions

@@ -170,8 +170,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--min-count", type=int, default=3)
     parser.add_argument("--dedupe-horizon", default=branches.DEDUPE_HORIZON)
     parser.add_argument("--processing-time", default=None, help="e.g. '10 seconds'; default: consume what is there and stop")
+    parser.add_argument(
+        "--shuffle-partitions", type=int, default=None,
+        help="state and shuffle partitions; fixed in the checkpoints at the first start, so size it for the cluster",
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("fleetwatch-stream").getOrCreate()
+    if args.shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(args.shuffle_partitions))
     trigger = {"processingTime": args.processing_time} if args.processing_time else {"availableNow": True}
     settings = StreamJobSettings(
         source=args.source,
