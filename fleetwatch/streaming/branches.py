@@ -31,6 +31,22 @@ def _first_copies(df: DataFrame, horizon: str) -> DataFrame:
     return df.withWatermark("publish_time", horizon).dropDuplicatesWithinWatermark(["message_id"])
 
 
+def stream_decoded(envelope: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
+    """Every message once within the horizon, with its outcome and typed wire fields.
+
+    Raw bytes are kept only for rejects (they are quarantined as sent); readings carry their
+    typed fields instead, so the table stays about the size of the parsed readings.
+    """
+    decoded = decode_messages(envelope).select(
+        "message_id",
+        "publish_time",
+        "outcome",
+        F.when(F.col("outcome") != "reading", F.col("data")).alias("data"),
+        *WIRE_NAMES,
+    )
+    return _first_copies(decoded, horizon)
+
+
 def stream_readings(envelope: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
     """Valid readings of a message stream, each message id once within the horizon."""
     decoded = decode_messages(envelope).filter(F.col("outcome") == "reading")
@@ -68,6 +84,21 @@ def _counts(windowed: DataFrame, rules) -> DataFrame:
     return windowed.groupBy("window", "Matricula").agg(F.count_if(any_rule(rules)).alias("Numero"))
 
 
+def escalations_from_readings(
+    readings: DataFrame,
+    rules=STANDARD_RULES,
+    window: str = WINDOW,
+    delay: str = DELAY,
+    min_count: int = 3,
+) -> DataFrame:
+    """Escalations from a stream of readings already free of redelivered copies."""
+    windowed = readings.withWatermark("publish_time", delay).withColumn("window", F.window("publish_time", window))
+    counts = _counts(windowed, rules)
+    return counts.filter(F.col("Numero") >= min_count).select(
+        "Numero", "Matricula", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+    )
+
+
 def stream_escalations(
     envelope: DataFrame,
     rules=STANDARD_RULES,

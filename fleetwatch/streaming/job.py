@@ -1,15 +1,17 @@
 """The live drowsiness job: one message stream fanned out to five outputs.
 
-    messages -> readings -> table vehicle
-                         -> alarms -> table alarm
-                                   -> topic alarmas
-             -> rejects  -> quarantine table
-             -> escalations (per plate and 60 s window, at least 3 alarms) -> table + topic alarmas_top
-
-Every output is its own streaming query with its own checkpoint, so each is exactly-once on
-its own: the file sinks commit through their metadata logs, and a restart resumes each query
-from its checkpoint. The escalation topic is fed from the escalation table as a second stream,
-so it too only sees committed rows. Sources, sinks and thresholds are settings; run it with
+    messages -> decoded (each message once: outcome + typed fields, raw bytes for rejects)
+                 -> readings -> table vehicle
+                             -> alarms -> table alarm
+                                       -> topic alarmas
+                             -> escalations (per plate and 60 s window, >= 3 alarms) -> table
+                                                                                     -> topic alarmas_top
+                 -> rejects  -> quarantine table
+
+The raw stream is decoded and deduplicated once, by the ingest query, into the ``decoded``
+table; every output streams from that table's committed files. Each query has its own
+checkpoint and is exactly-once on its own: file sinks commit through their metadata logs, file
+sources read only committed files, and a restart resumes each query from its checkpoint. Sources, sinks and thresholds are settings; run it with
 ``python -m fleetwatch.streaming.job --help``.
 """
 
@@ -21,12 +23,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwatch.functions import payloads
-from fleetwatch.functions.rules import STANDARD_RULES
+from fleetwatch.functions.rules import STANDARD_RULES, alarm_filter
 from fleetwatch.operators.readings import archive_rows
-from fleetwatch.schemas import ARCHIVE, ENVELOPE, ESCALATION
+from fleetwatch.schemas import ARCHIVE, ENVELOPE, ESCALATION, READING, WIRE_NAMES
 from fleetwatch.sources.sinks import topic_rows
 from fleetwatch.streaming import branches
 from fleetwatch.streaming.replay import stream_messages
@@ -95,31 +98,50 @@ def _source(spark: SparkSession, settings: StreamJobSettings) -> DataFrame:
     )
 
 
-def start_main_queries(spark: SparkSession, settings: StreamJobSettings) -> dict[str, StreamingQuery]:
-    """Start the queries that read the message stream (all outputs but the escalation topic)."""
+DECODED = T.StructType(
+    [
+        T.StructField("message_id", T.LongType(), True),
+        T.StructField("publish_time", T.TimestampType(), True),
+        T.StructField("outcome", T.StringType(), True),
+        T.StructField("data", T.BinaryType(), True),
+    ]
+    + READING.fields[2:]
+)
+
+
+def start_ingest(spark: SparkSession, settings: StreamJobSettings) -> StreamingQuery:
+    """Decode and deduplicate the message stream once, into the ``decoded`` table."""
     s = settings
-    queries = {
-        "vehicle": file_sink(
-            branches.stream_archive_rows(_source(spark, s), s.dedupe_horizon),
-            s.table("vehicle"), s.checkpoint("vehicle"), s.trigger, "vehicle",
-        ),
-        "alarm": file_sink(
-            branches.stream_alarms(_source(spark, s), s.rules, s.dedupe_horizon).transform(archive_rows),
-            s.table("alarm"), s.checkpoint("alarm"), s.trigger, "alarm",
-        ),
-        "alarmas": topic_sink(
-            branches.stream_alarm_notifications(_source(spark, s), s.rules, s.dedupe_horizon), s, "alarmas", "alarmas"
-        ),
-        "rejects": file_sink(
-            branches.stream_rejects(_source(spark, s), s.dedupe_horizon),
-            s.table("rejects"), s.checkpoint("rejects"), s.trigger, "rejects",
-        ),
+    return file_sink(
+        branches.stream_decoded(_source(spark, s), s.dedupe_horizon),
+        s.table("decoded"), s.checkpoint("decoded"), s.trigger, "decoded",
+    )
+
+
+def start_outputs(spark: SparkSession, settings: StreamJobSettings) -> dict[str, StreamingQuery]:
+    """Start the outputs that stream from the committed rows of the ``decoded`` table."""
+    s = settings
+
+    def decoded() -> DataFrame:
+        return spark.readStream.schema(DECODED).parquet(s.table("decoded"))
+
+    def readings() -> DataFrame:
+        return decoded().filter(F.col("outcome") == "reading").select("message_id", "publish_time", *WIRE_NAMES)
+
+    def alarms() -> DataFrame:
+        return readings().filter(alarm_filter(s.rules))
+
+    rejects = decoded().filter(F.col("outcome") != "reading").select("message_id", "publish_time", "data")
+    return {
+        "vehicle": file_sink(archive_rows(readings()), s.table("vehicle"), s.checkpoint("vehicle"), s.trigger, "vehicle"),
+        "alarm": file_sink(archive_rows(alarms()), s.table("alarm"), s.checkpoint("alarm"), s.trigger, "alarm"),
+        "alarmas": topic_sink(alarms().select(payloads.alarm_payload().alias("value")), s, "alarmas", "alarmas"),
+        "rejects": file_sink(rejects, s.table("rejects"), s.checkpoint("rejects"), s.trigger, "rejects"),
         "escalations": file_sink(
-            branches.stream_escalations(_source(spark, s), s.rules, s.window, s.delay, s.min_count),
+            branches.escalations_from_readings(readings(), s.rules, s.window, s.delay, s.min_count),
             s.table("escalations"), s.checkpoint("escalations"), s.trigger, "escalations",
         ),
     }
-    return queries
 
 
 def start_escalation_topic(spark: SparkSession, settings: StreamJobSettings) -> StreamingQuery:
@@ -131,18 +153,42 @@ def start_escalation_topic(spark: SparkSession, settings: StreamJobSettings) ->
 
 
 def run_stream_job(spark: SparkSession, settings: StreamJobSettings) -> dict[str, StreamingQuery]:
-    """Run all queries. With an ``availableNow`` trigger this returns once the input is consumed."""
-    queries = start_main_queries(spark, settings)
+    """Run all queries. With an ``availableNow`` trigger this returns once the input is consumed.
+
+    Each stage streams from the committed output of the one before it, so with a finite
+    trigger the stages run in order; with a processing-time trigger they all run continuously.
+    """
     finite = "availableNow" in settings.trigger or "once" in settings.trigger
+    queries = {"decoded": start_ingest(spark, settings)}
+    if finite:
+        queries["decoded"].awaitTermination()
+    else:
+        _wait_for_folder(spark, settings.table("decoded"))
+    queries.update(start_outputs(spark, settings))
     if finite:
         for q in queries.values():
             q.awaitTermination()
+    else:
+        _wait_for_folder(spark, settings.table("escalations"))
     queries["alarmas_top"] = start_escalation_topic(spark, settings)
     if finite:
         queries["alarmas_top"].awaitTermination()
     return queries
 
 
+def _wait_for_folder(spark: SparkSession, path: str, timeout_s: float = 600.0) -> None:
+    """Wait until a file sink has created its output folder, so a downstream stream can read it."""
+    import time
+
+    from fleetwatch.sources.sinks import table_exists
+
+    deadline = time.time() + timeout_s
+    while not table_exists(spark, path):
+        if time.time() > deadline:
+            raise TimeoutError(f"{path} was not created within {timeout_s} s")
+        time.sleep(1.0)
+
+
 def output_counts(spark: SparkSession, settings: StreamJobSettings) -> DataFrame:
     """Row count of each output after a run (one row per output), computed by Spark."""
     frames = {
