@@ -4,9 +4,9 @@ Used for backfill and reprocessing: every window is complete, nothing waits for
 and no late row is dropped. It writes the same five outputs as the stream, to the same layout,
 so :func:`fleetwatch.streaming.job.output_counts` reads either.
 
-The decoded and deduplicated messages are computed once and checkpointed to the shared
-checkpoint directory, then each output is derived from that one copy instead of re-reading
-and re-parsing the source five times.
+The decoded and deduplicated messages are computed once and written next to the outputs, then
+each output is derived from that one copy instead of re-reading and re-parsing the source five
+times.
 """
 
 from __future__ import annotations
@@ -25,11 +25,10 @@ from fleetwatch.streaming.job import StreamJobSettings
 
 def run_backfill(spark: SparkSession, messages: DataFrame, settings: StreamJobSettings) -> None:
     """Write vehicle, alarm, rejects, and topics alarmas and alarmas_top for ``messages``."""
-    decoded = (
-        decode_messages(messages)
-        .select(*ENVELOPE_COLS, "outcome", *WIRE_NAMES)
-        .distinct()
-        .checkpoint(eager=True)
+    decoded = sinks.materialize(
+        spark,
+        decode_messages(messages).select(*ENVELOPE_COLS, "outcome", *WIRE_NAMES).distinct(),
+        settings.table("_decoded"),
     )
     readings = decoded.filter(F.col("outcome") == "reading").select("message_id", "publish_time", *WIRE_NAMES)
     rejects = decoded.filter(F.col("outcome") != "reading").select(*ENVELOPE_COLS)

@@ -26,6 +26,11 @@ from fleetwatch.sources import sinks
 from fleetwatch.sources.messages import read_archive, read_messages, read_table, table_path
 
 MESSAGES = "vehicle_messages"
+# Wire fields the drowsiness rules read.
+RULE_FIELDS = [
+    "Parpadeo", "Inclinacion_cabeza", "Tiempo_conduccion", "Pulsacion", "Tension_arterial",
+    "Cambios_velocidad", "Correcciones_volante",
+]
 ARCHIVE_TABLE = "reading_archive"
 RULES_TABLE = "alarm_rules"
 
@@ -189,7 +194,8 @@ def escalations_five_minute_window(spark: SparkSession, folder: str) -> DataFram
 
 
 def escalations_any_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return window_ops.any_span_escalations(alarms(spark, folder))
+    alarm_rows = alarms(spark, folder).select("Matricula", "message_id", "publish_time")
+    return window_ops.any_span_escalations(_shared(spark, alarm_rows, "span-input"))
 
 
 def escalations_vehicle_clock(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,12 +229,19 @@ def publish_notifications(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- sequences
 
 
+def _shared(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Materialize an input the plan reads twice, so it is decoded once."""
+    return sinks.materialize(spark, df, scratch_path(spark, label))
+
+
 def consecutive_alarm_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return sequence_ops.consecutive_alarm_runs(readings(spark, folder))
+    rows = readings(spark, folder).select("Matricula", "message_id", "publish_time", *RULE_FIELDS)
+    return sequence_ops.consecutive_alarm_runs(_shared(spark, rows, "runs-input"))
 
 
 def trip_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return sequence_ops.trip_sessions(readings(spark, folder))
+    rows = readings(spark, folder).select("Matricula", "message_id", "publish_time", *RULE_FIELDS)
+    return sequence_ops.trip_sessions(_shared(spark, rows, "trips-input"))
 
 
 # ---------------------------------------------------------------- fleet reports
@@ -243,7 +256,7 @@ def fleet_alarms_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plate_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    r = readings(spark, folder)
+    r = _shared(spark, readings(spark, folder).select("Matricula", "publish_time", *RULE_FIELDS), "daily-input")
     return fleet_ops.plate_daily_summary(r, window_ops.escalations(window_ops.window_counts(r)))
 
 

@@ -7,7 +7,7 @@ the same code path can read back.
 
 Upserts (:func:`merge_new_keys`, :func:`upsert_by_key`) express MERGE with anti-joins and a
 rewrite of the affected table. Without a transactional table format on the classpath, the
-rewrite goes through a checkpointed copy so that the plan no longer reads the files it replaces.
+rewrite goes through a staged copy so that the plan no longer reads the files it replaces.
 """
 
 from __future__ import annotations
@@ -85,6 +85,12 @@ def key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
+def _staging_path(spark: SparkSession, target: str) -> str:
+    from fleetwatch.session import scratch_path
+
+    return scratch_path(spark, "staged-" + os.path.basename(target.rstrip("/")))
+
+
 def merge_new_keys(spark: SparkSession, rows: DataFrame, target: str, keys: list[str]) -> None:
     """MERGE ... WHEN NOT MATCHED INSERT: append the rows whose key is not yet in the table.
 
@@ -101,8 +107,9 @@ def merge_new_keys(spark: SparkSession, rows: DataFrame, target: str, keys: list
 def upsert_by_key(spark: SparkSession, rows: DataFrame, target: str, keys: list[str]) -> None:
     """MERGE ... WHEN MATCHED UPDATE WHEN NOT MATCHED INSERT on ``keys`` (null-safe).
 
-    The new table is the old rows whose key is not in ``rows``, plus ``rows``. It is
-    checkpointed (to the shared checkpoint directory) before it replaces the old files.
+    The new table is the old rows whose key is not in ``rows``, plus ``rows``. It is first
+    written to a staging folder under the shared checkpoint directory, so the plan that
+    replaces the old files no longer reads them, and a copy survives a failed replacement.
     """
     incoming = rows.dropDuplicates(keys)
     if not table_exists(spark, target):
@@ -110,5 +117,17 @@ def upsert_by_key(spark: SparkSession, rows: DataFrame, target: str, keys: list[
         return
     existing = read_table(spark, target)
     kept = existing.join(incoming.select(*keys), key_match(existing, incoming, keys), "left_anti")
-    merged = kept.unionByName(incoming.select(*existing.columns)).checkpoint(eager=True)
-    merged.write.mode("overwrite").format("parquet").save(target)
+    staged = materialize(spark, kept.unionByName(incoming.select(*existing.columns)), _staging_path(spark, target))
+    staged.write.mode("overwrite").format("parquet").save(target)
+
+
+def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` once to ``folder`` (Parquet) and return a DataFrame reading it back.
+
+    For intermediates that a plan reads more than once (a per-bucket summary joined back to its
+    rows, a union of a table with a shifted copy of itself): without it Spark recomputes the
+    whole input, decoding included, for each use. The folder should be on shared storage (such
+    as under the checkpoint directory), so the written copy survives the loss of an executor.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
