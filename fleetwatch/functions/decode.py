@@ -8,7 +8,8 @@ Validation is strict (RFC 8259): the bytes must be UTF-8 holding exactly one JSO
 so trailing text would slip through. Two wrapped parses close that gap: ``[text]`` must parse to
 an array of exactly one element, and ``{"k":text}`` must parse at all. Text with something after
 its first value fails at least one of them: a stray ``]`` breaks the object wrapper, a stray
-``}`` or ``,`` breaks the array wrapper, anything else breaks both.
+``}`` or ``,`` breaks the array wrapper, anything else breaks both. The object wrapper is only
+needed when the text contains a ``]``; wire payloads have none, so most messages are parsed once.
 """
 
 from __future__ import annotations
@@ -58,7 +59,9 @@ def decode_stages(messages):
     staged = _barrier(
         staged,
         f"try_parse_json(concat('[', {TEXT}, ']')) AS {DOC}",
-        f"try_parse_json(concat('{{\"k\":', {TEXT}, '}}')) IS NOT NULL AS {CLOSED}",
+        # Without a ']' in the text, the array-wrapped parse can only have ended at the final
+        # bracket, so it already read the whole text; the second parse is needed only otherwise.
+        f"(instr({TEXT}, ']') = 0 OR try_parse_json(concat('{{\"k\":', {TEXT}, '}}')) IS NOT NULL) AS {CLOSED}",
     )
     staged = _barrier(
         staged,

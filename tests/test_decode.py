@@ -126,5 +126,6 @@ def test_conform_timestamp_rule(spark):
 def test_decode_parses_each_message_once_and_stays_in_the_jvm(spark, odd_dir):
     df = parse_readings(read_messages(spark, table_path(odd_dir, "vehicle_messages")))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("parseJson") == 2  # the array-wrapped and the object-wrapped parse
+    assert plan.count("parseJson") == 2  # the array-wrapped parse, and the object-wrapped one for text with ']'
+    assert "instr(" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
