@@ -145,14 +145,14 @@ def backfill_alarms_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild table ``alarm`` from the reading archive and read it back."""
     target = scratch_path(spark, "alarm_backfill")
     rebuilt = alarm_ops.alarms_from_archive(archive(spark, folder))
-    rebuilt.write.mode("overwrite").parquet(target)
+    rebuilt.write.mode("errorifexists").parquet(target)
     return sinks.read_table(spark, target, ARCHIVE)
 
 
 def dedupe_reading_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the archive without exact duplicate rows (into a new table) and read it back."""
     target = scratch_path(spark, "reading_archive_dedup")
-    archive(spark, folder).dropDuplicates(ARCHIVE_NAMES).write.mode("overwrite").parquet(target)
+    archive(spark, folder).distinct().write.mode("errorifexists").parquet(target)
     return sinks.read_table(spark, target, ARCHIVE)
 
 
@@ -212,7 +212,7 @@ def upsert_escalations(spark: SparkSession, folder: str) -> DataFrame:
     rows = escalations(spark, folder)
     sinks.upsert_by_key(spark, rows, target, ["Matricula", "window_start"])
     sinks.upsert_by_key(spark, rows, target, ["Matricula", "window_start"])
-    return sinks.read_table(spark, target)
+    return sinks.read_upserted(spark, target, ["Matricula", "window_start"])
 
 
 def publish_notifications(spark: SparkSession, folder: str) -> DataFrame:

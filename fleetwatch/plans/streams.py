@@ -125,7 +125,7 @@ def last_reading_per_plate(spark: SparkSession, folder: str) -> DataFrame:
         s.checkpoint("last_reading"), ONCE, ["Matricula"],
     )
     q.awaitTermination()
-    return sinks.read_table(spark, s.table("last_reading"), LAST_READING)
+    return sinks.read_upserted(spark, s.table("last_reading"), ["Matricula"]).select(*LAST_READING.fieldNames())
 
 
 def stream_restart_exactly_once(spark: SparkSession, folder: str, chunks: int = 5) -> DataFrame:

@@ -5,20 +5,25 @@ writes append, never touching existing rows. A *topic* is where notification pay
 Kafka in deployment, or locally a folder of ``value`` rows (UTF-8 bytes, no attributes) that
 the same code path can read back.
 
-Upserts (:func:`merge_new_keys`, :func:`upsert_by_key`) express MERGE with anti-joins and a
-rewrite of the affected table. Without a transactional table format on the classpath, the
-rewrite goes through a staged copy so that the plan no longer reads the files it replaces.
+Merges never rewrite or remove existing files. :func:`merge_new_keys` (insert if absent) appends
+the rows whose key is new, found with an anti-join. :func:`upsert_by_key` appends versioned rows
+and :func:`read_upserted` resolves the newest row per key when reading (merge-on-read), which
+is what a transactional table format would do with MERGE.
 """
 
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+VERSION = "_version"
+
+
 def _is_path(target: str) -> bool:
     return os.sep in target or "://" in target
 
@@ -85,12 +90,6 @@ def key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
-def _staging_path(spark: SparkSession, target: str) -> str:
-    from fleetwatch.session import scratch_path
-
-    return scratch_path(spark, "staged-" + os.path.basename(target.rstrip("/")))
-
-
 def merge_new_keys(spark: SparkSession, rows: DataFrame, target: str, keys: list[str]) -> None:
     """MERGE ... WHEN NOT MATCHED INSERT: append the rows whose key is not yet in the table.
 
@@ -104,21 +103,32 @@ def merge_new_keys(spark: SparkSession, rows: DataFrame, target: str, keys: list
     append_table(incoming, target)
 
 
-def upsert_by_key(spark: SparkSession, rows: DataFrame, target: str, keys: list[str]) -> None:
-    """MERGE ... WHEN MATCHED UPDATE WHEN NOT MATCHED INSERT on ``keys`` (null-safe).
+def upsert_by_key(spark: SparkSession, rows: DataFrame, target: str, keys: list[str], version: int | None = None) -> None:
+    """MERGE ... WHEN MATCHED UPDATE WHEN NOT MATCHED INSERT on ``keys`` (null-safe), merge-on-read.
 
-    The new table is the old rows whose key is not in ``rows``, plus ``rows``. It is first
-    written to a staging folder under the shared checkpoint directory, so the plan that
-    replaces the old files no longer reads them, and a copy survives a failed replacement.
+    The rows are appended with a ``_version`` number (by default the current time in
+    microseconds; a stream passes its micro-batch id). Existing files are never rewritten or
+    removed; :func:`read_upserted` returns, per key, the row of the highest version. Appending
+    the same rows again under the same version changes nothing, so a replayed micro-batch is
+    harmless.
     """
-    incoming = rows.dropDuplicates(keys)
-    if not table_exists(spark, target):
-        append_table(incoming, target)
-        return
-    existing = read_table(spark, target)
-    kept = existing.join(incoming.select(*keys), key_match(existing, incoming, keys), "left_anti")
-    staged = materialize(spark, kept.unionByName(incoming.select(*existing.columns)), _staging_path(spark, target))
-    staged.write.mode("overwrite").format("parquet").save(target)
+    if version is None:
+        version = time.time_ns() // 1000
+    incoming = rows.dropDuplicates(keys).withColumn(VERSION, F.lit(version).cast("long"))
+    append_table(incoming, target)
+
+
+def read_upserted(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
+    """The current state of an upserted table: per key, the row of the highest ``_version``.
+
+    One grouped aggregate with a map-side partial step; a key holds one row per version
+    written, so no key grows with the data, only with the number of merges.
+    """
+    table = read_table(spark, target)
+    values = [c for c in table.columns if c not in keys and c != VERSION]
+    latest = table.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(VERSION)).alias("_row"))
+    resolved = latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    return resolved.select(*[c for c in table.columns if c != VERSION])
 
 
 def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Stream outputs that are maintained with ``foreachBatch``: early alerts and current state.
 
 Both keep a small keyed table. Each micro-batch merges into it with an anti-join (insert if
-absent) or a keyed replace, so replaying a micro-batch after a failure leaves the table as it
-was: the merge is idempotent.
+absent) or a versioned append (keyed upsert, resolved when read), so replaying a micro-batch
+after a failure leaves the table's contents as they were: the merge is idempotent.
 """
 
 from __future__ import annotations
@@ -53,10 +53,14 @@ def start_early_alerts(
 
 
 def current_state_batch(spark: SparkSession, table: str, keys: list[str]):
-    """A ``foreachBatch`` function replacing the rows of the keys in the batch (keyed upsert)."""
+    """A ``foreachBatch`` function upserting the rows of the batch, versioned by the batch id.
+
+    Batch ids only grow, so the newest state of a key wins when the table is read with
+    :func:`fleetwatch.sources.sinks.read_upserted`; a replayed batch writes the same version.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_by_key(spark, batch, table, keys)
+        sinks.upsert_by_key(spark, batch, table, keys, version=batch_id)
 
     return handle
 

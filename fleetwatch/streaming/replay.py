@@ -82,7 +82,7 @@ class DeliveryReplay:
         micro-batch, and every run is also a restart from the checkpoint.
         """
         path = os.path.join(target, f"chunk-{i:05d}")
-        self.chunk(i).drop("_seq").write.mode("overwrite").parquet(path)
+        self.chunk(i).drop("_seq").write.mode("errorifexists").parquet(path)
         return path
 
     def write_all(self, target: str) -> list[str]:

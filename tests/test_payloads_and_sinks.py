@@ -85,8 +85,10 @@ def test_upsert_replaces_matched_keys_null_safe(spark):
     sinks.upsert_by_key(spark, first, target, ["Matricula", "window_start"])
     sinks.upsert_by_key(spark, second, target, ["Matricula", "window_start"])
     sinks.upsert_by_key(spark, second, target, ["Matricula", "window_start"])
-    got = sorted((r.Matricula or "", r.Numero) for r in sinks.read_table(spark, target).collect())
+    got = sorted((r.Matricula or "", r.Numero) for r in sinks.read_upserted(spark, target, ["Matricula", "window_start"]).collect())
     assert got == [("", 5), ("A", 3), ("B", 4)]
+    # Merges only append: every version written is still in the table.
+    assert sinks.read_table(spark, target).count() == 6
 
 
 def test_archive_jobs_laws(spark, odd_dir):
