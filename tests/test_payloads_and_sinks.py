@@ -20,6 +20,7 @@ from fleetwatch.sources.messages import read_archive, table_path
 
 
 def test_golden_payloads(spark):
+    # Made-up alarm and escalation rows, one with no plate and no timestamp.
     df = spark.createDataFrame(
         [(1, "2023-03-01 08:00:00", "1234 BCD"), (3, None, None)], "Numero long, TimeStamp string, Matricula string"
     )
@@ -51,6 +52,7 @@ def test_publish_readings_job_keeps_duplicates(spark, odd_dir):
 
 
 def _rows(spark, n, start=0):
+    """Made-up readings with consecutive message ids."""
     t0 = dt.datetime(2024, 5, 6)
     return spark.createDataFrame(
         [(start + i, t0, f"{1000 + i} BCD", None, Decimal(70), None, None, None, None, None, None) for i in range(n)], READING
@@ -80,6 +82,7 @@ def test_upsert_replaces_matched_keys_null_safe(spark):
     schema = "Numero long, Matricula string, window_start timestamp, window_end timestamp"
     t = dt.datetime(2024, 5, 6, 10, 0)
     w = dt.timedelta(seconds=60)
+    # Made-up escalations, including one without a plate.
     first = spark.createDataFrame([(3, "A", t, t + w), (3, None, t, t + w)], schema)
     second = spark.createDataFrame([(5, None, t, t + w), (4, "B", t, t + w)], schema)
     sinks.upsert_by_key(spark, first, target, ["Matricula", "window_start"])

@@ -19,6 +19,7 @@ from fleetwatch.operators.readings import parse_readings
 from fleetwatch.schemas import ARCHIVE, READING
 from fleetwatch.sources.messages import read_archive, read_messages, read_table, table_path
 
+# A made-up quiet reading on the quiet edge of every rule.
 BASE = {
     "Matricula": "1234 BCD",
     "TimeStamp": "2023-03-01 08:00:00",
@@ -30,7 +31,7 @@ BASE = {
     "Cambios_velocidad": False,
     "Correcciones_volante": False,
 }
-# Changes to the quiet base reading and the rules they should fire.
+# Made-up changes to the quiet base reading and the rules they should fire.
 BOUNDARIES = [
     ({}, []),
     ({"Parpadeo": Decimal(18)}, ["R1"]),
