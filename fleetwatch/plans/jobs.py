@@ -21,6 +21,7 @@ from fleetwatch.operators import sketches as sketch_ops
 from fleetwatch.operators import tuning as tuning_ops
 from fleetwatch.operators import windows as window_ops
 from fleetwatch.schemas import ARCHIVE, ARCHIVE_NAMES, WIRE_NAMES
+from fleetwatch.functions.timestamps import utc_date
 from fleetwatch.session import scratch_path
 from fleetwatch.sources import sinks
 from fleetwatch.sources.messages import read_archive, read_messages, read_table, table_path
@@ -102,13 +103,18 @@ def archive_alarms(spark: SparkSession, folder: str) -> DataFrame:
 def merge_readings_by_message(spark: SparkSession, folder: str) -> DataFrame:
     """Insert-if-absent by message id; merging the input twice and a subset again changes nothing."""
     target = scratch_path(spark, "vehicle_by_message")
-    rows = reading_ops.conform_to_table(readings(spark, folder), keep=["message_id", "publish_time"])
-    sinks.merge_new_keys(spark, rows, target, ["message_id"])
-    sinks.merge_new_keys(spark, rows, target, ["message_id"])
+
+    def by_message(df: DataFrame) -> DataFrame:
+        # Copies of a message share its publish time, hence its publish date partition.
+        conformed = reading_ops.conform_to_table(df, keep=["message_id", "publish_time"])
+        return conformed.withColumn("publish_date", utc_date(F.col("publish_time")))
+
+    rows = by_message(readings(spark, folder))
+    sinks.merge_new_keys(spark, rows, target, ["message_id"], partition_col="publish_date")
+    sinks.merge_new_keys(spark, rows, target, ["message_id"], partition_col="publish_date")
     # An overlapping replay: the alarm readings arrive once more.
-    replayed = reading_ops.conform_to_table(alarms(spark, folder), keep=["message_id", "publish_time"])
-    sinks.merge_new_keys(spark, replayed, target, ["message_id"])
-    return sinks.read_table(spark, target)
+    sinks.merge_new_keys(spark, by_message(alarms(spark, folder)), target, ["message_id"], partition_col="publish_date")
+    return sinks.read_table(spark, target).select("message_id", "publish_time", *ARCHIVE_NAMES)
 
 
 # ---------------------------------------------------------------- alarms

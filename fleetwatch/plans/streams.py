@@ -33,7 +33,6 @@ from fleetwatch.streaming.job import (
 from fleetwatch.streaming.replay import DeliveryReplay, stream_messages
 
 ONCE = {"availableNow": True}
-EARLY_ALERT = "Matricula string, window_start timestamp, window_end timestamp"
 LAST_READING = T.StructType(
     [READING["Matricula"], READING["message_id"], READING["publish_time"]]
     + [f for f in READING.fields[2:] if f.name != "Matricula"]
@@ -114,7 +113,7 @@ def escalations_early_alert(spark: SparkSession, folder: str) -> DataFrame:
         spark, counts, s.table("early_alerts"), s.table("alarmas_top_early"), s.checkpoint("early_alerts"), ONCE
     )
     q.awaitTermination()
-    return sinks.read_table(spark, s.table("early_alerts"), EARLY_ALERT)
+    return sinks.read_table(spark, s.table("early_alerts")).select("Matricula", "window_start", "window_end")
 
 
 def last_reading_per_plate(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,12 @@ from fleetwatch.functions import payloads
 from fleetwatch.sources import sinks
 
 ALERT_KEYS = ["Matricula", "window_start"]
+ALERT_PARTITION = "window_hour"
+
+
+def _hour(ts):
+    """Hours since the epoch: the alerts table's partition, so lookups prune to recent hours."""
+    return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000))
 
 
 def early_alert_batch(spark: SparkSession, alerts_table: str, topic: str, min_count: int = 3):
@@ -26,14 +32,24 @@ def early_alert_batch(spark: SparkSession, alerts_table: str, topic: str, min_co
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        reached = batch.filter(F.col("Numero") >= min_count).select("Matricula", "window_start", "window_end", "Numero")
+        reached = batch.filter(F.col("Numero") >= min_count).select(
+            "Matricula", "window_start", "window_end", "Numero", _hour(F.col("window_start")).alias(ALERT_PARTITION)
+        )
         if sinks.table_exists(spark, alerts_table):
-            known = sinks.read_table(spark, alerts_table).select(*ALERT_KEYS)
+            # Only windows still open can be in this batch: compare against their hours only.
+            earliest = reached.agg(F.min(ALERT_PARTITION)).first()[0]
+            if earliest is None:
+                return
+            known = sinks.read_table(spark, alerts_table).filter(F.col(ALERT_PARTITION) >= earliest).select(*ALERT_KEYS)
             reached = reached.join(known, sinks.key_match(reached, known, ALERT_KEYS), "left_anti")
         fresh = reached.dropDuplicates(ALERT_KEYS).persist()
         try:
             sinks.publish_topic(fresh.select(payloads.escalation_payload().alias("value")), topic)
-            sinks.append_table(fresh.select("Matricula", "window_start", "window_end"), alerts_table)
+            sinks.append_table(
+                fresh.select("Matricula", "window_start", "window_end", ALERT_PARTITION),
+                alerts_table,
+                partition_by=[ALERT_PARTITION],
+            )
         finally:
             fresh.unpersist()
 
