@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import argparse
 import os
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,11 @@ class StreamJobSettings:
         return os.path.join(self.checkpoint_root, name)
 
 
+def _unique(name: str) -> str:
+    """A query name for monitoring; active queries of one session need distinct names."""
+    return f"{name}-{uuid.uuid4().hex[:8]}"
+
+
 def file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
     """Append a stream to a Parquet folder, exactly once (the sink's metadata log commits each batch)."""
     return (
@@ -70,7 +76,7 @@ def file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: st
         .outputMode("append")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
-        .queryName(name)
+        .queryName(_unique(name))
         .trigger(**trigger)
         .start()
     )
@@ -86,7 +92,7 @@ def topic_sink(df: DataFrame, settings: StreamJobSettings, topic: str, name: str
     return (
         writer.outputMode("append")
         .option("checkpointLocation", settings.checkpoint(name))
-        .queryName(name)
+        .queryName(_unique(name))
         .trigger(**settings.trigger)
         .start()
     )
