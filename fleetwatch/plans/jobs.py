@@ -250,6 +250,11 @@ def trip_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sequence_ops.trip_sessions(_shared(spark, rows, "trips-input"))
 
 
+def trip_alarm_summary(spark: SparkSession, folder: str) -> DataFrame:
+    rows = readings(spark, folder).select("Matricula", "message_id", "publish_time", *RULE_FIELDS)
+    return sequence_ops.trip_alarm_summary(_shared(spark, rows, "trip-alarms-input"))
+
+
 # ---------------------------------------------------------------- fleet reports
 
 

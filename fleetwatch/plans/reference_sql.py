@@ -329,3 +329,33 @@ SELECT Matricula, CAST(hour(publish_time) AS INTEGER) AS hour_of_day, CAST(count
        CAST(count(*) FILTER (WHERE {ALARM_SQL}) AS BIGINT) AS alarms,
        count(*) FILTER (WHERE {ALARM_SQL}) / count(*) AS alarm_share
 FROM readings GROUP BY Matricula, hour_of_day"""
+
+TRIP_ALARM_SUMMARY_SQL = f"""WITH {READINGS_CTE},
+flagged AS (
+  SELECT Matricula, message_id, publish_time, {ALARM_SQL} AS alarm,
+         CASE WHEN lag(publish_time) OVER w IS NULL OR publish_time - lag(publish_time) OVER w > INTERVAL 600 SECOND
+              THEN 1 ELSE 0 END AS starts
+  FROM readings WINDOW w AS (PARTITION BY Matricula ORDER BY publish_time, message_id)
+),
+numbered AS (
+  SELECT *,
+         sum(starts) OVER (PARTITION BY Matricula ORDER BY publish_time, message_id ROWS UNBOUNDED PRECEDING) AS trip,
+         sum(CASE WHEN alarm THEN 0 ELSE 1 END) OVER (PARTITION BY Matricula ORDER BY publish_time, message_id
+                                                    ROWS UNBOUNDED PRECEDING) AS quiet_so_far
+  FROM flagged
+),
+longest AS (
+  SELECT Matricula, trip, max(n) AS longest
+  FROM (SELECT Matricula, trip, quiet_so_far, count(*) AS n FROM numbered WHERE alarm GROUP BY 1, 2, 3)
+  GROUP BY 1, 2
+),
+trips AS (
+  SELECT Matricula, trip, min(publish_time) AS trip_start, max(publish_time) AS trip_end,
+         CAST(count(*) AS BIGINT) AS readings, CAST(count(*) FILTER (WHERE alarm) AS BIGINT) AS alarms,
+         min(publish_time) FILTER (WHERE alarm) AS first_alarm
+  FROM numbered GROUP BY 1, 2
+)
+SELECT t.Matricula, t.trip_start, t.trip_end, t.readings, t.alarms, t.first_alarm,
+       CAST((epoch_us(t.first_alarm) - epoch_us(t.trip_start)) / 1000000.0 AS DOUBLE) AS seconds_to_first_alarm,
+       CAST(coalesce(l.longest, 0) AS BIGINT) AS longest_alarm_run
+FROM trips t LEFT JOIN longest l ON t.Matricula IS NOT DISTINCT FROM l.Matricula AND t.trip = l.trip"""

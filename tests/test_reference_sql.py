@@ -55,6 +55,7 @@ CASES = {
     "escalations_early_alert": (streams.escalations_early_alert, reference_sql.EARLY_ALERT_SQL),
     "drowsiness_stream_job": (streams.drowsiness_stream_job, reference_sql.STREAM_JOB_COUNTS_SQL),
     "alarm_rate_by_hour_of_day": (jobs.alarm_rate_by_hour_of_day, reference_sql.ALARM_RATE_BY_HOUR_OF_DAY_SQL),
+    "trip_alarm_summary": (jobs.trip_alarm_summary, reference_sql.TRIP_ALARM_SUMMARY_SQL),
 }
 
 

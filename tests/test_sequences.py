@@ -102,3 +102,42 @@ def test_runs_and_trips_do_not_depend_on_bucket_size(spark, bucket_seconds):
         for r in trip_sessions(df, bucket_seconds=bucket_seconds).collect()
     }
     assert trips == plain_trips(valid)
+
+
+def plain_trip_alarms(valid, gap=dt.timedelta(minutes=10)):
+    by_plate = defaultdict(list)
+    for mid, pt, data, f in valid:
+        by_plate[f["Matricula"]].append((brute.utc(pt), mid, brute.is_alarm(f)))
+    out = {}
+    for plate, items in by_plate.items():
+        items.sort(key=lambda x: (x[0], x[1]))
+        trips, trip, prev = [], [], None
+        for t, mid, alarm in items:
+            if prev is not None and t - prev > gap:
+                trips.append(trip)
+                trip = []
+            trip.append((t, alarm))
+            prev = t
+        trips.append(trip)
+        for trip in trips:
+            alarm_times = [t for t, a in trip if a]
+            longest = run = 0
+            for _, a in trip:
+                run = run + 1 if a else 0
+                longest = max(longest, run)
+            first = alarm_times[0] if alarm_times else None
+            out[(plate, trip[0][0])] = (
+                trip[-1][0], len(trip), len(alarm_times), first,
+                (first - trip[0][0]).total_seconds() if first else None, longest,
+            )
+    return out
+
+
+def test_trip_alarm_summary_matches_plain_python(spark, odd_dir, odd_readings):
+    got = {
+        (r.Matricula, brute.utc(r.trip_start)): (
+            brute.utc(r.trip_end), r.readings, r.alarms, brute.utc(r.first_alarm), r.seconds_to_first_alarm, r.longest_alarm_run,
+        )
+        for r in jobs.trip_alarm_summary(spark, odd_dir).collect()
+    }
+    assert got == plain_trip_alarms(brute.valid(odd_readings))
