@@ -40,22 +40,27 @@ RULES_TABLE = "alarm_rules"
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The message envelope of ``vehicle_messages``, every delivered row."""
     return read_messages(spark, table_path(folder, MESSAGES))
 
 
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered message with its validation outcome and typed wire fields."""
     return reading_ops.decode_messages(messages(spark, folder))
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid readings, one per distinct message id."""
     return reading_ops.parse_readings(messages(spark, folder))
 
 
 def alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that break at least one drowsiness rule."""
     return alarm_ops.detect_alarms(readings(spark, folder))
 
 
 def archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed reading archive."""
     return read_archive(spark, table_path(folder, ARCHIVE_TABLE))
 
 
@@ -68,6 +73,7 @@ def read_messages_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid readings, one per distinct message id, in wire spelling."""
     return readings(spark, folder)
 
 
@@ -79,10 +85,12 @@ def reject_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct message id (redelivered copies dropped)."""
     return reading_ops.dedupe_redeliveries(messages(spark, folder))
 
 
 def conform_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings in the archive schema (table spelling and types)."""
     return reading_ops.archive_rows(readings(spark, folder))
 
 
@@ -121,14 +129,17 @@ def merge_readings_by_message(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detect_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that break any of the seven drowsiness rules."""
     return alarms(spark, folder)
 
 
 def alarm_rule_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each alarm with the sorted ids of the rules it broke."""
     return alarm_ops.alarm_rule_labels(readings(spark, folder))
 
 
 def configurable_rule_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarms under the enabled rules of the ``alarm_rules`` settings table."""
     settings = read_table(spark, folder, RULES_TABLE)
     return alarm_ops.configurable_rule_alarms(readings(spark, folder), settings)
 
@@ -140,10 +151,12 @@ def fitted_rule_alarms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule: readings it flags and readings only it flags."""
     return alarm_ops.rule_hit_counts(readings(spark, folder))
 
 
 def alarm_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """One push-notification payload per alarm."""
     return output_ops.alarm_notifications(alarms(spark, folder))
 
 
@@ -173,6 +186,7 @@ def publish_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarms per plate and 60 s window of publish time."""
     return window_ops.window_counts(readings(spark, folder))
 
 
@@ -182,29 +196,35 @@ def escalations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def escalation_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """One severe-alert payload per escalated plate and window."""
     return output_ops.escalation_notifications(escalations(spark, folder))
 
 
 def escalations_all_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Plates with at least three readings (alarm or not) in one 60 s window."""
     counts = window_ops.window_counts(readings(spark, folder), condition=F.lit(True))
     return window_ops.escalations(counts)
 
 
 def escalations_by_whole_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Identical readings repeated at least three times in one 60 s window."""
     counts = window_ops.window_counts(readings(spark, folder), keys=list(WIRE_NAMES), condition=F.lit(True))
     return window_ops.escalations(counts).select("Numero", *WIRE_NAMES, "window_start", "window_end")
 
 
 def escalations_five_minute_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Plates with at least three alarms in one 300 s window."""
     return window_ops.escalations(window_ops.window_counts(readings(spark, folder), size="300 seconds"))
 
 
 def escalations_any_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarms that open a 60 s span holding at least three alarms of their plate."""
     alarm_rows = alarms(spark, folder).select("Matricula", "message_id", "publish_time")
     return window_ops.any_span_escalations(_shared(spark, alarm_rows, "span-input"))
 
 
 def escalations_vehicle_clock(spark: SparkSession, folder: str) -> DataFrame:
+    """Escalations on 60 s windows of the vehicle's own clock."""
     from fleetwatch.functions.timestamps import vehicle_time
 
     with_clock = readings(spark, folder).withColumn("_vehicle_time", vehicle_time(F.col("TimeStamp")))
@@ -241,16 +261,19 @@ def _shared(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
 
 
 def consecutive_alarm_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of at least three consecutive alarms of one plate."""
     rows = readings(spark, folder).select("Matricula", "message_id", "publish_time", *RULE_FIELDS)
     return sequence_ops.consecutive_alarm_runs(_shared(spark, rows, "runs-input"))
 
 
 def trip_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per plate, split by silences over 10 minutes."""
     rows = readings(spark, folder).select("Matricula", "message_id", "publish_time", *RULE_FIELDS)
     return sequence_ops.trip_sessions(_shared(spark, rows, "trips-input"))
 
 
 def trip_alarm_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trip: first alarm, time to it, and longest run of consecutive alarms."""
     rows = readings(spark, folder).select("Matricula", "message_id", "publish_time", *RULE_FIELDS)
     return sequence_ops.trip_alarm_summary(_shared(spark, rows, "trip-alarms-input"))
 
@@ -259,23 +282,28 @@ def trip_alarm_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def messages_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute: deliveries, distinct messages, readings and rejects."""
     return fleet_ops.messages_per_minute(decoded(spark, folder))
 
 
 def fleet_alarms_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute: readings, alarms, active and alarming plates."""
     return fleet_ops.fleet_alarms_per_minute(readings(spark, folder))
 
 
 def plate_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plate and UTC day: readings, alarms, escalated windows, first and last reading."""
     r = _shared(spark, readings(spark, folder).select("Matricula", "publish_time", *RULE_FIELDS), "daily-input")
     return fleet_ops.plate_daily_summary(r, window_ops.escalations(window_ops.window_counts(r)))
 
 
 def alarm_rate_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plate and UTC hour of day: readings, alarms and alarm share."""
     return fleet_ops.alarm_rate_by_hour_of_day(readings(spark, folder))
 
 
 def top_alarm_plates(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten plates with the most alarms."""
     return fleet_ops.top_alarm_plates(alarms(spark, folder))
 
 
@@ -283,30 +311,37 @@ def top_alarm_plates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per validation outcome."""
     return quality_ops.payload_validation_report(decoded(spark, folder))
 
 
 def unknown_payload_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level payload keys outside the wire schema, with message counts."""
     return quality_ops.unknown_payload_keys(decoded(spark, folder))
 
 
 def missing_field_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per wire field: readings without the key and readings with it null."""
     return quality_ops.missing_field_counts(decoded(spark, folder))
 
 
 def plate_format_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Plate spellings not in the standard form, with reading counts."""
     return quality_ops.plate_format_check(readings(spark, folder))
 
 
 def unparseable_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings whose vehicle TimeStamp can not be stored as a date-time."""
     return quality_ops.unparseable_timestamps(readings(spark, folder))
 
 
 def clock_offset_per_plate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plate: smallest and largest vehicle clock offset from publish time."""
     return quality_ops.clock_offset_per_plate(readings(spark, folder))
 
 
 def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Message ids delivered more than once."""
     return quality_ops.redelivered_messages(messages(spark, folder))
 
 
@@ -317,10 +352,12 @@ def _valid_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads published under two or more message ids."""
     return quality_ops.duplicate_payloads(_valid_messages(spark, folder))
 
 
 def overactive_plates(spark: SparkSession, folder: str) -> DataFrame:
+    """Plates sending more readings per minute than one unit can."""
     return quality_ops.overactive_plates(_valid_messages(spark, folder))
 
 
@@ -328,22 +365,27 @@ def overactive_plates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_active_plates_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct active plates per minute (HyperLogLog)."""
     return sketch_ops.approx_active_plates_per_minute(readings(spark, folder))
 
 
 def approx_signal_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly p50 and p95 of pulse and blood pressure (quantile sketch)."""
     return sketch_ops.approx_signal_percentiles(readings(spark, folder))
 
 
 def approx_top_alarm_plates(spark: SparkSession, folder: str) -> DataFrame:
+    """Plates holding over 1% of alarms, from a frequent-items sketch."""
     return sketch_ops.approx_top_alarm_plates(alarms(spark, folder))
 
 
 def pulse_baseline_deviation(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings whose pulse is over three deviations from the plate's archive baseline."""
     baselines = baseline_ops.pulse_baselines(archive(spark, folder))
     return baseline_ops.pulse_baseline_deviation(readings(spark, folder), baselines)
 
 
 def drowsiness_threshold_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule thresholds fitted on the archive, with their separation scores."""
     return tuning_ops.fit_thresholds(archive(spark, folder))
 
