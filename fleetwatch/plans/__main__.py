@@ -12,7 +12,8 @@ import inspect
 from pyspark.sql import SparkSession
 
 from fleetwatch.plans import jobs, streams
-from fleetwatch.session import ensure_checkpoint_dir
+from fleetwatch.session import ensure_checkpoint_dir, input_bytes, size_shuffles
+from fleetwatch.sources.messages import table_path
 
 
 # Inputs shared by the jobs rather than jobs of their own.
@@ -50,6 +51,8 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = SparkSession.builder.appName(f"fleetwatch-{args.job}").getOrCreate()
     ensure_checkpoint_dir(spark)
+    # Size shuffles from the largest input, the message table, before planning the job.
+    size_shuffles(spark, input_bytes(spark, table_path(args.folder, jobs.MESSAGES)))
     result = registry[args.job](spark, args.folder)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
