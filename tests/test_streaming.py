@@ -13,7 +13,8 @@ from fleetwatch.plans import jobs, streams
 from fleetwatch.schemas import ENVELOPE, ESCALATION
 from fleetwatch.session import scratch_path
 from fleetwatch.sources import sinks
-from fleetwatch.streaming.job import StreamJobSettings, output_counts, run_stream_job
+from fleetwatch.streaming import branches
+from fleetwatch.streaming.job import StreamJobSettings, file_sink, output_counts, run_stream_job
 
 # A made-up quiet reading on the quiet edge of every rule; alarms set Parpadeo to 18.
 BASE = {
@@ -144,10 +145,8 @@ def test_stream_job_laws(spark, tiny_dir):
 
 
 def test_watermark_report_matches_the_stream(spark, small_dir):
-    from fleetwatch.streaming import branches
-    from fleetwatch.streaming.job import file_sink
-    from fleetwatch.streaming.replay import DeliveryReplay, stream_messages
     from fleetwatch.sources.messages import table_path
+    from fleetwatch.streaming.replay import DeliveryReplay, stream_messages
 
     chunks = 6
     report = streams.watermark_dropped_rows(spark, small_dir, chunks=chunks)
@@ -162,3 +161,28 @@ def test_watermark_report_matches_the_stream(spark, small_dir):
         dropped += _dropped(q)
     assert report.agg(F.sum("dropped_rows")).first()[0] == dropped
     assert dropped > 0
+
+
+def test_stop_mid_batch_then_restart_writes_each_reading_once(spark, tiny_dir):
+    import time
+
+    from fleetwatch.schemas import ARCHIVE
+    from fleetwatch.sources.messages import table_path
+    from fleetwatch.streaming.replay import DeliveryReplay, stream_messages
+
+    root = scratch_path(spark, "midbatch")
+    inbox = os.path.join(root, "inbox")
+    replay = DeliveryReplay(spark, table_path(tiny_dir, "vehicle_messages"), 4)
+    replay.write_all(inbox)
+    vehicle, checkpoint = os.path.join(root, "vehicle"), os.path.join(root, "checkpoint")
+    source = stream_messages(spark, os.path.join(inbox, "chunk-*"), max_files_per_trigger=1)
+    q = (
+        branches.stream_archive_rows(source).writeStream.format("parquet")
+        .option("path", vehicle).option("checkpointLocation", checkpoint)
+        .trigger(processingTime="0 seconds").start()
+    )
+    time.sleep(3)  # stopped while a micro-batch may be running
+    q.stop()
+    file_sink(branches.stream_archive_rows(stream_messages(spark, os.path.join(inbox, "chunk-*"))), vehicle, checkpoint,
+              {"availableNow": True}, "resume").awaitTermination()
+    assert _multiset(sinks.read_table(spark, vehicle, ARCHIVE)) == _multiset(jobs.conform_to_table(spark, tiny_dir))
