@@ -37,12 +37,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint directory, creating a local one only when none is configured."""
-    current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a remote (Spark Connect) session: the setting alone
+    current = spark.conf.get(CHECKPOINT_CONF, None) or (context.getCheckpointDir() if context else None)
     if not current:
         current = tempfile.mkdtemp(prefix="fleetwatch-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(current)
     return current
 
 

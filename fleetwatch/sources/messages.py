@@ -69,7 +69,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     only a small one, such as a single-row-group file, is spread so that CPU-heavy decoding
     uses every core instead of one.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # A remote (Spark Connect) session exposes no RDDs; leave the scan as it is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df

@@ -41,7 +41,15 @@ def append_table(df: DataFrame, target: str, fmt: str = "parquet", partition_by:
 
 def table_exists(spark: SparkSession, target: str) -> bool:
     if _is_path(target):
-        jvm = spark.sparkContext._jvm
+        try:
+            jvm = spark.sparkContext._jvm
+        except Exception:
+            # A remote (Spark Connect) session: ask the reader whether anything is there.
+            try:
+                spark.read.format("parquet").load(target).schema
+                return True
+            except Exception:
+                return False
         hadoop_path = jvm.org.apache.hadoop.fs.Path(target)
         fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hadoop_path)
