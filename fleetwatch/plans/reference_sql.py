@@ -359,3 +359,14 @@ SELECT t.Matricula, t.trip_start, t.trip_end, t.readings, t.alarms, t.first_alar
        CAST((epoch_us(t.first_alarm) - epoch_us(t.trip_start)) / 1000000.0 AS DOUBLE) AS seconds_to_first_alarm,
        CAST(coalesce(l.longest, 0) AS BIGINT) AS longest_alarm_run
 FROM trips t LEFT JOIN longest l ON t.Matricula IS NOT DISTINCT FROM l.Matricula AND t.trip = l.trip"""
+
+PUBLISH_NOTIFICATIONS_SQL = f"""SELECT 'alarmas' AS topic, value FROM ({ALARM_NOTIFICATIONS_SQL})
+UNION ALL
+SELECT 'alarmas_top' AS topic, value FROM ({ESCALATION_NOTIFICATIONS_SQL})"""
+
+PUBLISH_READINGS_SQL = """SELECT encode(CAST(json_object(
+    'Matricula', Matricula, 'TimeStamp', strftime(TimeStamp, '%Y-%m-%d %H:%M:%S'), 'Pulsacion', Pulsacion,
+    'Tension_arterial', Tension_Arterial, 'Inclinacion_cabeza', Inclinacion_Cabeza, 'Parpadeo', Parpadeo,
+    'Tiempo_conduccion', Tiempo_conduccion, 'Cambios_velocidad', Cambios_Velocidad,
+    'Correcciones_volante', Correcciones_Volante) AS VARCHAR)) AS data
+FROM reading_archive"""

@@ -56,9 +56,22 @@ CASES = {
     "drowsiness_stream_job": (streams.drowsiness_stream_job, reference_sql.STREAM_JOB_COUNTS_SQL),
     "alarm_rate_by_hour_of_day": (jobs.alarm_rate_by_hour_of_day, reference_sql.ALARM_RATE_BY_HOUR_OF_DAY_SQL),
     "trip_alarm_summary": (jobs.trip_alarm_summary, reference_sql.TRIP_ALARM_SUMMARY_SQL),
+    "publish_notifications": (jobs.publish_notifications, reference_sql.PUBLISH_NOTIFICATIONS_SQL),
 }
 
 
+@pytest.mark.parametrize("table_set", ["odd", "sf0.01"])
+def test_replayed_payloads_equal_reference_sql_as_json(spark, table_set):
+    import json
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], table_set)
+    # Spark writes a zero DECIMAL(38,9) as 0E-9, DuckDB as 0.000000000: compare numbers by value.
+    parse = lambda b: json.dumps(json.loads(bytes(b).decode("utf-8"), parse_float=Decimal), sort_keys=True, default=lambda d: format(d.normalize(), "f"))
+    got = sorted(parse(r.data) for r in jobs.publish_readings(spark, folder).collect())
+    expected = sorted(parse(r[0]) for r in _duck(folder, reference_sql.PUBLISH_READINGS_SQL))
+    assert got == expected
+
+
 def _norm_value(v):
     if isinstance(v, Decimal):
         return format(v.normalize(), "f") if v == v else str(v)
