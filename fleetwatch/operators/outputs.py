@@ -57,3 +57,36 @@ def replay_messages(archive: DataFrame) -> DataFrame:
 def publish_readings(archive: DataFrame, target: str) -> None:
     """Write archive rows as messages into a message folder the message reader can read."""
     sinks.append_table(replay_messages(archive), target)
+
+
+LANDED_PARTITION = "publish_date"
+
+
+def land_readings(spark, messages: DataFrame, target: str) -> None:
+    """Land the valid readings of ``messages`` once, typed and in wire spelling, for reporting.
+
+    Decoding JSON is the main cost of every report over raw messages. Landed readings are kept
+    one row per message id (insert if absent), partitioned by UTC publish date; copies of a
+    message share its publish time, so a merge only reads the dates the new messages fall on.
+    Running it again over overlapping input adds nothing.
+    """
+    from fleetwatch.functions.timestamps import utc_date
+    from fleetwatch.operators.readings import parse_readings
+
+    readings = parse_readings(messages).withColumn(LANDED_PARTITION, utc_date(F.col("publish_time")))
+    sinks.merge_new_keys(spark, readings, target, ["message_id"], partition_col=LANDED_PARTITION)
+
+
+def read_landed_readings(spark, target: str, first_day=None, last_day=None) -> DataFrame:
+    """Landed readings in the shape :func:`fleetwatch.operators.readings.parse_readings` returns.
+
+    ``first_day``/``last_day`` (dates) prune the scan to those publish-date partitions.
+    """
+    from fleetwatch.schemas import READING
+
+    landed = sinks.read_table(spark, target)
+    if first_day is not None:
+        landed = landed.filter(F.col(LANDED_PARTITION) >= F.lit(first_day))
+    if last_day is not None:
+        landed = landed.filter(F.col(LANDED_PARTITION) <= F.lit(last_day))
+    return landed.select(*READING.fieldNames())

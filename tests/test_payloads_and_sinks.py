@@ -152,3 +152,24 @@ def test_replayed_messages_carry_the_vehicle_clock(spark, odd_dir):
     with_clock = replay.join(archive.select(F.monotonically_increasing_id().alias("message_id"), "TimeStamp"), "message_id")
     bad = with_clock.filter(F.col("TimeStamp").isNotNull() & (F.col("publish_time").cast("timestamp_ntz") != F.col("TimeStamp")))
     assert bad.count() == 0
+
+
+def test_landed_readings_serve_reports_without_decoding(spark, odd_dir):
+    from fleetwatch.operators.outputs import land_readings, read_landed_readings
+    from fleetwatch.operators.windows import escalations, window_counts
+    from fleetwatch.sources.messages import read_messages
+
+    target = scratch_path(spark, "landed")
+    messages = read_messages(spark, table_path(odd_dir, "vehicle_messages"))
+    land_readings(spark, messages, target)
+    land_readings(spark, messages, target)  # a rerun over the same input adds nothing
+    landed = read_landed_readings(spark, target)
+    assert sorted(map(repr, landed.collect())) == sorted(map(repr, jobs.parse_readings(spark, odd_dir).collect()))
+    plan = landed._jdf.queryExecution().executedPlan().toString()
+    assert "parseJson" not in plan
+    got = sorted(map(repr, escalations(window_counts(landed)).collect()))
+    assert got == sorted(map(repr, jobs.escalations(spark, odd_dir).collect()))
+    day = jobs.parse_readings(spark, odd_dir).agg(F.min("publish_time")).first()[0].date()
+    pruned = read_landed_readings(spark, target, first_day=day, last_day=day)
+    scan = [line for line in pruned._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line][0]
+    assert "PartitionFilters: [" in scan and "publish_date" in scan.split("PartitionFilters: [")[1].split("]")[0]
