@@ -6,11 +6,13 @@ job has the same outputs as stream sinks in :mod:`fleetwatch.streaming.job`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.functions import payloads
-from fleetwatch.operators.readings import archive_rows
+from fleetwatch.functions.timestamps import ntz_as_utc, utc_date
+from fleetwatch.operators.readings import archive_rows, parse_readings
+from fleetwatch.schemas import READING
 from fleetwatch.sources import sinks
 
 
@@ -45,8 +47,6 @@ def replay_messages(archive: DataFrame) -> DataFrame:
     The publish time is the vehicle clock read as UTC when it is known, else the replay time,
     so that windows of the replayed stream follow the original readings.
     """
-    from fleetwatch.functions.timestamps import ntz_as_utc
-
     return archive.select(
         F.monotonically_increasing_id().alias("message_id"),
         F.coalesce(ntz_as_utc(F.col("TimeStamp")), F.current_timestamp()).alias("publish_time"),
@@ -62,7 +62,7 @@ def publish_readings(archive: DataFrame, target: str) -> None:
 LANDED_PARTITION = "publish_date"
 
 
-def land_readings(spark, messages: DataFrame, target: str) -> None:
+def land_readings(spark: SparkSession, messages: DataFrame, target: str) -> None:
     """Land the valid readings of ``messages`` once, typed and in wire spelling, for reporting.
 
     Decoding JSON is the main cost of every report over raw messages. Landed readings are kept
@@ -70,20 +70,15 @@ def land_readings(spark, messages: DataFrame, target: str) -> None:
     message share its publish time, so a merge only reads the dates the new messages fall on.
     Running it again over overlapping input adds nothing.
     """
-    from fleetwatch.functions.timestamps import utc_date
-    from fleetwatch.operators.readings import parse_readings
-
     readings = parse_readings(messages).withColumn(LANDED_PARTITION, utc_date(F.col("publish_time")))
     sinks.merge_new_keys(spark, readings, target, ["message_id"], partition_col=LANDED_PARTITION)
 
 
-def read_landed_readings(spark, target: str, first_day=None, last_day=None) -> DataFrame:
+def read_landed_readings(spark: SparkSession, target: str, first_day=None, last_day=None) -> DataFrame:
     """Landed readings in the shape :func:`fleetwatch.operators.readings.parse_readings` returns.
 
     ``first_day``/``last_day`` (dates) prune the scan to those publish-date partitions.
     """
-    from fleetwatch.schemas import READING
-
     landed = sinks.read_table(spark, target)
     if first_day is not None:
         landed = landed.filter(F.col(LANDED_PARTITION) >= F.lit(first_day))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.timestamps import utc_date
+from fleetwatch.functions.timestamps import utc_date, vehicle_time
 from fleetwatch.operators import alarms as alarm_ops
 from fleetwatch.operators import baseline as baseline_ops
 from fleetwatch.operators import fleet as fleet_ops
@@ -225,8 +225,6 @@ def escalations_any_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 def escalations_vehicle_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Escalations on 60 s windows of the vehicle's own clock."""
-    from fleetwatch.functions.timestamps import vehicle_time
-
     with_clock = readings(spark, folder).withColumn("_vehicle_time", vehicle_time(F.col("TimeStamp")))
     counts = window_ops.window_counts(with_clock, time_col="_vehicle_time")
     return window_ops.escalations(counts)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetwatch.operators.readings import decode_messages
+from fleetwatch.operators.readings import archive_rows, decode_messages
 from fleetwatch.plans.backfill import run_backfill
 from fleetwatch.plans.jobs import MESSAGES, messages
 from fleetwatch.schemas import ARCHIVE, ESCALATION, READING
@@ -82,8 +82,6 @@ def archive_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def alarm_notifications_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream alarm notifications to topic ``alarmas`` and alarms to table ``alarm``; read the topic back."""
-    from fleetwatch.operators.readings import archive_rows
-
     s = _settings(spark, folder, "alarm_stream")
     q1 = topic_sink(branches.stream_alarm_notifications(_source(spark, s)), s, "alarmas", "alarmas")
     q2 = file_sink(

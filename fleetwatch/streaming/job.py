@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import argparse
 import os
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -31,7 +32,7 @@ from fleetwatch.functions import payloads
 from fleetwatch.functions.rules import STANDARD_RULES, alarm_filter
 from fleetwatch.operators.readings import archive_rows
 from fleetwatch.schemas import ARCHIVE, ENVELOPE, ESCALATION, READING, WIRE_NAMES
-from fleetwatch.sources.sinks import topic_rows
+from fleetwatch.sources.sinks import table_exists, topic_rows
 from fleetwatch.streaming import branches
 from fleetwatch.streaming.replay import stream_messages
 
@@ -184,10 +185,6 @@ def run_stream_job(spark: SparkSession, settings: StreamJobSettings) -> dict[str
 
 def _wait_for_folder(spark: SparkSession, path: str, timeout_s: float = 600.0) -> None:
     """Wait until a file sink has created its output folder, so a downstream stream can read it."""
-    import time
-
-    from fleetwatch.sources.sinks import table_exists
-
     deadline = time.time() + timeout_s
     while not table_exists(spark, path):
         if time.time() > deadline:
