@@ -18,6 +18,8 @@ from fleetwatch.sources.messages import table_path
 
 # Inputs shared by the jobs rather than jobs of their own.
 INPUTS = {"messages", "decoded", "readings", "alarms", "archive"}
+# Jobs whose function name differs from the job name (to avoid shadowing an import).
+ALIASES = {"read_messages_job": "read_messages"}
 
 
 def available() -> dict:
@@ -32,7 +34,7 @@ def available() -> dict:
                 and name not in INPUTS
                 and params[:2] == ["spark", "folder"]
             ):
-                found[name.removesuffix("_job")] = fn
+                found[ALIASES.get(name, name)] = fn
     return found
 
 
