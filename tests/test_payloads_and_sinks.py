@@ -173,3 +173,21 @@ def test_landed_readings_serve_reports_without_decoding(spark, odd_dir):
     pruned = read_landed_readings(spark, target, first_day=day, last_day=day)
     scan = [line for line in pruned._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line][0]
     assert "PartitionFilters: [" in scan and "publish_date" in scan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_kafka_records_map_onto_the_envelope(spark):
+    from fleetwatch.operators.readings import parse_readings
+    from fleetwatch.sources.messages import kafka_envelope
+
+    # Made-up records shaped like a Kafka source: two partitions, offsets, broker timestamps.
+    t0 = dt.datetime(2024, 5, 6, 10, 0, 0)
+    payload = b'{"Matricula": "1234 BCD", "Parpadeo": 18}'
+    kafka = spark.createDataFrame(
+        [(0, 5, t0, payload), (1, 5, t0, payload), (0, 5, t0, payload)],
+        "partition int, offset long, timestamp timestamp, value binary",
+    )
+    envelope = kafka_envelope(kafka)
+    assert [(f.name, f.dataType) for f in envelope.schema] == [(f.name, f.dataType) for f in ENVELOPE]
+    ids = sorted({r.message_id for r in envelope.collect()})
+    assert len(ids) == 2  # same partition and offset is the same record, redelivered
+    assert parse_readings(envelope).count() == 2
