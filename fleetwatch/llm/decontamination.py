@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.tables import Scratch
+from fleetwatch.llm.tables import Scratch, matched
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 4
@@ -103,3 +103,11 @@ def covered_words(spans: str) -> Column:
     """Positions of the words inside any of the ranges, each once, in order."""
     each = F.transform(spans, lambda s: F.sequence(s["start"], s["end"] - 1))
     return F.array_sort(F.array_distinct(F.flatten(each)))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without any benchmark passage."""
+    scratch = Scratch(docs.sparkSession, "decontamination")
+    hits = benchmark_hits(docs, benchmark, id_col, text_col).filter(F.size("hits") > 0)
+    found = scratch.save(hits.select(F.col(id_col).alias("id"), "content"))
+    return matched(docs, scratch.small(found), id_col, text_col, "left_anti").select("doc.*")

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import byte_bpe, decontamination, line_quality, personal_data, simhash
+from fleetwatch.llm import byte_bpe, decontamination, license_scan, line_quality, personal_data, simhash, url_filter, web_archive
+from fleetwatch.session import scratch_path
 from fleetwatch.sources.messages import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -37,9 +38,14 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_vocabulary(tokenizer_dir: str | None = None) -> bytes:
+    """The vocabulary in a folder of tokenizer files, by default the one that ``TOKENIZER_DIR`` names."""
+    return byte_bpe.read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
 def tokenized_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of every document, and digests of its token ids and of what they decode to."""
-    vocabulary = byte_bpe.read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    vocabulary = read_vocabulary(tokenizer_dir)
     encoded = read_table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), vocabulary).alias("ids"))
     return encoded.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
@@ -61,3 +67,27 @@ def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         (F.size(kinds) - F.size(F.array_remove(kinds, number))).cast("long").alias(f"n_{kind}") for number, kind in enumerate(personal_data.KINDS)
     ]
     return found.select("doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+
+
+#: Which parts of the web are wanted: ``action, host, path``.
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+
+
+def filtered_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on the URL of every page, with blocks carried over to its other addresses."""
+    pages = read_table(spark, folder, "pages")
+    rules = spark.createDataFrame(URL_RULES, "action string, host string, path string")
+    judged = url_filter.judge_urls(pages.select("page_id", "url"), url_filter.page_links(pages), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "alias_group")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back, with its size, digest and kind of record."""
+    archives = scratch_path(spark, "archives")
+    web_archive.write_archives(read_table(spark, folder, "pages"), archives)
+    return web_archive.page_captures(web_archive.read_archives(spark, archives))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document, with where they stand and how much of them is there."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents"), license_scan.notice_table(spark))

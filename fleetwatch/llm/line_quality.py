@@ -21,7 +21,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.tables import Scratch
+from fleetwatch.llm.tables import Scratch, matched
 
 #: ASCII white space, which separates words.
 SPACES = " \t\n\x0b\x0c\r"
@@ -82,7 +82,7 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     split = docs.select(
         F.col(id_col).alias("id"),
         F.col(host_col).cast("string").alias("host"),
-        F.xxhash64(F.col(host_col), text).alias("content"),
+        F.xxhash64(text).alias("content"),
         words_of(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "").alias("lines"),
         count_symbols(text).cast("long").alias("n_symbols"),
@@ -168,3 +168,14 @@ def judge_documents(
             gone.alias("removed_chars"), "boilerplate",
         )
     )
+
+
+def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """The documents that pass, without their boilerplate lines."""
+    scratch = Scratch(docs.sparkSession, "line-quality")
+    judged = judge_documents(docs, id_col, text_col, host_col).filter("NOT kept OR boilerplate IS NOT NULL")
+    changes = scratch.save(judged.groupBy(F.col(id_col).alias("id"), "content").agg(F.bool_and("kept").alias("kept"), F.first("boilerplate").alias("lines")))
+    joined = matched(docs, scratch.small(changes), id_col, text_col, "left").filter("kept IS NULL OR kept")
+    text = F.col(f"doc.{text_col}")
+    rest = F.array_join(F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("lines", line_hash(x))), "\n")
+    return joined.select(F.col("doc").withField(text_col, F.when(F.col("lines").isNull(), text).otherwise(rest)).alias("doc")).select("doc.*")

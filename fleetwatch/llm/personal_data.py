@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.tables import Scratch
+from fleetwatch.llm.tables import Scratch, matched
 
 KINDS = ("email", "ip", "card", "phone")
 #: Each form, written so that no part of a text is tried twice.
@@ -132,7 +132,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     scratch = Scratch(docs.sparkSession, "personal-data")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = scratch.save(with_tokens(texts).select("id", F.monotonically_increasing_id().alias("row"), "base", "tokens"))
+    content = F.xxhash64("text").alias("content")
+    rows = scratch.save(with_tokens(texts).select("id", content, F.monotonically_increasing_id().alias("row"), "base", "tokens"))
     each = rows.select("row", "base", F.explode("tokens").alias("t")).select("row", "t.*", "base")
     inside = F.filter("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
     each = each.withColumn("kind", F.get(inside, F.lit(0))["kind"]).drop("base")
@@ -144,5 +145,25 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
     none = F.expr(f"CAST(array() AS {SPAN})")
     return rows.join(added, "row", "left").select(
-        F.col("id").alias(id_col), "base", F.array_sort(F.concat("base", F.coalesce("added", none))).alias("spans")
+        F.col("id").alias(id_col), "content", "base", F.array_sort(F.concat("base", F.coalesce("added", none))).alias("spans")
     )
+
+
+def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with each span of personal data replaced by its kind, such as ``[EMAIL]``."""
+    scratch = Scratch(docs.sparkSession, "personal-data")
+    found = personal_data(docs, id_col, text_col).filter(F.size("spans") > 0)
+    spans = scratch.save(found.groupBy(F.col(id_col).alias("id"), "content").agg(F.first("spans").alias("spans")))
+    joined = matched(docs, scratch.small(spans), id_col, text_col, "left")
+    text = F.col(f"doc.{text_col}")
+    labels = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def step(done: Column, span: Column) -> Column:
+        """Copies the text up to a span and names the span; one inside an earlier span adds nothing."""
+        before = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        label = F.when(span["end"] > done["at"], F.concat(before, F.get(labels, span["kind"]))).otherwise("")
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], label).alias("text"))
+
+    clean = F.aggregate("spans", start, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+    return joined.select(F.col("doc").withField(text_col, F.when(F.col("spans").isNull(), text).otherwise(clean)).alias("doc")).select("doc.*")

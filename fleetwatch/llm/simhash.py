@@ -85,3 +85,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return prints.join(classes, "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """One document of each group: the one with the smallest id. Rows without an id stay."""
+    scratch = Scratch(docs.sparkSession, "simhash")
+    groups = near_duplicates(docs, id_col, text_col, shingle_words).groupBy(F.col(id_col).alias("copy")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(F.struct("component_id", "fingerprint")).alias("first")
+    )
+    repeated = scratch.save(groups.filter("copy IS NOT NULL AND (rows > 1 OR copy <> first.component_id)").select("copy", F.expr("copy = first.component_id").alias("stays")))
+    whole = docs.select(F.struct("*").alias("doc")).join(scratch.small(repeated), F.col(f"doc.{id_col}") == F.col("copy"), "left")
+    single = whole.filter("stays IS NULL")
+    one_of_many = whole.filter("stays").dropDuplicates(["copy"])
+    return single.unionByName(one_of_many).select("doc.*")

@@ -41,3 +41,14 @@ class Scratch:
         for table in tables:
             path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._paths.pop(id(table)))
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def matched(docs: DataFrame, rows: DataFrame, id_col: str, text_col: str, how: str) -> DataFrame:
+    """Joins whole documents, as one column ``doc``, to rows that name them by ``id`` and ``content``.
+
+    ``content`` is the hash of the text, which tells rows apart that share an id. Keeping a document
+    in one column keeps its own columns from clashing with those of ``rows``.
+    """
+    whole = docs.select(F.struct("*").alias("doc"))
+    content = F.xxhash64(F.coalesce(F.col(f"doc.{text_col}"), F.lit("")))
+    return whole.join(rows, F.col(f"doc.{id_col}").eqNullSafe(F.col("id")) & (content == F.col("content")), how)

@@ -85,3 +85,16 @@ def personal_spans(text: str | None) -> list[tuple[int, int, int]]:
     """``start, kind, end`` of what the forms find, in order."""
     found = [(m.start(), n, m.end()) for n, (k, form) in enumerate(FORMS.items()) for m in form.finditer(text or "") if _valid(k, m[0])]
     return sorted(found)
+
+
+RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+
+
+def ruled_url(url: str | None) -> tuple:
+    """``host, path, rule, action`` of a URL by the longest rule that fits it."""
+    if not url or "://" not in url:
+        return "", "", None, None
+    host, path = re.fullmatch(r"([^/?#]*)([^?#]*).*", url.split("://", 1)[1], re.DOTALL).groups()
+    host = ascii_lower(host)
+    fitting = [(h + p, a) for a, h, p in RULES if (host == h or host.endswith("." + h)) and path.startswith(p)]
+    return host, path, *max(fitting, key=lambda r: len(r[0]), default=(None, None))
