@@ -42,10 +42,9 @@ def redaction(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenization(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Adds ``token_ids``, packed as little-endian unsigned 32-bit numbers, and whether they decode to the text."""
-    vocabulary = read_vocabulary()
-    encoded = docs.withColumn("token_ids", byte_bpe.encode(F.col("text"), vocabulary))
-    whole = byte_bpe.decode(F.col("token_ids"), vocabulary) == F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return encoded.withColumn("n_tokens", (F.length("token_ids") / 4).cast("long")).withColumn("round_trip", whole)
+    tokens = byte_bpe.tokenize(docs, read_vocabulary())
+    whole = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return tokens.withColumn("n_tokens", (F.length("token_ids") / 4).cast("long")).withColumn("round_trip", whole).drop("decoded")
 
 
 STAGES = [

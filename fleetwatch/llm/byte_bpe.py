@@ -17,15 +17,17 @@ from pathlib import Path
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 #: How a text is cut before it is encoded; no token crosses these pieces.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces that a worker remembers.
-MEMORY = 300_000
+MEMORY = 250_000
+#: Documents whose tokens are held at once.
+BATCH = 256
 
 
 class BytePairEncoder:
@@ -38,7 +40,7 @@ class BytePairEncoder:
         for token, rank in self.ranks.items():
             self._automaton.add_word(token.decode("latin-1"), (len(token), rank))
         self._automaton.make_automaton()
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}
         self._pieces: dict[str, bytes] = {}
 
     def _merge(self, text: bytes) -> list[int]:
@@ -53,12 +55,13 @@ class BytePairEncoder:
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether the merges keep two neighbouring tokens as they are; ``left`` is -1 at the start."""
-        known = self._fits.get((left, right))
+        key = left << 32 | right
+        known = self._fits.get(key)
         if known is None:
-            if len(self._fits) >= 4 * MEMORY:
+            if len(self._fits) >= 2 * MEMORY:
                 self._fits.clear()
             pair = [right] if left < 0 else [left, right]
-            known = self._fits[left, right] = self._merge(b"".join(self.tokens[t] for t in pair)) == pair
+            known = self._fits[key] = self._merge(b"".join(self.tokens[t] for t in pair)) == pair
         return known
 
     def encode_piece(self, piece: bytes) -> list[int]:
@@ -112,25 +115,21 @@ def read_vocabulary(path: str) -> bytes:
     return Path(path).read_bytes()
 
 
-def encode(text: Column, vocabulary: bytes, split: str = SPLIT) -> Column:
-    """Token ids of each text, packed as little-endian unsigned 32-bit numbers."""
-
-    @F.pandas_udf("binary")
-    def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder, pieces = BytePairEncoder(vocabulary), regex.compile(split).findall
-        for texts in batches:
-            yield pd.Series([encoder.encode(t or "", pieces) for t in texts], dtype=object)
-
-    return encode_texts(text)
+def tokenize(docs: DataFrame, vocabulary: bytes, text_col: str = "text", split: str = SPLIT) -> DataFrame:
+    """Adds ``token_ids``, packed as little-endian unsigned 32-bit numbers, and ``decoded``, the bytes they stand for.
 
+    Columns of these names that the documents already have are replaced.
+    """
+    docs = docs.drop("token_ids", "decoded")
 
-def decode(packed: Column, vocabulary: bytes) -> Column:
-    """The bytes that packed token ids stand for."""
-
-    @F.pandas_udf("binary")
-    def decode_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = BytePairEncoder(vocabulary)
-        for ids in batches:
-            yield pd.Series([encoder.decode(x or b"") for x in ids], dtype=object)
-
-    return decode_tokens(packed)
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, pieces = BytePairEncoder(vocabulary), regex.compile(split).findall
+        for whole in batches:
+            for at in range(0, whole.num_rows, BATCH):
+                part = whole.slice(at, BATCH)
+                ids = [encoder.encode(text or "", pieces) for text in part.column(text_col).to_pylist()]
+                added = [pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.binary())]
+                yield pa.RecordBatch.from_arrays([*part.columns, *added], names=[*part.schema.names, "token_ids", "decoded"])
+
+    schema = StructType([*docs.schema.fields, StructField("token_ids", BinaryType()), StructField("decoded", BinaryType())])
+    return docs.mapInArrow(encode_batches, schema)

@@ -45,11 +45,10 @@ def read_vocabulary(tokenizer_dir: str | None = None) -> bytes:
 
 def tokenized_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of every document, and digests of its token ids and of what they decode to."""
-    vocabulary = read_vocabulary(tokenizer_dir)
-    encoded = read_table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), vocabulary).alias("ids"))
-    return encoded.select(
-        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return byte_bpe.tokenize(docs, read_vocabulary(tokenizer_dir)).select(
+        "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
