@@ -55,6 +55,8 @@ def _barrier(df, *fields: str):
 
 def decode_stages(messages):
     """Add the decoded text, the parsed document and each wire key's VARIANT, type and value."""
+    # A repeated key is valid JSON; its last value counts.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     staged = _barrier(messages, f"try_validate_utf8(CAST(data AS STRING)) AS {TEXT}")
     staged = _barrier(
         staged,

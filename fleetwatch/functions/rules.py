@@ -86,16 +86,12 @@ def rule_labels(rules=STANDARD_RULES) -> Column:
     return F.expr(f"filter(array({items}), x -> x IS NOT NULL)")
 
 
-def rules_from_table(settings: DataFrame, max_rules: int = 1000) -> tuple[Rule, ...]:
+def rules_from_table(settings: DataFrame) -> tuple[Rule, ...]:
     """Enabled rules from a settings table (rule_id, wire_field, comparison, threshold, enabled).
 
-    The settings table is configuration, not data: it is read once on the driver, and its size
-    is checked first so that a mistaken table can not flood the driver.
+    For the live job, whose rules are part of its settings: the table is read once, when it starts.
     """
-    enabled = settings.filter(F.col("enabled")).select("rule_id", "wire_field", "comparison", "threshold")
-    rows = enabled.limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} enabled rules in the settings table")
+    rows = settings.filter(F.col("enabled")).select("rule_id", "wire_field", "comparison", "threshold").collect()
     rules = []
     for r in rows:
         if r.comparison not in (">", "<", "<=", ">=", "is true"):

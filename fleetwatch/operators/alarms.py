@@ -6,13 +6,17 @@ aggregate with map-side partial sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.rules import STANDARD_RULES, Rule, alarm_filter, rule_labels, rules_from_table
+from fleetwatch.functions.rules import STANDARD_RULES, Rule, alarm_filter, rule_labels
 from fleetwatch.schemas import ARCHIVE_NAMES, TABLE_NAME_OF_WIRE
 
 
+# Wire fields that a rule can test.
+RULE_FIELDS = [rule.wire_field for rule in STANDARD_RULES]
+
+
 def detect_alarms(readings: DataFrame, rules=STANDARD_RULES) -> DataFrame:
     """Readings for which at least one rule fires, unchanged and each listed once."""
     return readings.filter(alarm_filter(rules))
@@ -27,8 +31,24 @@ def alarm_rule_labels(readings: DataFrame, rules=STANDARD_RULES) -> DataFrame:
 
 
 def configurable_rule_alarms(readings: DataFrame, settings: DataFrame) -> DataFrame:
-    """Alarms under the enabled rules of a settings table instead of the built-in thresholds."""
-    return alarm_rule_labels(readings, rules_from_table(settings))
+    """Alarms under the enabled rules of a settings table instead of the built-in thresholds.
+
+    The settings stay in the plan as one array, so their number is free and nothing is collected.
+    A field is matched by its exact wire name; a rule on any other name never holds.
+    """
+    columns = ["rule_id", "wire_field", "comparison", F.col("threshold").cast("decimal(38,9)").alias("threshold")]
+    enabled = settings.filter("enabled").select(F.struct(*columns).alias("rule"))
+    rules = enabled.agg(F.array_sort(F.collect_list("rule"))).scalar()
+    values = F.create_map(*[x for name in RULE_FIELDS for x in (F.lit(name), F.col(name).cast("decimal(38,9)"))])
+
+    def holds(rule: Column) -> Column:
+        value, bound, how = values[rule["wire_field"]], rule["threshold"], rule["comparison"]
+        unknown = F.raise_error(F.concat(F.lit("unknown comparison in rule "), rule["rule_id"]))
+        tests = F.when(how == ">", value > bound).when(how == "<", value < bound).when(how == "<=", value <= bound)
+        return tests.when(how == ">=", value >= bound).when(how == "is true", value == 1).otherwise(unknown)
+
+    labels = F.transform(F.filter("_settings", holds), lambda rule: rule["rule_id"])
+    return readings.withColumn("_settings", rules).select("message_id", "publish_time", "Matricula", labels.alias("rules")).filter(F.size("rules") > 0)
 
 
 def rule_hit_counts(readings: DataFrame, rules=STANDARD_RULES) -> DataFrame:

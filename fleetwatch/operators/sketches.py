@@ -50,13 +50,13 @@ def approx_top_alarm_plates(
     exceeds 3/4 of the share bound: every plate above the bound is then kept and every plate
     at or below half of it is left out, with room for the sketch error on both sides.
     """
-    plated = alarms.filter(F.col("Matricula").isNotNull())
-    k = int(1 / (0.75 * min_share)) + 1
-    summary = plated.agg(
+    k = int(1 / (0.75 * min_share)) + 2  # alarms without a plate may take one place
+    summary = alarms.agg(
         F.count(F.lit(1)).alias("_n"),
         F.expr(f"approx_top_k(Matricula, {k}, {max_tracked})").alias("_top"),
     )
     items = summary.select("_n", F.explode("_top").alias("_item"))
+    items = items.filter(F.col("_item.item").isNotNull())
     return items.filter(F.col("_item.count") > F.col("_n") * F.lit(0.75 * min_share)).select(
         F.col("_item.item").alias("Matricula"), F.col("_item.count").cast("long").alias("alarms_est")
     )

@@ -63,8 +63,8 @@ def fit_thresholds(archive: DataFrame, rules=STANDARD_RULES, min_other_rules: in
         "comparison",
         "current_threshold",
         cut.alias("fitted_threshold"),
-        (d_hit / F.col("d_total")).alias("tpr"),
-        (a_hit / F.col("a_total")).alias("fpr"),
+        F.try_divide(d_hit, F.col("d_total")).alias("tpr"),
+        F.try_divide(a_hit, F.col("a_total")).alias("fpr"),
         F.col("d_total").alias("drowsy_rows"),
         F.col("a_total").alias("alert_rows"),
     ).filter(F.col("fitted_threshold").isNotNull())

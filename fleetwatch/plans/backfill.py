@@ -4,7 +4,7 @@ Used for backfill and reprocessing: every window is complete, nothing waits for
 and no late row is dropped. It writes the same five outputs as the stream, to the same layout,
 so :func:`fleetwatch.streaming.job.output_counts` reads either.
 
-The decoded and deduplicated messages are computed once and written next to the outputs, then
+The decoded and deduplicated messages are computed once and written to a scratch folder, then
 each output is derived from that one copy instead of re-reading and re-parsing the source five
 times.
 """
@@ -19,6 +19,7 @@ from fleetwatch.functions.rules import STANDARD_RULES, any_rule
 from fleetwatch.operators.readings import ENVELOPE_COLS, archive_rows, decode_messages
 from fleetwatch.operators.windows import escalations, window_counts
 from fleetwatch.schemas import WIRE_NAMES
+from fleetwatch.session import scratch_path
 from fleetwatch.sources import sinks
 from fleetwatch.streaming.job import StreamJobSettings
 
@@ -28,7 +29,7 @@ def run_backfill(spark: SparkSession, messages: DataFrame, settings: StreamJobSe
     decoded = sinks.materialize(
         spark,
         decode_messages(messages).select(*ENVELOPE_COLS, "outcome", *WIRE_NAMES).distinct(),
-        settings.table("_decoded"),
+        scratch_path(spark, "backfill"),
     )
     readings = decoded.filter(F.col("outcome") == "reading").select("message_id", "publish_time", *WIRE_NAMES)
     rejects = decoded.filter(F.col("outcome") != "reading").select(*ENVELOPE_COLS)

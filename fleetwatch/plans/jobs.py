@@ -122,7 +122,7 @@ def merge_readings_by_message(spark: SparkSession, folder: str) -> DataFrame:
     sinks.merge_new_keys(spark, rows, target, ["message_id"], partition_col="publish_date")
     # An overlapping replay: the alarm readings arrive once more.
     sinks.merge_new_keys(spark, by_message(alarms(spark, folder)), target, ["message_id"], partition_col="publish_date")
-    return sinks.read_table(spark, target).select("message_id", "publish_time", *ARCHIVE_NAMES)
+    return sinks.read_table(spark, target, rows.schema).select("message_id", "publish_time", *ARCHIVE_NAMES)
 
 
 # ---------------------------------------------------------------- alarms

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetwatch.functions import payloads
+from fleetwatch.functions.rules import alarm_filter
 from fleetwatch.operators.readings import archive_rows, decode_messages
 from fleetwatch.plans.backfill import run_backfill
 from fleetwatch.plans.jobs import MESSAGES, messages
@@ -29,6 +31,8 @@ from fleetwatch.streaming.job import (
     output_counts,
     run_stream_job,
     start_escalation_topic,
+    start_ingest,
+    stream_decoded,
 )
 from fleetwatch.streaming.replay import DeliveryReplay, stream_messages
 
@@ -73,20 +77,27 @@ def drowsiness_batch_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def archive_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream readings into table ``vehicle`` (rejects quarantined alongside); read ``vehicle`` back."""
     s = _settings(spark, folder, "archive_stream")
-    q1 = file_sink(branches.stream_archive_rows(_source(spark, s)), s.table("vehicle"), s.checkpoint("vehicle"), ONCE, "vehicle")
-    q2 = file_sink(branches.stream_rejects(_source(spark, s)), s.table("rejects"), s.checkpoint("rejects"), ONCE, "rejects")
-    q1.awaitTermination()
-    q2.awaitTermination()
+    _archive(spark, s)
     return sinks.read_table(spark, s.table("vehicle"), ARCHIVE)
 
 
+def _archive(spark: SparkSession, s: StreamJobSettings) -> None:
+    """Take in what has arrived, then archive the readings and quarantine the rejects."""
+    start_ingest(spark, s).awaitTermination()
+    rows = archive_rows(branches.readings_of(stream_decoded(spark, s)))
+    rejects = branches.rejects_of(stream_decoded(spark, s))
+    written = [file_sink(df, s.table(name), s.checkpoint(name), ONCE, name) for df, name in ((rows, "vehicle"), (rejects, "rejects"))]
+    for query in written:
+        query.awaitTermination()
+
+
 def alarm_notifications_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream alarm notifications to topic ``alarmas`` and alarms to table ``alarm``; read the topic back."""
     s = _settings(spark, folder, "alarm_stream")
-    q1 = topic_sink(branches.stream_alarm_notifications(_source(spark, s)), s, "alarmas", "alarmas")
-    q2 = file_sink(
-        archive_rows(branches.stream_alarms(_source(spark, s))), s.table("alarm"), s.checkpoint("alarm"), ONCE, "alarm"
-    )
+    start_ingest(spark, s).awaitTermination()
+    alarms = branches.readings_of(stream_decoded(spark, s)).filter(alarm_filter(s.rules))
+    q1 = topic_sink(alarms.select(payloads.alarm_payload().alias("value")), s, "alarmas", "alarmas")
+    q2 = file_sink(archive_rows(alarms), s.table("alarm"), s.checkpoint("alarm"), ONCE, "alarm")
     q1.awaitTermination()
     q2.awaitTermination()
     return sinks.read_topic(spark, s.table("alarmas"))
@@ -107,18 +118,18 @@ def escalations_early_alert(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per (plate, window) as soon as it reaches three alarms; the alerts read back."""
     s = _settings(spark, folder, "early_alert")
     counts = branches.stream_window_counts_updates(_source(spark, s))
-    q = alerts.start_early_alerts(
-        spark, counts, s.table("early_alerts"), s.table("alarmas_top_early"), s.checkpoint("early_alerts"), ONCE
-    )
-    q.awaitTermination()
-    return sinks.read_table(spark, s.table("early_alerts")).select("Matricula", "window_start", "window_end")
+    alerts.start_early_alerts(spark, counts, s.table("early_alerts"), s.checkpoint("early_alerts"), ONCE).awaitTermination()
+    topic_sink(alerts.early_alert_payloads(spark, s.table("early_alerts")), s, "alarmas_top_early", "early_topic").awaitTermination()
+    recorded = spark.read.schema(alerts.ALERT).parquet(s.table("early_alerts"))
+    return recorded.select("Matricula", "window_start", "window_end")
 
 
 def last_reading_per_plate(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state table: each plate's latest reading and its reading count, upserted per micro-batch."""
     s = _settings(spark, folder, "last_reading")
+    start_ingest(spark, s).awaitTermination()
     q = alerts.start_current_state(
-        spark, branches.stream_latest_per_plate(_source(spark, s)), s.table("last_reading"),
+        spark, branches.latest_per_plate(branches.readings_of(stream_decoded(spark, s))), s.table("last_reading"),
         s.checkpoint("last_reading"), ONCE, ["Matricula"],
     )
     q.awaitTermination()
@@ -130,12 +141,11 @@ def stream_restart_exactly_once(spark: SparkSession, folder: str, chunks: int =
     root = scratch_path(spark, "restart")
     inbox = os.path.join(root, "inbox")
     replay = DeliveryReplay(spark, table_path(folder, MESSAGES), chunks)
-    vehicle, checkpoint = os.path.join(root, "vehicle"), os.path.join(root, "checkpoint")
+    s = StreamJobSettings(os.path.join(inbox, "chunk-*"), os.path.join(root, "out"), os.path.join(root, "checkpoints"))
     for i in range(chunks):
         replay.write_chunk(i, inbox)
-        source = stream_messages(spark, os.path.join(inbox, "chunk-*"))
-        file_sink(branches.stream_archive_rows(source), vehicle, checkpoint, ONCE, f"restart_{i}").awaitTermination()
-    return sinks.read_table(spark, vehicle, ARCHIVE)
+        _archive(spark, s)
+    return sinks.read_table(spark, s.table("vehicle"), ARCHIVE)
 
 
 def watermark_dropped_rows(

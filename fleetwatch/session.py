@@ -17,15 +17,18 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "fleetwatch") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE and a checkpoint directory."""
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "fleetwatch") -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE and a checkpoint directory.
+
+    Master and shuffle partitions are left to ``spark-submit`` and the cluster unless given.
+    """
+    given = {"spark.master": master, "spark.sql.shuffle.partitions": shuffle_partitions}
     spark = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        SparkSession.builder.appName(app_name)
+        .config(map={key: str(value) for key, value in given.items() if value is not None})
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -43,6 +46,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         context = None  # a remote (Spark Connect) session: the setting alone
     current = spark.conf.get(CHECKPOINT_CONF, None) or (context.getCheckpointDir() if context else None)
     if not current:
+        if context is not None and not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="fleetwatch-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, current)
     if context is not None and context.getCheckpointDir() is None:
@@ -51,9 +56,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused folder name under the shared checkpoint directory."""
-    base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+    """A new, unused folder name under the shared checkpoint directory, removed when the application ends."""
+    path = os.path.join(ensure_checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # Hadoop remembers a folder for removal only if it exists at the time.
+    system.mkdirs(folder)
+    system.deleteOnExit(folder)
+    system.delete(folder, False)
+    return path
 
 
 def input_bytes(spark: SparkSession, path: str) -> int:

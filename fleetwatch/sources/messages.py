@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.schemas import ARCHIVE, ENVELOPE
+from fleetwatch.session import input_bytes
+
+#: A table of this size costs next to nothing to shuffle.
+SMALL_INPUT_BYTES = 64 << 20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -37,7 +41,7 @@ def read_messages(
     else:
         df = spark.read.format(fmt).schema(ENVELOPE).load(path)
     df = df.select(*[f.name for f in ENVELOPE.fields])
-    return df if streaming else spread_small_input(df)
+    return df if streaming else spread_small_input(df, path)
 
 
 def kafka_envelope(kafka_df: DataFrame) -> DataFrame:
@@ -62,19 +66,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than the cluster has cores.
+def spread_small_input(df: DataFrame, path: str) -> DataFrame:
+    """Deal a table of at most ``SMALL_INPUT_BYTES`` over all cores; a larger one is left as it is.
 
-    A large input already arrives in many file splits and is returned untouched (no shuffle);
-    only a small one, such as a single-row-group file, is spread so that CPU-heavy decoding
-    uses every core instead of one.
+    A small table often is a single file, which only one core would decode.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # A remote (Spark Connect) session exposes no RDDs; leave the scan as it is.
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
+    if input_bytes(df.sparkSession, path) <= SMALL_INPUT_BYTES:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df

@@ -99,12 +99,7 @@ def key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
 
 
 def merge_new_keys(
-    spark: SparkSession,
-    rows: DataFrame,
-    target: str,
-    keys: list[str],
-    partition_col: str | None = None,
-    max_partitions: int = 10_000,
+    spark: SparkSession, rows: DataFrame, target: str, keys: list[str], partition_col: str | None = None
 ) -> None:
     """MERGE ... WHEN NOT MATCHED INSERT: append the rows whose key is not yet in the table.
 
@@ -112,20 +107,22 @@ def merge_new_keys(
     overlapping replays add nothing twice. Rows are first made unique on ``keys``.
 
     With ``partition_col`` (a column determined by the key, such as the publish date of a
-    message), the table is partitioned by it and the anti-join reads only the partitions the
-    incoming rows fall in, so a merge costs the size of the new data, not of the whole table.
-    The list of touched partitions is checked against ``max_partitions`` before it is used.
+    message), the table is partitioned by it, and existing keys are read only from the partitions
+    that the incoming rows fall in. A merge then costs the size of the new data, not of the table.
     """
-    incoming = rows.dropDuplicates(keys)
-    if table_exists(spark, target):
-        existing = read_table(spark, target)
-        if partition_col is not None:
-            touched = incoming.select(partition_col).distinct().limit(max_partitions + 1).collect()
-            if len(touched) <= max_partitions:
-                existing = existing.filter(F.col(partition_col).isin([r[0] for r in touched]))
-        existing = existing.select(*keys)
-        incoming = incoming.join(existing, key_match(incoming, existing, keys), "left_anti")
-    append_table(incoming, target, partition_by=[partition_col] if partition_col else None)
+    incoming = rows.dropDuplicates(keys).persist()
+    try:
+        fresh = incoming
+        if table_exists(spark, target):
+            existing = read_table(spark, target, incoming.schema)
+            if partition_col is not None:
+                touched = incoming.select(partition_col).distinct()
+                existing = existing.join(touched, existing[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
+            known = existing.select(*keys)
+            fresh = incoming.join(known, key_match(incoming, known, keys), "left_anti")
+        append_table(fresh, target, partition_by=[partition_col] if partition_col else None)
+    finally:
+        incoming.unpersist()
 
 
 def upsert_by_key(spark: SparkSession, rows: DataFrame, target: str, keys: list[str], version: int | None = None) -> None:

@@ -23,51 +23,43 @@ def _hour(ts):
     return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000))
 
 
-def early_alert_batch(spark: SparkSession, alerts_table: str, topic: str, min_count: int = 3):
-    """A ``foreachBatch`` function: alert each (plate, window) the first time it reaches ``min_count``.
+ALERT = "Matricula string, window_start timestamp, window_end timestamp, Numero bigint, window_hour bigint"
+
+
+def early_alert_batch(spark: SparkSession, alerts_table: str, min_count: int = 3):
+    """A ``foreachBatch`` function: record each (plate, window) the first time it reaches ``min_count``.
 
     The input is update-mode window counts. A key whose count reached the bound earlier is
-    already in the alerts table and is left out; new alerts go to the topic first and are then
-    recorded, so a replayed micro-batch may repeat a notification but never loses one.
+    already in the alerts table and is left out, so a replayed micro-batch adds nothing. The topic
+    is fed from the table (:func:`early_alert_payloads`), so it repeats nothing either.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         reached = batch.filter(F.col("Numero") >= min_count).select(
-            "Matricula", "window_start", "window_end", "Numero", _hour(F.col("window_start")).alias(ALERT_PARTITION)
+            "Matricula", "window_start", "window_end", "Numero", _hour(F.col("window_start")).cast("bigint").alias(ALERT_PARTITION)
         )
-        if sinks.table_exists(spark, alerts_table):
-            # Only windows still open can be in this batch: compare against their hours only.
-            earliest = reached.agg(F.min(ALERT_PARTITION)).first()[0]
-            if earliest is None:
-                return
-            known = sinks.read_table(spark, alerts_table).filter(F.col(ALERT_PARTITION) >= earliest).select(*ALERT_KEYS)
-            reached = reached.join(known, sinks.key_match(reached, known, ALERT_KEYS), "left_anti")
-        fresh = reached.dropDuplicates(ALERT_KEYS).persist()
-        try:
-            sinks.publish_topic(fresh.select(payloads.escalation_payload().alias("value")), topic)
-            sinks.append_table(
-                fresh.select("Matricula", "window_start", "window_end", ALERT_PARTITION),
-                alerts_table,
-                partition_by=[ALERT_PARTITION],
-            )
-        finally:
-            fresh.unpersist()
+        sinks.merge_new_keys(batch.sparkSession, reached, alerts_table, ALERT_KEYS, partition_col=ALERT_PARTITION)
 
     return handle
 
 
 def start_early_alerts(
-    spark: SparkSession, counts: DataFrame, alerts_table: str, topic: str, checkpoint: str, trigger: dict, min_count: int = 3
+    spark: SparkSession, counts: DataFrame, alerts_table: str, checkpoint: str, trigger: dict, min_count: int = 3
 ) -> StreamingQuery:
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(early_alert_batch(spark, alerts_table, topic, min_count))
+        .foreachBatch(early_alert_batch(spark, alerts_table, min_count))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
 
 
+def early_alert_payloads(spark: SparkSession, alerts_table: str) -> DataFrame:
+    """The notification of each recorded alert, as a stream."""
+    return spark.readStream.schema(ALERT).parquet(alerts_table).select(payloads.escalation_payload().alias("value"))
+
+
 def current_state_batch(spark: SparkSession, table: str, keys: list[str]):
     """A ``foreachBatch`` function upserting the rows of the batch, versioned by the batch id.
 

@@ -2,11 +2,8 @@
 
 Redelivered messages are dropped in two different ways, depending on the branch:
 
-* Branches without windows (archives, notifications, rejects) keep late rows. They remember
-  each message id for a *dedupe horizon* of publish time (``dropDuplicatesWithinWatermark``).
-  The horizon must exceed the worst lateness plus the redelivery delay of the source. A row
-  arriving later than that is dropped by Spark and counted in the query's
-  ``numRowsDroppedByWatermark``, so set the horizon with room to spare.
+* Branches without windows (archives, notifications, rejects) read the ``decoded`` table, into
+  which each message id is merged once, however late it or its copies arrive.
 * The escalation branch deduplicates on ``(message_id, window)``. The ``window`` column carries
   the watermark, so Spark drops a copy, and forgets the id, exactly when the window has
   closed. That is the moment the count stops accepting rows anyway.
@@ -17,58 +14,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.functions import payloads
 from fleetwatch.functions.rules import STANDARD_RULES, any_rule
-from fleetwatch.operators.readings import ENVELOPE_COLS, archive_rows, decode_messages
+from fleetwatch.functions.timestamps import utc_date
+from fleetwatch.operators.readings import decode_messages
 from fleetwatch.schemas import WIRE_NAMES
 
-DEDUPE_HORIZON = "1 hour"
 WINDOW = "60 seconds"
 DELAY = "10 seconds"
 
 
-def _first_copies(df: DataFrame, horizon: str) -> DataFrame:
-    return df.withWatermark("publish_time", horizon).dropDuplicatesWithinWatermark(["message_id"])
-
-
-def stream_decoded(envelope: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Every message once within the horizon, with its outcome and typed wire fields.
+def decoded_rows(envelope: DataFrame) -> DataFrame:
+    """Every delivered message with its outcome, typed wire fields and publish date.
 
     Raw bytes are kept only for rejects (they are quarantined as sent); readings carry their
     typed fields instead, so the table stays about the size of the parsed readings.
     """
-    decoded = decode_messages(envelope).select(
+    return decode_messages(envelope).select(
         "message_id",
         "publish_time",
         "outcome",
         F.when(F.col("outcome") != "reading", F.col("data")).alias("data"),
         *WIRE_NAMES,
+        utc_date(F.col("publish_time")).alias("publish_date"),
     )
-    return _first_copies(decoded, horizon)
-
-
-def stream_readings(envelope: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Valid readings of a message stream, each message id once within the horizon."""
-    decoded = decode_messages(envelope).filter(F.col("outcome") == "reading")
-    return _first_copies(decoded.select("message_id", "publish_time", *WIRE_NAMES), horizon)
-
-
-def stream_rejects(envelope: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Messages that are not valid readings, raw bytes kept, each message id once."""
-    decoded = decode_messages(envelope).filter(F.col("outcome") != "reading")
-    return _first_copies(decoded.select(*ENVELOPE_COLS), horizon)
-
-
-def stream_archive_rows(envelope: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    return archive_rows(stream_readings(envelope, horizon))
 
 
-def stream_alarms(envelope: DataFrame, rules=STANDARD_RULES, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    return stream_readings(envelope, horizon).filter(any_rule(rules))
+def readings_of(decoded: DataFrame) -> DataFrame:
+    """Valid readings of the decoded table."""
+    return decoded.filter(F.col("outcome") == "reading").select("message_id", "publish_time", *WIRE_NAMES)
 
 
-def stream_alarm_notifications(envelope: DataFrame, rules=STANDARD_RULES, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    return stream_alarms(envelope, rules, horizon).select(payloads.alarm_payload().alias("value"))
+def rejects_of(decoded: DataFrame) -> DataFrame:
+    """Messages that are not valid readings, raw bytes kept."""
+    return decoded.filter(F.col("outcome") != "reading").select("message_id", "publish_time", "data")
 
 
 def _windowed_readings(envelope: DataFrame, window: str, delay: str) -> DataFrame:
@@ -123,9 +101,8 @@ def stream_window_counts_updates(
     )
 
 
-def stream_latest_per_plate(envelope: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
+def latest_per_plate(readings: DataFrame) -> DataFrame:
     """Per plate: the latest reading (publish_time, then message_id) and the reading count."""
-    readings = stream_readings(envelope, horizon)
     latest = F.max(F.struct("publish_time", "message_id", *[c for c in WIRE_NAMES if c != "Matricula"]))
     agg = readings.groupBy("Matricula").agg(latest.alias("_last"), F.count(F.lit(1)).alias("readings"))
     return agg.select(

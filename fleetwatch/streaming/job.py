@@ -8,8 +8,8 @@
                                                                                      -> topic alarmas_top
                  -> rejects  -> quarantine table
 
-The raw stream is decoded and deduplicated once, by the ingest query, into the ``decoded``
-table; every output streams from that table's committed files. Each query has its own
+The raw stream is decoded once, by the ingest query, which merges each message id once into the
+``decoded`` table; every output streams from that table's files. Each query has its own
 checkpoint and is exactly-once on its own: file sinks commit through their metadata logs, file
 sources read only committed files, and a restart resumes each query from its checkpoint. Sources, sinks and thresholds are settings; run it with
 ``python -m fleetwatch.streaming.job --help``.
@@ -29,9 +29,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwatch.functions import payloads
-from fleetwatch.functions.rules import STANDARD_RULES, alarm_filter
+from fleetwatch.functions.rules import STANDARD_RULES, alarm_filter, rules_from_table
 from fleetwatch.operators.readings import archive_rows
-from fleetwatch.schemas import ARCHIVE, ENVELOPE, ESCALATION, READING, WIRE_NAMES
+from fleetwatch.schemas import ARCHIVE, ENVELOPE, ESCALATION, READING
+from fleetwatch.sources import sinks
 from fleetwatch.sources.sinks import table_exists, topic_rows
 from fleetwatch.streaming import branches
 from fleetwatch.streaming.replay import stream_messages
@@ -55,7 +56,6 @@ class StreamJobSettings:
     window: str = branches.WINDOW
     delay: str = branches.DELAY
     min_count: int = 3
-    dedupe_horizon: str = branches.DEDUPE_HORIZON
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
 
     def table(self, name: str) -> str:
@@ -113,32 +113,41 @@ DECODED = T.StructType(
         T.StructField("data", T.BinaryType(), True),
     ]
     + READING.fields[2:]
+    + [T.StructField("publish_date", T.DateType(), True)]
 )
 
 
 def start_ingest(spark: SparkSession, settings: StreamJobSettings) -> StreamingQuery:
-    """Decode and deduplicate the message stream once, into the ``decoded`` table."""
+    """Decode the message stream once and merge each message id once into the ``decoded`` table.
+
+    A copy is recognised however late it comes, because it shares its publish date with the first.
+    A micro-batch that is run again after a failure adds only what is missing.
+    """
     s = settings
-    return file_sink(
-        branches.stream_decoded(_source(spark, s), s.dedupe_horizon),
-        s.table("decoded"), s.checkpoint("decoded"), s.trigger, "decoded",
-    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        sinks.merge_new_keys(batch.sparkSession, batch, s.table("decoded"), ["message_id"], partition_col="publish_date")
+
+    decoded = branches.decoded_rows(_source(spark, s)).writeStream.foreachBatch(merge)
+    return decoded.option("checkpointLocation", s.checkpoint("decoded")).queryName(_unique("decoded")).trigger(**s.trigger).start()
+
+
+def stream_decoded(spark: SparkSession, settings: StreamJobSettings) -> DataFrame:
+    """The rows of the ``decoded`` table as a stream."""
+    return spark.readStream.schema(DECODED).parquet(settings.table("decoded"))
 
 
 def start_outputs(spark: SparkSession, settings: StreamJobSettings) -> dict[str, StreamingQuery]:
     """Start the outputs that stream from the committed rows of the ``decoded`` table."""
     s = settings
 
-    def decoded() -> DataFrame:
-        return spark.readStream.schema(DECODED).parquet(s.table("decoded"))
-
     def readings() -> DataFrame:
-        return decoded().filter(F.col("outcome") == "reading").select("message_id", "publish_time", *WIRE_NAMES)
+        return branches.readings_of(stream_decoded(spark, s))
 
     def alarms() -> DataFrame:
         return readings().filter(alarm_filter(s.rules))
 
-    rejects = decoded().filter(F.col("outcome") != "reading").select("message_id", "publish_time", "data")
+    rejects = branches.rejects_of(stream_decoded(spark, s))
     return {
         "vehicle": file_sink(archive_rows(readings()), s.table("vehicle"), s.checkpoint("vehicle"), s.trigger, "vehicle"),
         "alarm": file_sink(archive_rows(alarms()), s.table("alarm"), s.checkpoint("alarm"), s.trigger, "alarm"),
@@ -210,14 +219,18 @@ def output_counts(spark: SparkSession, settings: StreamJobSettings) -> DataFrame
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run the drowsiness streaming job.")
-    parser.add_argument("--source", required=True, help="folder the message files arrive in")
+    parser.add_argument("--source", default="", help="folder the message files arrive in (not used with kafka)")
+    parser.add_argument("--source-format", default="parquet", help="kafka, or a file format")
+    parser.add_argument("--source-option", action="append", default=[], metavar="KEY=VALUE", help="such as subscribe=readings")
+    parser.add_argument("--topic-format", default="parquet", help="kafka, or a file format")
+    parser.add_argument("--topic-option", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--rules-table", default=None, help="table or Parquet folder of alarm rules; default: the standard rules")
     parser.add_argument("--source-pattern", default=None, help="file name pattern within the folder")
     parser.add_argument("--output-root", required=True)
     parser.add_argument("--checkpoint-root", required=True)
     parser.add_argument("--window", default=branches.WINDOW)
     parser.add_argument("--delay", default=branches.DELAY)
     parser.add_argument("--min-count", type=int, default=3)
-    parser.add_argument("--dedupe-horizon", default=branches.DEDUPE_HORIZON)
     parser.add_argument("--processing-time", default=None, help="e.g. '10 seconds'; default: consume what is there and stop")
     parser.add_argument(
         "--shuffle-partitions", type=int, default=None,
@@ -236,8 +249,12 @@ def main(argv: list[str] | None = None) -> None:
         window=args.window,
         delay=args.delay,
         min_count=args.min_count,
-        dedupe_horizon=args.dedupe_horizon,
         trigger=trigger,
+        source_format=args.source_format,
+        source_options=dict(option.split("=", 1) for option in args.source_option),
+        topic_format=args.topic_format,
+        topic_options=dict(option.split("=", 1) for option in args.topic_option),
+        rules=rules_from_table(sinks.read_table(spark, args.rules_table)) if args.rules_table else STANDARD_RULES,
     )
     queries = run_stream_job(spark, settings)
     if "processingTime" in trigger:

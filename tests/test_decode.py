@@ -43,6 +43,8 @@ CASES = [
     (b'{"TimeStamp": "nope"}', "reading"),
     (b'{"Matricula": "4745 \\u00d1GN", "Parpadeo": 17.1}', "reading"),
     (b'{"Matricula": null, "Pulsacion": null}', "reading"),
+    (b'{"Pulsacion": 60, "Pulsacion": 61}', "reading"),
+    (b'{"extra": 1, "extra": 2}', "reading"),
 ]
 
 
@@ -63,6 +65,7 @@ def test_outcome_of_each_case(decoded_cases, i):
 def test_field_values(decoded_cases):
     by_data = {CASES[i][0]: r for i, r in decoded_cases.items()}
     assert by_data[b'  {"Pulsacion": "65"}  '].Pulsacion == Decimal("65")
+    assert by_data[b'{"Pulsacion": 60, "Pulsacion": 61}'].Pulsacion == Decimal("61")
     assert by_data[b'{"Tension_Arterial": 70}'].Tension_arterial is None
     assert by_data[b'{"TimeStamp": "nope"}'].TimeStamp == "nope"
     odd = by_data[b'{"Matricula": "4745 \\u00d1GN", "Parpadeo": 17.1}']

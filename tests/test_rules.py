@@ -104,6 +104,15 @@ def test_disabled_and_changed_settings(spark, odd_dir, odd_readings):
     assert got == expected
 
 
+def test_settings_match_field_names_exactly_and_take_any_rule_id(spark, boundary_readings):
+    settings = spark.createDataFrame(
+        [("driver's blinks", "Parpadeo", ">", Decimal(17), True), ("R9", "parpadeo", ">", Decimal(0), True)],
+        "rule_id string, wire_field string, comparison string, threshold decimal(38,9), enabled boolean",
+    )
+    labels = {tuple(r.rules) for r in configurable_rule_alarms(boundary_readings, settings).collect()}
+    assert labels == {("driver's blinks",)}
+
+
 def test_labels_and_hit_counts_match_plain_python(spark, odd_dir, odd_readings):
     readings = parse_readings(read_messages(spark, table_path(odd_dir, "vehicle_messages")))
     labels = {r.message_id: r.rules for r in alarm_rule_labels(readings).collect()}

@@ -1,8 +1,10 @@
 """Structured Streaming: window edges, late rows, restarts, and stream-equals-batch laws."""
 
+import dataclasses
 import datetime as dt
 import json
 import os
+import time
 from collections import Counter
 
 import brute
@@ -10,11 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwatch.plans import jobs, streams
-from fleetwatch.schemas import ENVELOPE, ESCALATION
+from fleetwatch.schemas import ARCHIVE, ENVELOPE, ESCALATION
 from fleetwatch.session import scratch_path
 from fleetwatch.sources import sinks
+from fleetwatch.sources.messages import table_path
 from fleetwatch.streaming import branches
-from fleetwatch.streaming.job import StreamJobSettings, file_sink, output_counts, run_stream_job
+from fleetwatch.streaming.alerts import ALERT, early_alert_batch
+from fleetwatch.streaming.job import StreamJobSettings, file_sink, output_counts, run_stream_job, start_ingest
+from fleetwatch.streaming.replay import DeliveryReplay, stream_messages
 
 # A made-up quiet reading on the quiet edge of every rule; alarms set Parpadeo to 18.
 BASE = {
@@ -145,9 +150,6 @@ def test_stream_job_laws(spark, tiny_dir):
 
 
 def test_watermark_report_matches_the_stream(spark, small_dir):
-    from fleetwatch.sources.messages import table_path
-    from fleetwatch.streaming.replay import DeliveryReplay, stream_messages
-
     chunks = 6
     report = streams.watermark_dropped_rows(spark, small_dir, chunks=chunks)
     root = scratch_path(spark, "wm")
@@ -164,25 +166,44 @@ def test_watermark_report_matches_the_stream(spark, small_dir):
 
 
 def test_stop_mid_batch_then_restart_writes_each_reading_once(spark, tiny_dir):
-    import time
-
-    from fleetwatch.schemas import ARCHIVE
-    from fleetwatch.sources.messages import table_path
-    from fleetwatch.streaming.replay import DeliveryReplay, stream_messages
-
     root = scratch_path(spark, "midbatch")
     inbox = os.path.join(root, "inbox")
     replay = DeliveryReplay(spark, table_path(tiny_dir, "vehicle_messages"), 4)
     replay.write_all(inbox)
-    vehicle, checkpoint = os.path.join(root, "vehicle"), os.path.join(root, "checkpoint")
-    source = stream_messages(spark, os.path.join(inbox, "chunk-*"), max_files_per_trigger=1)
-    q = (
-        branches.stream_archive_rows(source).writeStream.format("parquet")
-        .option("path", vehicle).option("checkpointLocation", checkpoint)
-        .trigger(processingTime="0 seconds").start()
+    s = StreamJobSettings(
+        os.path.join(inbox, "chunk-*"), os.path.join(root, "out"), os.path.join(root, "ckpt"), trigger={"processingTime": "0 seconds"}
     )
+    q = start_ingest(spark, s)
     time.sleep(3)  # stopped while a micro-batch may be running
     q.stop()
-    file_sink(branches.stream_archive_rows(stream_messages(spark, os.path.join(inbox, "chunk-*"))), vehicle, checkpoint,
-              {"availableNow": True}, "resume").awaitTermination()
-    assert _multiset(sinks.read_table(spark, vehicle, ARCHIVE)) == _multiset(jobs.conform_to_table(spark, tiny_dir))
+    run_stream_job(spark, dataclasses.replace(s, trigger={"availableNow": True}))
+    assert _multiset(sinks.read_table(spark, s.table("vehicle"), ARCHIVE)) == _multiset(jobs.conform_to_table(spark, tiny_dir))
+
+
+@pytest.mark.parametrize("chunks", [3, 5])
+def test_odd_rows_in_several_batches_lose_nothing(spark, odd_dir, chunks):
+    got = streams.stream_restart_exactly_once(spark, odd_dir, chunks=chunks)
+    assert _multiset(got) == _multiset(jobs.conform_to_table(spark, odd_dir))
+
+
+def test_whole_job_in_several_runs_stores_every_message(spark, odd_dir):
+    root = scratch_path(spark, "runs")
+    replay = DeliveryReplay(spark, table_path(odd_dir, "vehicle_messages"), 3)
+    s = StreamJobSettings(os.path.join(root, "inbox", "chunk-*"), os.path.join(root, "out"), os.path.join(root, "ckpt"))
+    for i in range(3):
+        replay.write_chunk(i, os.path.join(root, "inbox"))
+        run_stream_job(spark, s)
+    counts = {r.output: r.row_count for r in output_counts(spark, s).collect()}
+    assert counts["vehicle"] + counts["rejects"] == jobs.dedupe_redeliveries(spark, odd_dir).count()
+    assert counts["alarm"] == counts["alarmas"] == jobs.archive_alarms(spark, odd_dir).count()
+
+
+def test_early_alerts_after_a_quiet_batch_and_a_replayed_one(spark):
+    table = os.path.join(scratch_path(spark, "alerts"), "early")
+    handle = early_alert_batch(spark, table)
+    start = dt.datetime(2023, 3, 1, 10, 0)
+    columns = "Numero bigint, Matricula string, window_start timestamp, window_end timestamp"
+    quiet, busy = (spark.createDataFrame([(n, "A", start, start + dt.timedelta(minutes=1))], columns) for n in (2, 3))
+    for batch_id, batch in enumerate([quiet, busy, busy]):
+        handle(batch, batch_id)
+    assert spark.read.schema(ALERT).parquet(table).count() == 1

@@ -70,3 +70,7 @@ def test_fitted_rule_alarms_apply_the_fitted_thresholds(spark, odd_dir, odd_read
             expected[mid] = fired
     got = {r.message_id: r.rules for r in jobs.fitted_rule_alarms(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_fit_without_any_reading(spark):
+    assert fit_thresholds(spark.createDataFrame([], ARCHIVE)).count() == 0
