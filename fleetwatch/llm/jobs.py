@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import byte_bpe, decontamination, license_scan, line_quality, personal_data, simhash, url_filter, web_archive
+from fleetwatch.llm import byte_bpe, decontamination, license_scan, line_quality, personal_data, simhash, suffix_dedup, url_filter, web_archive
 from fleetwatch.session import scratch_path
 from fleetwatch.sources.messages import read_table
 
@@ -90,3 +90,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document, with where they stand and how much of them is there."""
     return license_scan.scan_licenses(read_table(spark, folder, "documents"), license_scan.notice_table(spark))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is a long string that also stands elsewhere, and a digest of the rest."""
+    cut = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return cut.select(
+        "doc_id", F.col("n_bytes").cast("long").alias("n_bytes"), (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.col("n_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

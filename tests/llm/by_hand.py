@@ -98,3 +98,18 @@ def ruled_url(url: str | None) -> tuple:
     host = ascii_lower(host)
     fitting = [(h + p, a) for a, h, p in RULES if (host == h or host.endswith("." + h)) and path.startswith(p)]
     return host, path, *max(fitting, key=lambda r: len(r[0]), default=(None, None))
+
+
+def without_repeats(texts: dict, length: int = 400) -> dict:
+    """``n_bytes, n_removed, n_spans, kept`` of each text when all repeated strings of ``length`` bytes go."""
+    data = {k: (t or "").encode() for k, t in texts.items()}
+    starts = Counter(hash(b[i : i + length]) for b in data.values() for i in range(len(b) - length + 1))
+    out = {}
+    for k, b in data.items():
+        gone = bytearray(len(b))
+        for i in range(len(b) - length + 1):
+            if starts[hash(b[i : i + length])] > 1:
+                gone[i : i + length] = b"\1" * length
+        spans = sum(1 for i, g in enumerate(gone) if g and not (i and gone[i - 1]))
+        out[k] = len(b), sum(gone), spans, bytes(c for c, g in zip(b, gone) if not g)
+    return out
