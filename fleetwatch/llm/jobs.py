@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import byte_bpe, decontamination, license_scan, line_quality, personal_data, simhash, suffix_dedup, url_filter, web_archive
+from fleetwatch.llm import byte_bpe, decontamination, license_scan, line_quality, passage_dedup, personal_data, simhash, suffix_dedup, url_filter, web_archive
 from fleetwatch.session import scratch_path
 from fleetwatch.sources.messages import read_table
 
@@ -99,3 +99,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.col("n_bytes").cast("long").alias("n_bytes"), (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
         F.col("n_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that a document shares with an earlier one, exactly or nearly."""
+    return passage_dedup.repeated_passages(read_table(spark, folder, "documents")).withColumnRenamed("other", "other_doc_id")

@@ -95,16 +95,25 @@ def _spans_of(text: Column, number: int) -> Column:
 
 
 def with_tokens(texts: DataFrame) -> DataFrame:
-    """Adds ``base`` (spans by form) and ``tokens``: words that may be identifiers, each with the word before it."""
+    """Adds ``base`` (spans by form), ``seeds`` (the same with their values) and ``tokens``, words that may be identifiers.
+
+    Seeds and tokens come with the word before them.
+    """
     found = texts.withColumn("base", formal_spans(F.col("text")))
     located = _located(F.col("text"), IDENTIFIER, lambda m: F.length(m) >= MIN_IDENTIFIER_CHARS)
     tokens = F.when(F.col("text").rlike("[0-9@]"), located)
-    return found.withColumn("tokens", tokens)
+
+    def seed(span: Column) -> Column:
+        before = F.substring(F.col("text"), F.greatest(span["start"] - 59, F.lit(1)), F.least(span["start"], F.lit(60)))
+        value = F.xxhash64(F.substring(F.col("text"), span["start"] + 1, span["end"] - span["start"]))
+        return F.struct(_last_word(before).alias("before"), value.alias("value"), span["kind"].alias("kind"))
+
+    return found.withColumn("seeds", F.transform("base", seed)).withColumn("tokens", tokens)
 
 
 def learned_patterns(found: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """``pattern, kind`` of the words that nearly always announce personal data of that kind."""
-    edges = found.filter("before <> ''").groupBy(F.col("before").alias("pattern"), F.xxhash64("found").alias("value")).agg(
+    edges = found.filter("before <> ''").groupBy(F.col("before").alias("pattern"), "value").agg(
         F.count(F.lit(1)).alias("times"), F.max("kind").alias("kind")
     )
     edges = scratch.save(edges)
@@ -133,12 +142,13 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     scratch = Scratch(docs.sparkSession, "personal-data")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     content = F.xxhash64("text").alias("content")
-    rows = scratch.save(with_tokens(texts).select("id", content, F.monotonically_increasing_id().alias("row"), "base", "tokens"))
+    rows = scratch.save(with_tokens(texts).select("id", content, F.monotonically_increasing_id().alias("row"), "base", "seeds", "tokens"))
     each = rows.select("row", "base", F.explode("tokens").alias("t")).select("row", "t.*", "base")
-    inside = F.filter("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
-    each = each.withColumn("kind", F.get(inside, F.lit(0))["kind"]).drop("base")
-    patterns = scratch.save(learned_patterns(each, texts, scratch))
-    unseen = each.filter("kind IS NULL").join(scratch.small(patterns), F.col("before") == F.col("pattern"))
+    unseen = each.filter(~F.exists("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
+    seeds = rows.select(F.explode("seeds").alias("s")).select("s.*")
+    values = seeds.unionByName(unseen.select("before", F.xxhash64("found").alias("value"), F.lit(None).cast("int").alias("kind")))
+    patterns = scratch.save(learned_patterns(values, texts, scratch))
+    unseen = unseen.join(scratch.small(patterns), F.col("before") == F.col("pattern"))
     trimmed = F.length(F.rtrim(F.col("found"), F.lit(".,;:!?)\"'")))
     added = unseen.groupBy("row").agg(
         F.collect_set(F.struct("start", F.col("of").alias("kind"), (F.col("start") + trimmed).alias("end"))).alias("added")
