@@ -31,8 +31,8 @@ MIN_BYTES = 400
 GRAM = 32
 #: Bytes that quicksort looks at before the blind tries take over.
 SHALLOW = 64
-#: Different runs of one hash that a task sorts.
-MAX_RUNS = 500
+#: Different runs of one hash that a task sorts: about a million suffixes, or 200 MB.
+MAX_RUNS = 5000
 
 RUN = "id long, content long, key long, digest binary, start int, size int, hits int"
 
@@ -99,10 +99,10 @@ def _repeats(strings: list[bytes]) -> set[int]:
         while not isinstance(node, int):  # to some leaf that shares all that this path has looked at
             at, children = node
             node = children.get(text[at], next(iter(children.values())))
-        shared = _shared(text, strings[node])
-        if shared == len(text):
+        if text == strings[node]:
             found |= {node, new}
             continue
+        shared = _shared(text, strings[node])
         parent, byte, inner = None, 0, root
         while not isinstance(inner, int) and inner[0] < shared:
             parent, byte = inner, text[inner[0]]
