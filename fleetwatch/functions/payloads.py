@@ -45,6 +45,6 @@ def wire_payload_from_archive() -> Column:
     for wire in WIRE_NAMES:
         col = F.col(TABLE_NAME_OF_WIRE[wire])
         if wire == "TimeStamp":
-            col = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+            col = col.cast("string")
         members.append(col.alias(wire))
     return F.encode(F.to_json(F.struct(*members), {"ignoreNullFields": "false"}), "UTF-8")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.rules import STANDARD_RULES, Rule, alarm_filter, rule_labels
+from fleetwatch.functions.rules import STANDARD_RULES, Rule, alarm_filter, any_rule, rule_labels
 from fleetwatch.schemas import ARCHIVE_NAMES, TABLE_NAME_OF_WIRE
 
 
@@ -76,3 +76,29 @@ def archive_rules(rules=STANDARD_RULES) -> tuple[Rule, ...]:
 def alarms_from_archive(archive: DataFrame, rules=STANDARD_RULES) -> DataFrame:
     """Archive rows (duplicates kept) for which any rule holds on the archive columns."""
     return archive.filter(alarm_filter(archive_rules(rules))).select(*ARCHIVE_NAMES)
+
+
+def alarm_accuracy(judged: DataFrame, rules=STANDARD_RULES) -> DataFrame:
+    """How well each rule, and ``any`` of them, agrees with people's judgement of the same readings.
+
+    ``judged`` has the archive columns and ``drowsy``; readings that could not be judged are left out.
+    """
+    on_archive = archive_rules(rules)
+    detectors = {r.rule_id: r.predicate() for r in on_archive} | {"any": any_rule(on_archive)}
+    drowsy = F.col("drowsy")
+    counts = [
+        F.struct(
+            F.count_if(drowsy & flagged).alias("drowsy_flagged"),
+            F.count_if(drowsy & ~flagged).alias("drowsy_missed"),
+            F.count_if(~drowsy & flagged).alias("alert_flagged"),
+            F.count_if(~drowsy & ~flagged).alias("alert_quiet"),
+        ).alias(name)
+        for name, flagged in detectors.items()
+    ]
+    totals = judged.agg(*counts)
+    rows = totals.select(F.inline(F.array(*[F.struct(F.lit(name).alias("detector"), F.col(name).alias("n")) for name in detectors])))
+    return rows.select(
+        "detector", "n.*",
+        F.try_divide("n.drowsy_flagged", F.col("n.drowsy_flagged") + F.col("n.alert_flagged")).alias("precision"),
+        F.try_divide("n.drowsy_flagged", F.col("n.drowsy_flagged") + F.col("n.drowsy_missed")).alias("recall"),
+    )

@@ -7,7 +7,7 @@ partial row per partition instead of one row per reading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.rules import any_rule
@@ -68,6 +68,24 @@ def plate_daily_summary(readings: DataFrame, escalated: DataFrame) -> DataFrame:
     )
 
 
+def stale_units(trips: DataFrame, notices: DataFrame, now: Column, silence_seconds: int = 600) -> DataFrame:
+    """Plates silent for longer than ``silence_seconds`` although no notice ended their last trip.
+
+    ``trips`` are the rows of ``trip_sessions``; ``notices`` has ``Matricula, ended_at``.
+    """
+    last = trips.groupBy("Matricula").agg(F.max(F.struct("trip_end", "trip_start")).alias("_trip"))
+    ends = notices.groupBy(F.col("Matricula").alias("_plate")).agg(F.max("ended_at").alias("_ended"))
+    silent = (F.unix_micros(now) - F.unix_micros("last_seen")) / F.lit(1_000_000.0)
+    return (
+        last.select("Matricula", F.col("_trip.trip_start").alias("trip_start"), F.col("_trip.trip_end").alias("last_seen"))
+        .withColumn("silent_s", silent)
+        .filter(F.col("silent_s") > silence_seconds)
+        .join(ends, F.col("Matricula") == F.col("_plate"), "left")
+        .filter(F.col("_ended").isNull() | (F.col("_ended") < F.col("last_seen")))
+        .drop("_plate", "_ended")
+    )
+
+
 def top_alarm_plates(alarms: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` plates with the most alarms (ties by plate, byte order), ranked 1..n."""
     counts = alarms.filter(F.col("Matricula").isNotNull()).groupBy("Matricula").agg(F.count(F.lit(1)).alias("alarms"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetwatch.functions import payloads
 from fleetwatch.functions.timestamps import ntz_as_utc, utc_date
 from fleetwatch.operators.readings import archive_rows, parse_readings
-from fleetwatch.schemas import READING
+from fleetwatch.schemas import ENVELOPE, READING
 from fleetwatch.sources import sinks
 
 
@@ -41,22 +41,28 @@ def publish_notifications(notifications: DataFrame, topic: str, fmt: str = "parq
     sinks.publish_topic(notifications, topic, fmt, options)
 
 
-def replay_messages(archive: DataFrame) -> DataFrame:
-    """Archive rows as wire messages: a fresh message id, a publish time and the JSON bytes.
+def replay_messages(archive: DataFrame, first_id: int = 0) -> DataFrame:
+    """Archive rows as wire messages: a message id from ``first_id`` on, a publish time and the JSON bytes.
 
-    The publish time is the vehicle clock read as UTC when it is known, else the replay time,
-    so that windows of the replayed stream follow the original readings.
+    The publish time is the vehicle clock read as UTC, so that windows of the replayed stream follow
+    the original readings. Rows without a clock are dated 1970: a later time would close the windows
+    of all other rows.
     """
     return archive.select(
-        F.monotonically_increasing_id().alias("message_id"),
-        F.coalesce(ntz_as_utc(F.col("TimeStamp")), F.current_timestamp()).alias("publish_time"),
+        (F.monotonically_increasing_id() + first_id).alias("message_id"),
+        F.coalesce(ntz_as_utc(F.col("TimeStamp")), F.timestamp_seconds(F.lit(0))).alias("publish_time"),
         payloads.wire_payload_from_archive().alias("data"),
     )
 
 
 def publish_readings(archive: DataFrame, target: str) -> None:
-    """Write archive rows as messages into a message folder the message reader can read."""
-    sinks.append_table(replay_messages(archive), target)
+    """Write archive rows as messages into a message folder the message reader can read.
+
+    Message ids go on from the largest one in the folder, so an archive can be replayed in parts.
+    """
+    spark = archive.sparkSession
+    last = sinks.read_table(spark, target, ENVELOPE).agg(F.max("message_id")).first()[0] if sinks.table_exists(spark, target) else None
+    sinks.append_table(replay_messages(archive, 0 if last is None else last + 1), target)
 
 
 LANDED_PARTITION = "publish_date"

@@ -2,12 +2,14 @@
 
 The broker delivers at least once, so a message can arrive several times under one id. Every
 query counts a message once. Decoding is narrow (no shuffle); deduplication is one shuffle on
-``message_id`` with map-side partial aggregation, and Catalyst prunes it to the columns the
-caller actually uses.
+``message_id`` with map-side partial aggregation. All columns are keys of that aggregation, so a
+report names the fields it needs, and only these are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +49,14 @@ def dedupe_redeliveries(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
-def parse_readings(messages: DataFrame) -> DataFrame:
-    """Valid readings, one per distinct message id, with envelope keys and wire-spelled fields."""
+def parse_readings(messages: DataFrame, fields: Sequence[str | Column] = WIRE_NAMES) -> DataFrame:
+    """Valid readings, one per distinct message id, with envelope keys and wire-spelled fields.
+
+    ``fields`` are the wire fields to keep, or expressions over them.
+    """
     decoded = decode_messages(messages)
     readings = decoded.filter(F.col("outcome") == "reading").select(
-        "message_id", "publish_time", *WIRE_NAMES
+        "message_id", "publish_time", *fields
     )
     return dedupe_redeliveries(readings)
 

@@ -12,12 +12,13 @@ buckets of publish time:
    is partitioned by plate, but holds one row per active bucket, not per reading.
 3. The summary is joined back on (plate, bucket), the partitioning the rows already have.
 
-The result is exact: it is the same as a single ordered scan per plate.
+The result is exact: it is the same as a single ordered scan per plate. Trips need no order within
+a bucket, so for them the summary alone is enough.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.rules import any_rule
@@ -129,15 +130,32 @@ def trip_sessions(
     gap_seconds: int = 600,
     key: str = "Matricula",
     bucket_seconds: int = BUCKET_SECONDS,
+    condition: Column | None = None,
 ) -> DataFrame:
-    """Trips per plate: a new trip starts at the first reading and after each silence > gap."""
-    annotated = annotate_sequences(readings, gap_seconds, key, bucket_seconds)
-    trips = annotated.groupBy(key, "_trip").agg(
-        F.min("publish_time").alias("trip_start"),
-        F.max("publish_time").alias("trip_end"),
-        F.count(F.lit(1)).alias("readings"),
-        F.sum("_alarm").cast("long").alias("alarms"),
-        F.max("Tiempo_conduccion").alias("max_drive"),
+    """Trips per plate: a new trip starts at the first reading and after each silence > gap.
+
+    No silence fits into a bucket that is no longer than the gap, so each (plate, bucket) is first
+    added up to one row, and only these rows are put in order. ``condition`` tells alarms (by
+    default the standard rules).
+    """
+    alarm = any_rule() if condition is None else condition
+    rows = _bucketed(readings, key, min(bucket_seconds, gap_seconds))
+    parts = rows.groupBy(key, "_bucket").agg(
+        F.min("publish_time").alias("_first"),
+        F.max("publish_time").alias("_last"),
+        F.count(F.lit(1)).alias("_readings"),
+        F.count_if(alarm).alias("_alarms"),
+        F.max("Tiempo_conduccion").alias("_drive"),
+    )
+    by_bucket = Window.partitionBy(key).orderBy("_bucket")
+    silence = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(by_bucket))
+    starts = parts.withColumn("_starts", F.coalesce((silence > gap_seconds * 1_000_000).cast("int"), F.lit(1)))
+    trips = starts.withColumn("_trip", F.sum("_starts").over(by_bucket)).groupBy(key, "_trip").agg(
+        F.min("_first").alias("trip_start"),
+        F.max("_last").alias("trip_end"),
+        F.sum("_readings").alias("readings"),
+        F.sum("_alarms").alias("alarms"),
+        F.max("_drive").alias("max_drive"),
     )
     return trips.select(key, "trip_start", "trip_end", "readings", "alarms", "max_drive")
 

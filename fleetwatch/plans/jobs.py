@@ -7,9 +7,10 @@ checkpoint directory and return what they read back, so a run never touches earl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwatch.functions.rules import any_rule
 from fleetwatch.functions.timestamps import utc_date, vehicle_time
 from fleetwatch.operators import alarms as alarm_ops
 from fleetwatch.operators import baseline as baseline_ops
@@ -49,9 +50,14 @@ def decoded(spark: SparkSession, folder: str) -> DataFrame:
     return reading_ops.decode_messages(messages(spark, folder))
 
 
-def readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid readings, one per distinct message id."""
-    return reading_ops.parse_readings(messages(spark, folder))
+def readings(spark: SparkSession, folder: str, *fields: str | Column) -> DataFrame:
+    """Valid readings, one per distinct message id, with the given fields (by default all)."""
+    return reading_ops.parse_readings(messages(spark, folder), fields or WIRE_NAMES)
+
+
+def flagged_readings(spark: SparkSession, folder: str, *fields: str | Column) -> DataFrame:
+    """Valid readings with their plate, the given fields, and ``alarm`` in place of the fields that the rules test."""
+    return readings(spark, folder, "Matricula", *fields, any_rule().alias("alarm"))
 
 
 def alarms(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,6 +161,11 @@ def rule_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     return alarm_ops.rule_hit_counts(readings(spark, folder))
 
 
+def alarm_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each rule agrees with people's judgement of ``labelled_readings``."""
+    return alarm_ops.alarm_accuracy(read_table(spark, folder, "labelled_readings"))
+
+
 def alarm_notifications(spark: SparkSession, folder: str) -> DataFrame:
     """One push-notification payload per alarm."""
     return output_ops.alarm_notifications(alarms(spark, folder))
@@ -187,12 +198,12 @@ def publish_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Alarms per plate and 60 s window of publish time."""
-    return window_ops.window_counts(readings(spark, folder))
+    return window_ops.window_counts(flagged_readings(spark, folder), condition=F.col("alarm"))
 
 
 def escalations(spark: SparkSession, folder: str) -> DataFrame:
     """Plates with at least three alarms in one 60 s window of publish time."""
-    return window_ops.escalations(window_ops.window_counts(readings(spark, folder)))
+    return window_ops.escalations(window_counts(spark, folder))
 
 
 def escalation_notifications(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,7 +213,7 @@ def escalation_notifications(spark: SparkSession, folder: str) -> DataFrame:
 
 def escalations_all_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Plates with at least three readings (alarm or not) in one 60 s window."""
-    counts = window_ops.window_counts(readings(spark, folder), condition=F.lit(True))
+    counts = window_ops.window_counts(readings(spark, folder, "Matricula"), condition=F.lit(True))
     return window_ops.escalations(counts)
 
 
@@ -214,7 +225,8 @@ def escalations_by_whole_record(spark: SparkSession, folder: str) -> DataFrame:
 
 def escalations_five_minute_window(spark: SparkSession, folder: str) -> DataFrame:
     """Plates with at least three alarms in one 300 s window."""
-    return window_ops.escalations(window_ops.window_counts(readings(spark, folder), size="300 seconds"))
+    counts = window_ops.window_counts(flagged_readings(spark, folder), condition=F.col("alarm"), size="300 seconds")
+    return window_ops.escalations(counts)
 
 
 def escalations_any_minute(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,8 +237,8 @@ def escalations_any_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 def escalations_vehicle_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Escalations on 60 s windows of the vehicle's own clock."""
-    with_clock = readings(spark, folder).withColumn("_vehicle_time", vehicle_time(F.col("TimeStamp")))
-    counts = window_ops.window_counts(with_clock, time_col="_vehicle_time")
+    with_clock = flagged_readings(spark, folder, vehicle_time(F.col("TimeStamp")).alias("_vehicle_time"))
+    counts = window_ops.window_counts(with_clock, condition=F.col("alarm"), time_col="_vehicle_time")
     return window_ops.escalations(counts)
 
 
@@ -260,19 +272,26 @@ def _shared(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
 
 def consecutive_alarm_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of at least three consecutive alarms of one plate."""
-    rows = readings(spark, folder).select("Matricula", "message_id", "publish_time", *RULE_FIELDS)
+    rows = readings(spark, folder, "Matricula", *RULE_FIELDS)
     return sequence_ops.consecutive_alarm_runs(_shared(spark, rows, "runs-input"))
 
 
 def trip_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per plate, split by silences over 10 minutes."""
-    rows = readings(spark, folder).select("Matricula", "message_id", "publish_time", *RULE_FIELDS)
-    return sequence_ops.trip_sessions(_shared(spark, rows, "trips-input"))
+    rows = flagged_readings(spark, folder, "Tiempo_conduccion")
+    return sequence_ops.trip_sessions(rows, condition=F.col("alarm"))
+
+
+def stale_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Plates in standard form that fell silent in the middle of a trip."""
+    units = flagged_readings(spark, folder, "Tiempo_conduccion").filter(F.col("Matricula").rlike(quality_ops.STANDARD_PLATE))
+    now = messages(spark, folder).agg(F.max("publish_time")).scalar()
+    return fleet_ops.stale_units(sequence_ops.trip_sessions(units, condition=F.col("alarm")), read_table(spark, folder, "trip_ends"), now)
 
 
 def trip_alarm_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per trip: first alarm, time to it, and longest run of consecutive alarms."""
-    rows = readings(spark, folder).select("Matricula", "message_id", "publish_time", *RULE_FIELDS)
+    rows = readings(spark, folder, "Matricula", *RULE_FIELDS)
     return sequence_ops.trip_alarm_summary(_shared(spark, rows, "trip-alarms-input"))
 
 
@@ -291,7 +310,7 @@ def fleet_alarms_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 def plate_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per plate and UTC day: readings, alarms, escalated windows, first and last reading."""
-    r = _shared(spark, readings(spark, folder).select("Matricula", "publish_time", *RULE_FIELDS), "daily-input")
+    r = _shared(spark, readings(spark, folder, "Matricula", *RULE_FIELDS), "daily-input")
     return fleet_ops.plate_daily_summary(r, window_ops.escalations(window_ops.window_counts(r)))
 
 
@@ -325,17 +344,17 @@ def missing_field_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def plate_format_check(spark: SparkSession, folder: str) -> DataFrame:
     """Plate spellings not in the standard form, with reading counts."""
-    return quality_ops.plate_format_check(readings(spark, folder))
+    return quality_ops.plate_format_check(readings(spark, folder, "Matricula"))
 
 
 def unparseable_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Readings whose vehicle TimeStamp can not be stored as a date-time."""
-    return quality_ops.unparseable_timestamps(readings(spark, folder))
+    return quality_ops.unparseable_timestamps(readings(spark, folder, "Matricula", "TimeStamp"))
 
 
 def clock_offset_per_plate(spark: SparkSession, folder: str) -> DataFrame:
     """Per plate: smallest and largest vehicle clock offset from publish time."""
-    return quality_ops.clock_offset_per_plate(readings(spark, folder))
+    return quality_ops.clock_offset_per_plate(readings(spark, folder, "Matricula", "TimeStamp"))
 
 
 def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,12 +383,12 @@ def overactive_plates(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_plates_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct active plates per minute (HyperLogLog)."""
-    return sketch_ops.approx_active_plates_per_minute(readings(spark, folder))
+    return sketch_ops.approx_active_plates_per_minute(readings(spark, folder, "Matricula"))
 
 
 def approx_signal_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly p50 and p95 of pulse and blood pressure (quantile sketch)."""
-    return sketch_ops.approx_signal_percentiles(readings(spark, folder))
+    return sketch_ops.approx_signal_percentiles(readings(spark, folder, "Pulsacion", "Tension_arterial"))
 
 
 def approx_top_alarm_plates(spark: SparkSession, folder: str) -> DataFrame:

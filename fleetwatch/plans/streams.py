@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 
 from fleetwatch.functions import payloads
 from fleetwatch.functions.rules import alarm_filter
+from fleetwatch.operators.outputs import publish_readings
 from fleetwatch.operators.readings import archive_rows, decode_messages
 from fleetwatch.plans.backfill import run_backfill
-from fleetwatch.plans.jobs import MESSAGES, messages
+from fleetwatch.plans.jobs import MESSAGES, archive, messages
 from fleetwatch.schemas import ARCHIVE, ESCALATION, READING
 from fleetwatch.session import scratch_path
 from fleetwatch.sources import sinks
@@ -148,6 +149,23 @@ def stream_restart_exactly_once(spark: SparkSession, folder: str, chunks: int =
     return sinks.read_table(spark, s.table("vehicle"), ARCHIVE)
 
 
+def rebuild_tables_by_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the reading archive through the live job into empty tables; both tables read back."""
+    root = scratch_path(spark, "rebuild")
+    s = StreamJobSettings(os.path.join(root, "inbox"), os.path.join(root, "out"), os.path.join(root, "checkpoints"))
+    publish_readings(archive(spark, folder), s.source)
+    run_stream_job(spark, s)
+    return rebuilt_tables(spark, s)
+
+
+def rebuilt_tables(spark: SparkSession, s: StreamJobSettings) -> DataFrame:
+    """The rows of tables ``vehicle`` and ``alarm``, each with its ``table_name``."""
+    vehicle, alarm = (
+        sinks.read_table(spark, s.table(name), ARCHIVE).select(F.lit(name).alias("table_name"), *ARCHIVE.fieldNames()) for name in ("vehicle", "alarm")
+    )
+    return vehicle.unionByName(alarm)
+
+
 def watermark_dropped_rows(
     spark: SparkSession, folder: str, chunks: int = 10, delay_seconds: int = 10, window_seconds: int = 60
 ) -> DataFrame:

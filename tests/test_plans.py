@@ -39,7 +39,7 @@ def test_per_plate_scans_are_split_by_time_bucket(spark, odd_dir, job):
         partition_keys = spec.split(",")[0:2]
         # Every window over readings is partitioned by plate and bucket; the only windows by
         # plate alone run over the per-bucket summary (one row per plate and bucket).
-        assert "_bucket" in "".join(partition_keys) or "_quiet_in_bucket" in line or "_last_t" in line or "_bucket_starts" in line, line
+        assert "_bucket" in "".join(partition_keys) or "_quiet_in_bucket" in line or "_last_t" in line or "_first" in line or "_starts" in line, line
 
 
 def test_rule_filter_reaches_the_parquet_scan(spark, odd_dir):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.rules import rules_from_table
 from fleetwatch.operators.alarms import (
+    alarm_accuracy,
     alarm_rule_labels,
     alarms_from_archive,
     configurable_rule_alarms,
@@ -16,7 +17,7 @@ from fleetwatch.operators.alarms import (
     rule_hit_counts,
 )
 from fleetwatch.operators.readings import parse_readings
-from fleetwatch.schemas import ARCHIVE, READING
+from fleetwatch.schemas import ARCHIVE, ARCHIVE_NAMES, READING
 from fleetwatch.sources.messages import read_archive, read_messages, read_table, table_path
 
 # A made-up quiet reading on the quiet edge of every rule.
@@ -133,3 +134,16 @@ def test_archive_alarms_keep_duplicates(spark, odd_dir):
     names = {w: t for w, t in zip(["Parpadeo", "Inclinacion_cabeza", "Tiempo_conduccion", "Pulsacion", "Tension_arterial", "Cambios_velocidad", "Correcciones_volante"], ["Parpadeo", "Inclinacion_Cabeza", "Tiempo_conduccion", "Pulsacion", "Tension_Arterial", "Cambios_Velocidad", "Correcciones_Volante"])}
     expected = sum(1 for r in rows if brute.rules_fired({w: r[t] for w, t in names.items()}))
     assert out.count() == expected
+
+
+def test_accuracy_counts_readings_that_people_judged(spark):
+    # Made-up judgements: blinks over the limit, within it, and unknown.
+    judged = [(18, True), (18, True), (10, True), (18, False), (None, False), (18, None)]
+    rows = spark.createDataFrame(judged, "Parpadeo int, drowsy boolean")
+    for name in ARCHIVE_NAMES:
+        if name != "Parpadeo":
+            rows = rows.withColumn(name, F.lit(None).cast(ARCHIVE[name].dataType))
+    got = {r.detector: tuple(r)[1:] for r in alarm_accuracy(rows).collect()}
+    assert got.pop("R1") == got.pop("any") == (2, 1, 1, 1, 2 / 3, 2 / 3)
+    assert got == {f"R{i}": (0, 3, 0, 2, None, 0.0) for i in range(2, 8)}
+    assert {tuple(r)[1:] for r in alarm_accuracy(rows.limit(0)).collect()} == {(0, 0, 0, 0, None, None)}

@@ -1,10 +1,13 @@
 """Consecutive alarm runs and trips, against plain Python, including bucket-boundary cases."""
 
 import datetime as dt
+import os
+import re
 from collections import defaultdict
 from decimal import Decimal
 
 import brute
+import pyarrow.parquet as pq
 import pytest
 
 from fleetwatch.operators.sequences import consecutive_alarm_runs, trip_sessions
@@ -141,3 +144,22 @@ def test_trip_alarm_summary_matches_plain_python(spark, odd_dir, odd_readings):
         for r in jobs.trip_alarm_summary(spark, odd_dir).collect()
     }
     assert got == plain_trip_alarms(brute.valid(odd_readings))
+
+
+def test_stale_units_match_plain_python(spark, odd_dir, odd_readings, odd_messages):
+    now = max(brute.utc(t) for _, t, _ in odd_messages)
+    last = {}
+    for (plate, start), (end, *_) in plain_trips(brute.valid(odd_readings)).items():
+        if plate is not None and re.fullmatch("[0-9]{4} [A-Z]{3}", plate, re.ASCII):
+            last[plate] = max(last.get(plate, (end, start)), (end, start))
+    ended = defaultdict(list)
+    for notice in pq.read_table(os.path.join(odd_dir, "trip_ends.parquet")).to_pylist():
+        ended[notice["Matricula"]].append(brute.utc(notice["ended_at"]))
+    expected = {
+        plate: (start, end, (now - end).total_seconds())
+        for plate, (end, start) in last.items()
+        if now - end > dt.timedelta(minutes=10) and not any(t >= end for t in ended[plate])
+    }
+    got = {r.Matricula: (brute.utc(r.trip_start), brute.utc(r.last_seen), r.silent_s) for r in jobs.stale_units(spark, odd_dir).collect()}
+    assert got == expected
+    assert got

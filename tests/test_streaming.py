@@ -11,6 +11,7 @@ import brute
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwatch.operators.outputs import publish_readings
 from fleetwatch.plans import jobs, streams
 from fleetwatch.schemas import ARCHIVE, ENVELOPE, ESCALATION
 from fleetwatch.session import scratch_path
@@ -207,3 +208,16 @@ def test_early_alerts_after_a_quiet_batch_and_a_replayed_one(spark):
     for batch_id, batch in enumerate([quiet, busy, busy]):
         handle(batch, batch_id)
     assert spark.read.schema(ALERT).parquet(table).count() == 1
+
+
+def test_archive_replayed_in_parts_comes_back_whole(spark, odd_dir):
+    root = scratch_path(spark, "replay")
+    s = StreamJobSettings(os.path.join(root, "inbox"), os.path.join(root, "out"), os.path.join(root, "ckpt"))
+    archive = jobs.archive(spark, odd_dir)
+    half = F.pmod(F.xxhash64("Matricula", "TimeStamp"), F.lit(2))
+    for part in (1, 0):
+        publish_readings(archive.filter(half == part), s.source)
+        run_stream_job(spark, s)
+    rebuilt = streams.rebuilt_tables(spark, s)
+    assert _multiset(rebuilt.filter("table_name = 'vehicle'").drop("table_name")) == _multiset(archive)
+    assert _multiset(rebuilt.filter("table_name = 'alarm'").drop("table_name")) == _multiset(jobs.backfill_alarms_from_archive(spark, odd_dir))
