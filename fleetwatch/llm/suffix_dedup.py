@@ -77,13 +77,16 @@ def _shallow_order(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     Each step sorts the suffixes that were equal so far by their next eight bytes. A suffix that
     is alone in its group has no partner and is left out.
     """
-    rows = np.arange(len(words[0]))
+    rows = np.argsort(words[0], kind="stable")
     group = np.zeros(len(rows), np.int64)
-    for word in words:
-        order = np.lexsort((word[rows], group))
-        rows, group = rows[order], group[order]
+    for step, word in enumerate(words):
+        if step:
+            order = np.lexsort((word[rows], group))
+            rows, group = rows[order], group[order]
         value = word[rows]
-        group = np.cumsum(np.r_[False, (group[1:] != group[:-1]) | (value[1:] != value[:-1])][: len(rows)])
+        first = np.ones(len(rows), bool)
+        first[1:] = (group[1:] != group[:-1]) | (value[1:] != value[:-1])
+        group = np.cumsum(first)
         shared = np.bincount(group)[group] > 1
         rows, group = rows[shared], group[shared]
         if not len(rows):
@@ -91,17 +94,28 @@ def _shallow_order(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return rows, group
 
 
-def _repeats(strings: list[bytes]) -> set[int]:
-    """Which of the strings equal another, by a blind trie: inner nodes hold a position and a child per byte."""
-    found, root = set(), 0
+def _shared_end(a: bytes, b: bytes) -> int:
+    """Length of the common suffix of two strings of one length."""
+    differs = int.from_bytes(a) ^ int.from_bytes(b)
+    return ((differs & -differs).bit_length() - 1) // 8 if differs else len(a)
+
+
+def _repeats(strings: list[bytes]) -> list[tuple[int, int]]:
+    """Pairs of equal strings, each string with the first one it equals, by a blind trie: inner nodes hold a position and a child per byte.
+
+    The last string is only looked up, since none comes after it. Most groups are pairs, which need no inner node.
+    """
+    found, root, last = [], 0, len(strings) - 1
     for new in range(1, len(strings)):
         text, node = strings[new], root
         while not isinstance(node, int):  # to some leaf that shares all that this path has looked at
             at, children = node
             node = children.get(text[at], next(iter(children.values())))
         if text == strings[node]:
-            found |= {node, new}
+            found.append((node, new))
             continue
+        if new == last:
+            break
         shared = _shared(text, strings[node])
         parent, byte, inner = None, 0, root
         while not isinstance(inner, int) and inner[0] < shared:
@@ -119,20 +133,35 @@ def _repeats(strings: list[bytes]) -> set[int]:
 
 
 def repeated_starts(runs: list[bytes], length: int = MIN_BYTES) -> list[np.ndarray]:
-    """For each run, the positions where a string of ``length`` bytes starts that starts elsewhere, too."""
+    """For each run, the positions where a string of ``length`` bytes starts that starts elsewhere, too.
+
+    Equal strings are extended to both sides as far as their runs agree, which settles all other
+    groups of suffixes along the way.
+    """
     sizes = [len(run) - length + 1 for run in runs]
     each = [_words(run) for run in runs]
     words = [np.concatenate([w[at : at + n] for w, n in zip(each, sizes)]) for at in range(0, min(SHALLOW, length - 7), 8)]
     firsts = np.concatenate([[0], np.cumsum(sizes)])
-    marked = np.zeros(firsts[-1], bool)
+    offsets, marked = firsts.tolist(), bytearray(int(firsts[-1]))
     rows, group = _shallow_order(words)
     owners = np.searchsorted(firsts, rows, "right") - 1
-    places = list(zip(owners.tolist(), (rows - firsts[owners]).tolist()))
+    places = list(zip(rows.tolist(), owners.tolist(), (rows - firsts[owners]).tolist()))
     bounds = [*np.flatnonzero(np.diff(group, prepend=-1)).tolist(), len(rows)]
     for a, b in zip(bounds, bounds[1:]):
-        for i in _repeats([runs[o][at : at + length] for o, at in places[a:b]]):
-            marked[rows[a + i]] = True
-    return [np.flatnonzero(marked[a:b]) for a, b in zip(firsts, firsts[1:])]
+        equals = places[a:b]
+        if all(marked[row] for row, _, _ in equals):
+            continue
+        for one, other in _repeats([runs[o][at : at + length] for _, o, at in equals]):
+            (row, o, i), (twin, p, j) = equals[one], equals[other]
+            if marked[row] and marked[twin]:
+                continue
+            before, after = min(i, j), min(len(runs[o]) - i, len(runs[p]) - j)
+            before = _shared_end(runs[o][i - before : i], runs[p][j - before : j])
+            after = _shared(runs[o][i : i + after], runs[p][j : j + after]) - length + 1
+            for first in (offsets[o] + i, offsets[p] + j):
+                marked[first - before : first + after] = b"\1" * (before + after)
+    flags = np.frombuffer(marked, bool)
+    return [np.flatnonzero(flags[a:b]) for a, b in zip(offsets, offsets[1:])]
 
 
 def _spans(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
