@@ -60,7 +60,7 @@ STANDARD_RULES: tuple[Rule, ...] = (
 
 def any_rule_sql(rules=STANDARD_RULES, field_names: dict[str, str] | None = None) -> str:
     names = field_names or {}
-    return "(" + " OR ".join(r.sql(names.get(r.wire_field, r.wire_field)) for r in rules) + ")"
+    return "(" + (" OR ".join(r.sql(names.get(r.wire_field, r.wire_field)) for r in rules) or "false") + ")"
 
 
 def any_rule(rules=STANDARD_RULES, field_names: dict[str, str] | None = None) -> Column:
@@ -76,7 +76,7 @@ def alarm_filter(rules=STANDARD_RULES, field_names: dict[str, str] | None = None
     Parquet scan of a typed table.
     """
     names = field_names or {}
-    return F.expr("(" + " OR ".join(r.test_sql(names.get(r.wire_field, r.wire_field)) for r in rules) + ")")
+    return F.expr("(" + (" OR ".join(r.test_sql(names.get(r.wire_field, r.wire_field)) for r in rules) or "false") + ")")
 
 
 def rule_labels(rules=STANDARD_RULES) -> Column:
@@ -90,11 +90,14 @@ def rules_from_table(settings: DataFrame) -> tuple[Rule, ...]:
     """Enabled rules from a settings table (rule_id, wire_field, comparison, threshold, enabled).
 
     For the live job, whose rules are part of its settings: the table is read once, when it starts.
+    A rule that can never hold, on an unknown field or without its threshold, is left out.
     """
     rows = settings.filter(F.col("enabled")).select("rule_id", "wire_field", "comparison", "threshold").collect()
+    fields = {r.wire_field for r in STANDARD_RULES}
     rules = []
     for r in rows:
         if r.comparison not in (">", "<", "<=", ">=", "is true"):
             raise ValueError(f"rule {r.rule_id}: unknown comparison {r.comparison!r}")
-        rules.append(Rule(r.rule_id, r.wire_field, r.comparison, r.threshold))
+        if r.wire_field in fields and (r.comparison == "is true" or r.threshold is not None):
+            rules.append(Rule(r.rule_id, r.wire_field, r.comparison, r.threshold))
     return tuple(sorted(rules, key=lambda r: r.rule_id))

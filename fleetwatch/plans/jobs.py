@@ -14,7 +14,9 @@ from fleetwatch.functions.rules import any_rule
 from fleetwatch.functions.timestamps import utc_date, vehicle_time
 from fleetwatch.operators import alarms as alarm_ops
 from fleetwatch.operators import baseline as baseline_ops
+from fleetwatch.operators import drowsiness_model
 from fleetwatch.operators import fleet as fleet_ops
+from fleetwatch.operators import history as history_ops
 from fleetwatch.operators import outputs as output_ops
 from fleetwatch.operators import quality as quality_ops
 from fleetwatch.operators import readings as reading_ops
@@ -186,6 +188,12 @@ def dedupe_reading_archive(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_table(spark, target, ARCHIVE)
 
 
+def clean_reading_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive without copies, with plates repaired and unit clocks set right, written to a new table and read back."""
+    offsets = history_ops.clock_offsets(readings(spark, folder, "Matricula", "TimeStamp"))
+    return _shared(spark, history_ops.clean_history(archive(spark, folder).distinct(), offsets), "reading-history")
+
+
 def publish_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the archive as wire messages into a message folder, and read the payloads back."""
     target = scratch_path(spark, "replayed_messages")
@@ -402,6 +410,15 @@ def pulse_baseline_deviation(spark: SparkSession, folder: str) -> DataFrame:
     return baseline_ops.pulse_baseline_deviation(readings(spark, folder), baselines)
 
 
+def drowsiness_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of a drowsiness model for judged readings, each learned without the reading's own vehicle."""
+    points = _shared(spark, drowsiness_model.points(read_table(spark, folder, "labelled_readings")), "model-input")
+    model = drowsiness_model.fit(points)
+    if model:
+        model.save(scratch_path(spark, "drowsiness-model"))
+    return drowsiness_model.scores_of_new_vehicles(points)
+
+
 def drowsiness_threshold_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """Rule thresholds fitted on the archive, with their separation scores."""
     return tuning_ops.fit_thresholds(archive(spark, folder))

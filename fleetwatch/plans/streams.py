@@ -9,6 +9,7 @@ restarts replay the table in consecutive chunks of its delivery order.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from fleetwatch.functions.rules import alarm_filter
 from fleetwatch.operators.outputs import publish_readings
 from fleetwatch.operators.readings import archive_rows, decode_messages
 from fleetwatch.plans.backfill import run_backfill
-from fleetwatch.plans.jobs import MESSAGES, archive, messages
+from fleetwatch.plans.jobs import MESSAGES, RULES_TABLE, archive, messages
 from fleetwatch.schemas import ARCHIVE, ESCALATION, READING
 from fleetwatch.session import scratch_path
 from fleetwatch.sources import sinks
@@ -28,6 +29,7 @@ from fleetwatch.streaming import alerts, branches
 from fleetwatch.streaming.job import (
     StreamJobSettings,
     file_sink,
+    main,
     topic_sink,
     output_counts,
     run_stream_job,
@@ -166,6 +168,21 @@ def rebuilt_tables(spark: SparkSession, s: StreamJobSettings) -> DataFrame:
     return vehicle.unionByName(alarm)
 
 
+def live_job_from_command_line(spark: SparkSession, folder: str) -> DataFrame:
+    """The live job started by its command line, with rules from a table and outputs in named tables; both read back."""
+    root = scratch_path(spark, "command-line")
+    database = f"fleet_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{root}/tables'")
+    tables = {name: f"{database}.{name}" for name in ("vehicle", "alarm")}
+    s = StreamJobSettings(folder, f"{root}/out", f"{root}/checkpoints", tables)
+    main([
+        "--source", s.source, "--source-pattern", PATTERN, "--rules-table", table_path(folder, RULES_TABLE),
+        "--output-root", s.output_root, "--checkpoint-root", s.checkpoint_root,
+        "--vehicle-table", tables["vehicle"], "--alarm-table", tables["alarm"],
+    ])
+    return rebuilt_tables(spark, s)
+
+
 def watermark_dropped_rows(
     spark: SparkSession, folder: str, chunks: int = 10, delay_seconds: int = 10, window_seconds: int = 60
 ) -> DataFrame:

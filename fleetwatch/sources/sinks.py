@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 VERSION = "_version"
 
 
-def _is_path(target: str) -> bool:
+def is_path(target: str) -> bool:
     return os.sep in target or "://" in target
 
 
@@ -33,14 +33,14 @@ def append_table(df: DataFrame, target: str, fmt: str = "parquet", partition_by:
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if _is_path(target):
+    if is_path(target):
         writer.format(fmt).save(target)
     else:
         writer.saveAsTable(target)
 
 
 def table_exists(spark: SparkSession, target: str) -> bool:
-    if _is_path(target):
+    if is_path(target):
         try:
             jvm = spark.sparkContext._jvm
         except Exception:
@@ -57,7 +57,7 @@ def table_exists(spark: SparkSession, target: str) -> bool:
 
 
 def read_table(spark: SparkSession, target: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
-    if _is_path(target):
+    if is_path(target):
         reader = spark.read.format(fmt)
         if schema is not None:
             reader = reader.schema(schema)

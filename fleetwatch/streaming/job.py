@@ -47,6 +47,7 @@ class StreamJobSettings:
     source: str  # folder the message files arrive in
     output_root: str  # folder holding the output tables and topics
     checkpoint_root: str  # shared folder for the per-output checkpoints
+    tables: dict = field(default_factory=dict)  # catalog names of outputs that are no folders, such as {"vehicle": "fleet.vehicle"}
     source_pattern: str | None = None  # only files with this name pattern
     source_format: str = "parquet"  # "kafka" to read from Kafka (connection in source_options)
     source_options: dict = field(default_factory=dict)
@@ -59,7 +60,7 @@ class StreamJobSettings:
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
 
     def table(self, name: str) -> str:
-        return os.path.join(self.output_root, name)
+        return self.tables.get(name) or os.path.join(self.output_root, name)
 
     def checkpoint(self, name: str) -> str:
         return os.path.join(self.checkpoint_root, name)
@@ -70,17 +71,19 @@ def _unique(name: str) -> str:
     return f"{name}-{uuid.uuid4().hex[:8]}"
 
 
-def file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
-    """Append a stream to a Parquet folder, exactly once (the sink's metadata log commits each batch)."""
-    return (
+def file_sink(df: DataFrame, target: str, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
+    """Append a stream to a Parquet folder or a named table (created if absent), exactly once.
+
+    The sink's metadata log commits each batch.
+    """
+    writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
-        .option("path", path)
         .option("checkpointLocation", checkpoint)
         .queryName(_unique(name))
         .trigger(**trigger)
-        .start()
     )
+    return writer.start(target) if sinks.is_path(target) else writer.toTable(target)
 
 
 def topic_sink(df: DataFrame, settings: StreamJobSettings, topic: str, name: str) -> StreamingQuery:
@@ -204,8 +207,8 @@ def _wait_for_folder(spark: SparkSession, path: str, timeout_s: float = 600.0) -
 def output_counts(spark: SparkSession, settings: StreamJobSettings) -> DataFrame:
     """Row count of each output after a run (one row per output), computed by Spark."""
     frames = {
-        "vehicle": spark.read.schema(ARCHIVE).parquet(settings.table("vehicle")),
-        "alarm": spark.read.schema(ARCHIVE).parquet(settings.table("alarm")),
+        "vehicle": sinks.read_table(spark, settings.table("vehicle"), ARCHIVE),
+        "alarm": sinks.read_table(spark, settings.table("alarm"), ARCHIVE),
         "alarmas": spark.read.schema("value binary").parquet(settings.table("alarmas")),
         "rejects": spark.read.schema(ENVELOPE).parquet(settings.table("rejects")),
         "alarmas_top": spark.read.schema("value binary").parquet(settings.table("alarmas_top")),
@@ -227,6 +230,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rules-table", default=None, help="table or Parquet folder of alarm rules; default: the standard rules")
     parser.add_argument("--source-pattern", default=None, help="file name pattern within the folder")
     parser.add_argument("--output-root", required=True)
+    parser.add_argument("--vehicle-table", default=None, help="catalog table for readings; default: a folder under the output root")
+    parser.add_argument("--alarm-table", default=None, help="catalog table for alarms; default: a folder under the output root")
     parser.add_argument("--checkpoint-root", required=True)
     parser.add_argument("--window", default=branches.WINDOW)
     parser.add_argument("--delay", default=branches.DELAY)
@@ -245,6 +250,7 @@ def main(argv: list[str] | None = None) -> None:
         source=args.source,
         source_pattern=args.source_pattern,
         output_root=args.output_root,
+        tables={"vehicle": args.vehicle_table, "alarm": args.alarm_table},
         checkpoint_root=args.checkpoint_root,
         window=args.window,
         delay=args.delay,

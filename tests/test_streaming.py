@@ -221,3 +221,9 @@ def test_archive_replayed_in_parts_comes_back_whole(spark, odd_dir):
     rebuilt = streams.rebuilt_tables(spark, s)
     assert _multiset(rebuilt.filter("table_name = 'vehicle'").drop("table_name")) == _multiset(archive)
     assert _multiset(rebuilt.filter("table_name = 'alarm'").drop("table_name")) == _multiset(jobs.backfill_alarms_from_archive(spark, odd_dir))
+
+
+def test_command_line_fills_named_tables(spark, odd_dir):
+    both = streams.live_job_from_command_line(spark, odd_dir)
+    assert _multiset(both.filter("table_name = 'vehicle'").drop("table_name")) == _multiset(jobs.conform_to_table(spark, odd_dir))
+    assert _multiset(both.filter("table_name = 'alarm'").drop("table_name")) == _multiset(jobs.archive_alarms(spark, odd_dir))
