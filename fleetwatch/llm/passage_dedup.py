@@ -5,8 +5,8 @@ range is the smallest of every part that contains it: all these parts share one
 compact window. The windows of a text are the nodes of its Cartesian tree, and only those that can
 hold a whole passage matter, so there are few. Windows of different documents with one signature
 are aligned at their smallest shingle. Each document is linked to the first one that has the
-signature, not to all others. Pairs that agree under several hash functions are verified: the
-longest range is kept in which enough shingles also stand in the other passage.
+signature, not to all others. Pairs that agree under several hash functions are verified: every
+separate range is kept in which enough shingles also stand in the other passage.
 
 Defined results: null, empty and short texts have no passages; rows that share an id are one
 document; rows without an id are left out; an empty table gives an empty result; columns other than
@@ -73,19 +73,32 @@ def _find_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in WINDOW.split(", ")])
 
 
-def similar_range(shingles: np.ndarray, others: np.ndarray) -> tuple[int, int, float] | None:
-    """``first, end, share`` of the longest range of shingles of which at least ``MIN_SIMILARITY`` are among ``others``."""
+def similar_ranges(shingles: np.ndarray, others: np.ndarray) -> list[tuple[int, int, float]]:
+    """``first, end, share`` of all separate ranges of shingles of which at least ``MIN_SIMILARITY`` are among ``others``.
+
+    The longest range is taken first, then the longest on either side of it, and so on.
+    """
     found = np.isin(shingles, others)
+    least = MIN_WORDS - SHINGLE_WORDS + 1
+    ranges, rest = [], [(0, len(found))]
+    while rest:
+        at, stop = rest.pop()
+        if stop - at < least:
+            continue
+        first, end = (at + x for x in _longest_range(found[at:stop]))
+        if end - first >= least:
+            ranges.append((first, end, float(found[first:end].mean())))
+            rest += [(at, first), (end, stop)]
+    return sorted(ranges)
+
+
+def _longest_range(found: np.ndarray) -> tuple[int, int]:
     # A range qualifies if this sum is no smaller at its end than at its start.
     total = np.concatenate([[0], np.cumsum(np.where(found, 100 - round(100 * MIN_SIMILARITY), -round(100 * MIN_SIMILARITY)))])
     lowest = np.minimum.accumulate(total)
     starts = np.searchsorted(-lowest, -total, "left")  # the first place that is no higher
-    lengths = np.arange(len(total)) - starts
-    end = int(lengths.argmax())
-    first = int(starts[end])
-    if end - first < MIN_WORDS - SHINGLE_WORDS + 1:
-        return None
-    return first, end, float(found[first:end].mean())
+    end = int((np.arange(len(total)) - starts).argmax())
+    return int(starts[end]), end
 
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,14 +106,13 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for row in batch.itertuples(index=False):
             mine = shingles_of(row.bytes)[row.first : row.last + 1]
-            if place := similar_range(mine, shingles_of(row.other_bytes)[row.other_first : row.other_last + 1]):
-                first, end, share = place
+            for first, end, share in similar_ranges(mine, shingles_of(row.other_bytes)[row.other_first : row.other_last + 1]):
                 rows.append((row.id, row.other, row.first + first, row.first + end + SHINGLE_WORDS - 1, share))
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in PASSAGE.split(", ")])
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document and earlier document it shares a passage with: the range of words (end exclusive) and its similarity."""
+    """One row per passage that a document shares with an earlier one: the range of words (end exclusive) and its similarity."""
     scratch = Scratch(docs.sparkSession, "passages")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("bytes")).filter("id IS NOT NULL AND bytes IS NOT NULL")
     windows = scratch.save(texts.mapInPandas(_find_windows, WINDOW))

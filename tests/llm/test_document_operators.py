@@ -113,6 +113,17 @@ def test_shared_passages(docs):
     assert all(a <= 16 or a == 28 for a, _ in found)
 
 
+def test_all_passages_of_a_pair_are_found(spark):
+    rng = random.Random(2)
+    prose = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    one, two, three = prose(60), prose(70), prose(80)
+    rows = [(1, f"{one} {prose(90)} {two} {prose(90)} {three}"), (2, f"{prose(40)} {one} {prose(100)} {two} {prose(100)} {three}")]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    ranges = sorted((r.first_word, r.last_word) for r in found)
+    assert len(ranges) == 3
+    assert all(a <= first and last <= b for (a, b), (first, last) in zip(ranges, [(40, 100), (200, 270), (370, 450)]))
+
+
 def test_license_notices(spark):
     long_notice = "This work is licensed under a Creative Commons Attribution ShareAlike 4.0 International License"
     rows = [(1, "a b c. RELEASED under the MIT License! d"), (2, "the MIT License was released"), (3, f"x {long_notice} y"), (4, None), (5, "")]
