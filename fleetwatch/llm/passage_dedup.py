@@ -3,10 +3,13 @@
 A text is a sequence of hashed five-word shingles. For one hash function, the smallest shingle of a
 range is the smallest of every part that contains it: all these parts share one signature and form a
 compact window. The windows of a text are the nodes of its Cartesian tree, and only those that can
-hold a whole passage matter, so there are few. Windows of different documents with one signature
-are aligned at their smallest shingle. Each document is linked to the first one that has the
-signature, not to all others. Pairs that agree under several hash functions are verified: every
-separate range is kept in which enough shingles also stand in the other passage.
+hold a whole passage matter, so there are few.
+
+A single signature says little, since a common phrase can carry it. So the signatures of two hash
+functions whose windows share room for a passage are joined into one key. Each document is compared
+with the first one that has the key, not with all others: every separate range is kept in which
+enough shingles also stand in the other document. Documents for which that shows no passage around
+the key are compared with the first few among themselves, then with more, until none is left.
 
 Defined results: null, empty and short texts have no passages; rows that share an id are one
 document; rows without an id are left out; an empty table gives an empty result; columns other than
@@ -16,7 +19,7 @@ the named ones are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pandas as pd
@@ -29,11 +32,15 @@ from fleetwatch.llm.tables import Scratch
 SHINGLE_WORDS = 5
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
+#: Two of them must agree; passages of the least similarity miss this once in forty times.
 HASHES = 4
-#: Hash functions that must agree; passages of the least similarity miss this once in forty times.
-MIN_HASHES = 2
+#: Windows that are held against all others of a document at a time.
+BLOCK = 256
+#: How many times as many documents with the key are tried in each further round.
+MORE_HOLDERS = 16
 
-WINDOW = "key long, function int, id long, first int, lowest int, last int"
+WINDOW = "signature long, function int, id long, first int, lowest int, highest int, last int"
+KEY = "key long, id long, low int, high int"
 PASSAGE = "id long, other long, first_word int, last_word int, similarity double"
 
 
@@ -46,8 +53,11 @@ def shingles_of(text: bytes) -> np.ndarray:
     return np.array([xxh64_intdigest(joined[a:b]) for a, b in spans], np.uint64)
 
 
-def compact_windows(values: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
-    """``first, lowest, last`` of each range of at least ``least`` values that a smaller value bounds on both sides."""
+def compact_windows(values: np.ndarray, least: int) -> Iterator[tuple[int, int, int, int]]:
+    """Each range of at least ``least`` values that a smaller value bounds on both sides.
+
+    It comes as ``first, lowest, highest, last``, where the two in the middle are the first and the last place of its smallest value.
+    """
     ranges = [(0, len(values))]
     while ranges:
         first, end = ranges.pop()
@@ -55,7 +65,7 @@ def compact_windows(values: np.ndarray, least: int) -> Iterator[tuple[int, int,
             continue
         part = values[first:end]
         places = (first + np.flatnonzero(part == part.min())).tolist()  # all equals at once, for texts that repeat
-        yield first, places[0], end - 1
+        yield first, places[0], places[-1], end - 1
         ranges += [(a + 1, b) for a, b in zip([first - 1, *places], [*places, end])]
 
 
@@ -69,10 +79,31 @@ def _find_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for function in range(HASHES):
                     values = (shingles ^ np.uint64(0x9E3779B97F4A7C15 * (function + 1) % 2**64)) * np.uint64(0xD6E8FEB86659FD93)
                     values ^= values >> np.uint64(32)
-                    rows += [(int(values[c].astype(np.int64)), function, i, a, c, b) for a, c, b in compact_windows(values, least)]
+                    rows += [(int(values[window[1]].astype(np.int64)), function, i, *window) for window in compact_windows(values, least)]
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in WINDOW.split(", ")])
 
 
+def _join_signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One key for each two windows of different functions that have a range in common which holds a passage and both smallest shingles."""
+    least = MIN_WORDS - SHINGLE_WORDS + 1
+    for batch in batches:
+        for i, windows in zip(batch["id"], batch["windows"]):
+            table = np.array([[*window] for window in windows], np.int64)
+            for one, two in combinations(range(HASHES), 2):
+                b = table[table[:, 0] == two]
+                of_one = table[table[:, 0] == one]
+                for at in range(0, len(of_one), BLOCK):
+                    a = of_one[at : at + BLOCK, None]
+                    first, last = np.maximum(a[..., 2], b[:, 2]), np.minimum(a[..., 5], b[:, 5])
+                    fits = last - first >= least - 1
+                    for w in (a, b):
+                        fits &= (w[..., 3] <= last) & (w[..., 4] >= first)
+                    x, y = np.nonzero(fits)
+                    keys = (a[x, 0, 1].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + b[y, 1].astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+                    places = np.maximum([a[x, 0, 3], b[y, 3]], first[x, y])
+                    yield pd.DataFrame({"key": (keys ^ keys >> np.uint64(32)).astype(np.int64), "id": i, "low": places.min(0), "high": places.max(0)})
+
+
 def similar_ranges(shingles: np.ndarray, others: np.ndarray) -> list[tuple[int, int, float]]:
     """``first, end, share`` of all separate ranges of shingles of which at least ``MIN_SIMILARITY`` are among ``others``.
 
@@ -105,29 +136,48 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for row in batch.itertuples(index=False):
-            mine = shingles_of(row.bytes)[row.first : row.last + 1]
-            for first, end, share in similar_ranges(mine, shingles_of(row.other_bytes)[row.other_first : row.other_last + 1]):
-                rows.append((row.id, row.other, row.first + first, row.first + end + SHINGLE_WORDS - 1, share))
+            for first, end, share in similar_ranges(shingles_of(row.bytes), shingles_of(row.other_bytes)):
+                rows.append((row.id, row.other, first, end + SHINGLE_WORDS - 1, share))
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in PASSAGE.split(", ")])
 
 
+def _held_by_several(rows: DataFrame, key: str) -> DataFrame:
+    return rows.join(rows.groupBy(key).agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select(key), key, "left_semi")
+
+
+def _linked(keys: DataFrame, holders: int) -> DataFrame:
+    """Each row of ``keys`` with every ``other`` before it among the first ``holders`` documents of its key, and the ``latest`` of these."""
+    first = F.array(F.min("id")) if holders == 1 else F.slice(F.array_sort(F.collect_set("id")), 1, holders)
+    held = keys.groupBy("key").agg(first.alias("others"), F.max("id").alias("end")).filter(F.get("others", F.lit(0)) < F.col("end"))
+    others = F.explode(F.filter("others", lambda other: other < F.col("id")))
+    return keys.join(held, "key").select("key", "id", "low", "high", F.array_max("others").alias("latest"), others.alias("other"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per passage that a document shares with an earlier one: the range of words (end exclusive) and its similarity."""
     scratch = Scratch(docs.sparkSession, "passages")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("bytes")).filter("id IS NOT NULL AND bytes IS NOT NULL")
     windows = scratch.save(texts.mapInPandas(_find_windows, WINDOW))
-    origins = windows.groupBy("key").agg(F.min(F.struct("id", "first", "lowest", "last")).alias("o"), F.max("id").alias("latest"))
-    shared = windows.join(origins.filter("o.id < latest"), "key").filter("id > o.id")
-    before = F.least(F.col("lowest") - F.col("first"), F.col("o.lowest") - F.col("o.first"))
-    after = F.least(F.col("last") - F.col("lowest"), F.col("o.last") - F.col("o.lowest"))
-    pairs = shared.groupBy("id", F.col("o.id").alias("other")).agg(
-        F.countDistinct("function").alias("functions"),
-        F.min(F.col("lowest") - before).alias("first"), F.max(F.col("lowest") + after).alias("last"),
-        F.min(F.col("o.lowest") - before).alias("other_first"), F.max(F.col("o.lowest") + after).alias("other_last"),
-    )
-    pairs = scratch.save(pairs.filter(F.col("functions") >= MIN_HASHES))
-    unique = texts.join(scratch.small(scratch.save(pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct())), "id", "left_semi")
-    unique = scratch.save(unique.groupBy("id").agg(F.min("bytes").alias("bytes")))
-    others = unique.select(F.col("id").alias("other"), F.col("bytes").alias("other_bytes"))
-    found = pairs.join(unique, "id").join(others, "other").mapInPandas(_verify, PASSAGE)
-    return found.withColumnRenamed("id", id_col)
+    window = F.array(*[F.col(c).cast("long") for c in ("function", "signature", "first", "lowest", "highest", "last")])
+    shared = _held_by_several(windows, "signature").groupBy("id").agg(F.collect_list(window).alias("windows"))
+    keys = scratch.save(shared.mapInPandas(_join_signatures, KEY))
+
+    found, tried, holders = None, None, 1
+    while True:
+        linked = scratch.save(_linked(keys, holders))
+        pairs = linked.select("id", "other").distinct()
+        pairs = scratch.save(pairs if tried is None else pairs.join(tried, ["id", "other"], "left_anti"))
+        unique = texts.join(scratch.small(scratch.save(pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct())), "id", "left_semi")
+        unique = scratch.save(unique.groupBy("id").agg(F.min("bytes").alias("bytes")))
+        others = unique.select(F.col("id").alias("other"), F.col("bytes").alias("other_bytes"))
+        passages = scratch.save(pairs.join(unique, "id").join(others, "other").mapInPandas(_verify, PASSAGE))
+        found = passages if found is None else found.unionByName(passages)
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        if linked.isEmpty():
+            return found.withColumnRenamed("id", id_col)
+        # A passage settles the keys whose smallest shingles lie in it.
+        ranges = found.groupBy("id", "other").agg(F.collect_list(F.struct("first_word", "last_word")).alias("ranges"))
+        around = F.exists("ranges", lambda x: (x["first_word"] <= F.col("low")) & (F.col("high") + SHINGLE_WORDS <= x["last_word"]))
+        judged = linked.filter("id > latest").join(ranges, ["id", "other"], "left").withColumn("settled", F.coalesce(around, F.lit(False)))
+        keys = scratch.save(judged.groupBy("key", "id", "low", "high").agg(F.bool_or("settled").alias("settled")).filter("NOT settled").drop("settled"))
+        holders *= MORE_HOLDERS

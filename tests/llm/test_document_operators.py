@@ -124,6 +124,18 @@ def test_all_passages_of_a_pair_are_found(spark):
     assert all(a <= first and last <= b for (a, b), (first, last) in zip(ranges, [(40, 100), (200, 270), (370, 450)]))
 
 
+def test_passages_are_found_behind_documents_that_share_phrases(spark):
+    rng = random.Random(3)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = prose(50)
+    # Earlier documents hold every phrase of the passage, but never the whole.
+    phrases = [passage[at : at + 10] for at in range(0, 41, 5)] * 6
+    rows = [(i, " ".join(prose(70) + phrase + prose(70))) for i, phrase in enumerate(phrases)]
+    rows += [(i, " ".join(prose(60) + passage + prose(60))) for i in (100, 101)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.other) for r in found] == [(101, 100)]
+
+
 def test_license_notices(spark):
     long_notice = "This work is licensed under a Creative Commons Attribution ShareAlike 4.0 International License"
     rows = [(1, "a b c. RELEASED under the MIT License! d"), (2, "the MIT License was released"), (3, f"x {long_notice} y"), (4, None), (5, "")]
