@@ -143,6 +143,14 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license, r.first_word) for r in found.collect() if r.containment == 1} == {(1, "MIT", 3), (3, "CC-BY-SA-4.0", 1)}
 
 
+def test_whole_licence_texts_and_file_headers(spark):
+    rows = [(r.license, r.text) for r in license_scan.notice_table(spark).collect() if len(r.text.split()) > 50]
+    docs = [(i, f"Copyright (c) 2020 Somebody\n\n{text}\nimport os") for i, (_, text) in enumerate(rows)]
+    found = license_scan.scan_licenses(spark.createDataFrame(docs, "doc_id long, text string"), license_scan.notice_table(spark)).collect()
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "GPL-2.0", "Apache-2.0"} <= {name for name, _ in rows}
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
 OPERATORS = {
     "quality": line_quality.judge_documents,
     "cleaning": line_quality.clean_documents,
