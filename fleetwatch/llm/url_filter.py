@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from fleetwatch.llm.components import connected_components
 from fleetwatch.llm.tables import Scratch
 
+#: A link or meta tag, whose quoted values may hold any character.
+TAG = r"""(?i)<(?:link|meta)\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -34,12 +36,47 @@ def canonical_url(url: Column) -> Column:
     return F.concat(F.lit("page://"), host, F.regexp_replace(path_of(url), r"(?:/index)?(?:\.html?|/)$", ""))
 
 
+def attribute(tag: Column, name: str) -> Column:
+    """The value of an attribute of an HTML tag, in any place, case and kind of quotes, or an empty string."""
+    before = r"""(?is)^<(?:[^>"']|"[^"]*+"|'[^']*+')*?(?<=[\s"'/])"""
+    value = F.regexp_extract(tag, rf"""{before}{name}\s*=\s*("[^"]*+"|'[^']*+'|[^\s"'>]++)""", 1)
+    return F.replace(F.btrim(F.regexp_replace(value, "^[\"']|[\"']$", ""), F.lit(" \t\n\r\f")), F.lit("&amp;"), F.lit("&"))
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The address that a link on the page ``url`` leads to."""
+    origin = F.regexp_extract(url, "^[^:/?#]+://[^/?#]*", 0)
+    path = F.regexp_extract(target, "^[^?#]*", 0)
+    whole = F.when(F.startswith(path, F.lit("/")), path).otherwise(F.concat(F.regexp_replace(path_of(url), "[^/]*$", ""), path))
+    parts = F.split(F.regexp_replace(F.regexp_replace(whole, "^/", ""), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    clean = F.array_join(F.aggregate(parts, F.expr("CAST(array() AS array<string>)"), step), "/")
+    return (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(url, "^[^:/?#]+:", 0), target))
+        .when(F.startswith(target, F.lit("#")), url)
+        .when(F.startswith(target, F.lit("?")), F.concat(origin, path_of(url), target))
+        .otherwise(F.concat(origin, F.lit("/"), clean, F.regexp_extract(target, "[?#].*$", 0)))
+    )
+
+
+def _declared(tag: Column) -> Column:
+    """Where a canonical link or a refresh tag leads, or an empty string."""
+    canonical = F.array_contains(F.split(F.lower(attribute(tag, "rel")), r"\s+"), "canonical")
+    refresh = F.regexp_extract(attribute(tag, "content"), r"""(?i)^[\d.]*\s*[;,\s]\s*(?:url\s*=\s*)?["']?([^"']*)""", 1)
+    return F.when(canonical, attribute(tag, "href")).when(F.lower(attribute(tag, "http-equiv")) == "refresh", F.btrim(refresh)).otherwise("")
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``a, b``: from each page to its canonical spelling, and to the redirect and canonical links in its HTML."""
     url, html = F.col(url_col), F.col(html_col)
-    canonical = F.regexp_extract(html, r"(?i)<link\s[^>]*rel=[\"']canonical[\"'][^>]*href=[\"']([^\"']+)", 1)
-    refresh = F.regexp_extract(html, r"(?i)<meta\s[^>]*http-equiv=[\"']refresh[\"'][^>]*url=([^\"'>]+)", 1)
-    declared = F.when(F.contains(html, F.lit("canonical")) | F.contains(html, F.lit("http-equiv")), F.array(canonical, refresh))
+    tags = F.filter(F.regexp_extract_all(html, F.lit(TAG), F.lit(0)), lambda tag: tag.rlike("(?i)canonical|refresh"))
+    found = F.transform(F.filter(F.transform(tags, _declared), lambda target: target != ""), lambda target: resolved(target, url))
+    declared = F.when(html.rlike("(?i)canonical|http-equiv"), found)
     targets = F.concat(F.array(canonical_url(url)), F.coalesce(declared, F.expr("CAST(array() AS array<string>)")))
     return pages.filter(F.contains(url, F.lit("://"))).select(url.alias("a"), F.explode(targets).alias("b")).filter(F.contains("b", F.lit("://")))
 

@@ -35,6 +35,20 @@ def test_blocks_follow_links_unless_an_alias_is_allowed(spark):
     assert got == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
 
 
+def test_links_are_read_in_any_spelling(spark):
+    page = "http://a.example.org/x/y/z.html?q=1"
+    tags = {
+        '<link href="http://b.net/1" rel="canonical">': "http://b.net/1", "<LINK REL=CANONICAL HREF=http://b.net/2>": "http://b.net/2",
+        '<link rel="canonical" href="../w?a=1&amp;b=2">': "http://a.example.org/x/w?a=1&b=2", '<link rel="canonical" href="/v">': "http://a.example.org/v",
+        "<link rel='canonical' href='//b.net/3'/>": "http://b.net/3", '<link title="a > b" rel="canonical" href="u">': "http://a.example.org/x/y/u",
+        """<meta content="0; url='http://b.net/4'" http-equiv="refresh">""": "http://b.net/4", '<META HTTP-EQUIV="Refresh" CONTENT="5;URL=/t">': "http://a.example.org/t",
+        '<link rel="stylesheet" href="/canonical.css">': None, '<meta http-equiv="refresh" content="30">': None,
+    }
+    pages = spark.createDataFrame([(f"{page}&n={i}", f"<html>{tag}<p>") for i, tag in enumerate(tags)], "url string, html string")
+    links = {r.a: r.b for r in url_filter.page_links(pages).collect() if not r.b.startswith("page://")}
+    assert links == {f"{page}&n={i}": target for i, target in enumerate(tags.values()) if target}
+
+
 def test_archive_round_trip(spark):
     long = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 20
     rows = [(3, "http://a/", long), (1, "http://b/\r\nX: y", long), (2, None, None), (4, "http://c/", "short"), (5, "http://d/", "short"), (5, "http://d/", "short")]
