@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.tables import Scratch, matched
+from fleetwatch.llm.tables import Scratch, join_rows, matched
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 4
@@ -81,7 +81,7 @@ def benchmark_hits(
         sketch = with_fingerprints(texts, size).select("id", "content", F.explode(F.array_distinct("prints")).alias("print"))
         matched = sketch.join(scratch.small(prints), "print", "left_semi")
         candidates = scratch.save(matched.groupBy("id", "content").agg(F.collect_set("print").alias("wanted")))
-        suspects = texts.join(scratch.small(candidates), ["id", "content"]).dropDuplicates(["id", "content"])
+        suspects = join_rows(texts, scratch.small(candidates)).dropDuplicates(["id", "content"])
         hits = with_windows(suspects, size, F.col("wanted")).select("id", "content", "at", "window")
         found.append(hits.join(scratch.small(windows).select("window", "item"), "window").select("id", "content", "at", F.lit(size).alias("size"), "item"))
     counted = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("content"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"))
@@ -93,7 +93,7 @@ def benchmark_hits(
         F.array_sort(F.collect_set("item")).alias("items"),
     )
     hits = scratch.save(spans.select("id", "content", covered_words("spans").alias("hits"), "items"))
-    return counted.join(scratch.small(hits), ["id", "content"], "left").select(
+    return join_rows(counted, scratch.small(hits), "left").select(
         F.col("id").alias(id_col), "content", "n_words",
         F.coalesce("hits", no_hits).alias("hits"), F.coalesce("items", no_items).alias("items"),
     )

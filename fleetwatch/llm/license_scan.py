@@ -21,7 +21,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.tables import Scratch
+from fleetwatch.llm.tables import Scratch, join_rows
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -101,7 +101,7 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id", t
     candidates = scratch.save(reduce(DataFrame.unionByName, pairs).groupBy("id", "content").agg(F.collect_set("template").alias("templates")))
 
     wanted = templates.select("template", "license", "n", F.explode("shingles").alias("shingle"))
-    suspects = with_shingles(texts.join(scratch.small(candidates), ["id", "content"]).dropDuplicates(["id", "content"]))
+    suspects = with_shingles(join_rows(texts, scratch.small(candidates)).dropDuplicates(["id", "content"]))
     places = suspects.select("id", "content", "templates", F.posexplode("shingles").alias("at", "shingle"))
     shared = places.join(scratch.small(scratch.save(wanted)), "shingle").filter(F.array_contains("templates", F.col("template")))
     # Blocks of 2 n shingles, one starting every n: each passage of n shingles lies whole in one.

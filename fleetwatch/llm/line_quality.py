@@ -21,7 +21,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.tables import Scratch, matched
+from fleetwatch.llm.tables import Scratch, join_rows, matched
 
 #: ASCII white space, which separates words.
 SPACES = " \t\n\x0b\x0c\r"
@@ -153,14 +153,14 @@ def judge_documents(
     )
     # Equal rows share an id and a content hash; their lines were added up together.
     copies = statistics.groupBy("id", "content").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
-    removed = scratch.save(removed.join(copies, ["id", "content"], "left").withColumn("chars", F.col("chars") / F.coalesce("copies", F.lit(1))))
+    removed = scratch.save(join_rows(removed, copies, "left").withColumn("chars", F.col("chars") / F.coalesce("copies", F.lit(1))))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     gone = F.coalesce(F.col("chars"), F.lit(0)).cast("long")
     chars = F.aggregate("lines.chars", F.lit(0), lambda a, x: a + x)
     return (
         statistics.withColumn("all_chars", chars)
         .drop("lines", "host")
-        .join(scratch.small(removed).select("id", "content", "chars", "boilerplate"), ["id", "content"], "left")
+        .transform(join_rows, scratch.small(removed).select("id", "content", "chars", "boilerplate"), "left")
         .select(
             F.col("id").alias(id_col), "content", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             failed.alias("base_failed"),

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from fleetwatch.llm.tables import Scratch, matched
+from fleetwatch.llm.tables import Scratch, join_rows, matched
 
 MIN_BYTES = 400
 GRAM = 32
@@ -221,7 +221,7 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, scratch: Scratch
     # Runs that differ from each other, or may repeat themselves: their bytes are needed.
     open_runs = kinds.join(keys, "key").select("key", "digest", "kinds", "one.*")
     wanted = scratch.save(open_runs.groupBy("id", "content").agg(F.collect_list(F.struct("key", "digest", "kinds", "start", "size")).alias("runs")))
-    each = texts.join(scratch.small(wanted), ["id", "content"]).dropDuplicates(["id", "content"]).select("bytes", F.explode("runs").alias("r"))
+    each = join_rows(texts, scratch.small(wanted)).dropDuplicates(["id", "content"]).select("bytes", F.explode("runs").alias("r"))
     cut = scratch.save(each.select("r.key", "r.digest", "r.kinds", F.expr(f"substring(bytes, r.start + 1, r.size + {MIN_BYTES - 1})").alias("run")))
     few = cut.filter(F.col("kinds") <= MAX_RUNS).select("key", "digest", "run").repartition("key").sortWithinPartitions("key")
     ranges = "key long, digest binary, first int, last int"

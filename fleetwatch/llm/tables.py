@@ -43,6 +43,12 @@ class Scratch:
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def join_rows(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Joins on ``id`` and ``content``, where rows without an id match each other."""
+    named = right.withColumnsRenamed({"id": "_id", "content": "_content"})
+    return left.join(named, F.col("id").eqNullSafe(F.col("_id")) & (F.col("content") == F.col("_content")), how).drop("_id", "_content")
+
+
 def matched(docs: DataFrame, rows: DataFrame, id_col: str, text_col: str, how: str) -> DataFrame:
     """Joins whole documents, as one column ``doc``, to rows that name them by ``id`` and ``content``.
 

@@ -151,6 +151,20 @@ def test_whole_licence_texts_and_file_headers(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(rows)]
 
 
+def test_rows_without_an_id_are_treated_like_others(spark, texts):
+    def table(missing):
+        menu = "Home and contact and imprint"
+        pages = [(i, f"{menu}\n{i} {texts[i % 12]} {i}\n{texts[(i + 5) % 12]} {i}") for i in range(1, 26)]
+        return spark.createDataFrame([(missing, f"{menu}\n{texts[3]}\n{texts[4]}"), *((i, t) for i, t in pages)], "doc_id long, text string").withColumn("source", F.lit("a"))
+
+    benchmark = spark.createDataFrame([("1", " ".join(texts[3].split()[:20]))], "item_id string, text string")
+    for operator, value in [
+        (lambda d: decontamination.benchmark_hits(d, benchmark), "hits"), (line_quality.judge_documents, "removed_chars"), (suffix_dedup.remove_repeats, "kept"),
+    ]:
+        with_id, without = ({r.doc_id or 0: r[value] for r in operator(table(missing)).collect()} for missing in (0, None))
+        assert with_id[0] and without == with_id
+
+
 OPERATORS = {
     "quality": line_quality.judge_documents,
     "cleaning": line_quality.clean_documents,
