@@ -28,12 +28,15 @@ PATTERNS = {
 }
 #: What a text must contain for a form to be looked for.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
-#: A word with a digit or an at sign, which may be an identifier.
-IDENTIFIER = r"(?<![^ \t-\r])[^ \t-\r0-9@]*+[0-9@][^ \t-\r]*+"
+_GROUP = r"""[(]?[0-9][0-9()/-]*+(?=[.,;:!?"']*+(?:[ \t-\r]|$))"""
+#: Groups of digits with single spaces between them, or a word with a digit or an at sign: what may be an identifier.
+IDENTIFIER = rf"(?<![^ \t-\r])(?:{_GROUP}(?: {_GROUP})++|[^ \t-\r0-9@]*+[0-9@][^ \t-\r]*+)"
+#: An unknown value of this form says nothing against the word before it.
+LIKELY = r"@|^[^A-Za-z0-9]*+(?:[0-9][^A-Za-z0-9]*+){6}[^A-Za-z]*+$"
 MIN_IDENTIFIER_CHARS = 5
 #: A pattern needs this many different values behind it ...
 MIN_VALUES = 5
-#: ... and this share of all its occurrences must announce a known value.
+#: ... and this share of its occurrences must announce a known value, not counting those before likely ones.
 MIN_CONFIDENCE = 0.8
 ROUNDS = 3
 
@@ -114,7 +117,7 @@ def with_tokens(texts: DataFrame) -> DataFrame:
 def learned_patterns(found: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """``pattern, kind`` of the words that nearly always announce personal data of that kind."""
     edges = found.filter("before <> ''").groupBy(F.col("before").alias("pattern"), "value").agg(
-        F.count(F.lit(1)).alias("times"), F.max("kind").alias("kind")
+        F.count(F.lit(1)).alias("times"), F.max("kind").alias("kind"), F.max("likely").alias("likely")
     )
     edges = scratch.save(edges)
     supported = scratch.save(edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("values")).filter(F.col("values") >= MIN_VALUES).select("pattern"))
@@ -123,7 +126,9 @@ def learned_patterns(found: DataFrame, texts: DataFrame, scratch: Scratch) -> Da
     graph = scratch.save(edges.join(occurs, "pattern"))
     known = graph.filter("kind IS NOT NULL").groupBy("value").agg(F.max("kind").alias("of"), F.lit(1.0).alias("score"))
     for _ in range(ROUNDS):
-        scored = graph.join(known, "value").groupBy("pattern", "occurs", "of").agg(
+        undecided = graph.filter("likely").join(known, "value", "left_anti").groupBy("pattern").agg(F.sum("times").alias("undecided"))
+        decided = graph.join(known, "value").join(undecided, "pattern", "left").withColumn("occurs", F.col("occurs") - F.coalesce("undecided", F.lit(0)))
+        scored = decided.groupBy("pattern", "occurs", "of").agg(
             F.sum(F.col("times") * F.col("score")).alias("hits"), F.count(F.lit(1)).alias("values")
         )
         confident = scored.filter((F.col("hits") >= MIN_CONFIDENCE * F.col("occurs")) & (F.col("values") >= MIN_VALUES))
@@ -145,8 +150,9 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = scratch.save(with_tokens(texts).select("id", content, F.monotonically_increasing_id().alias("row"), "base", "seeds", "tokens"))
     each = rows.select("row", "base", F.explode("tokens").alias("t")).select("row", "t.*", "base")
     unseen = each.filter(~F.exists("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
-    seeds = rows.select(F.explode("seeds").alias("s")).select("s.*")
-    values = seeds.unionByName(unseen.select("before", F.xxhash64("found").alias("value"), F.lit(None).cast("int").alias("kind")))
+    seeds = rows.select(F.explode("seeds").alias("s")).select("s.*", F.lit(False).alias("likely"))
+    unknown = unseen.select("before", F.xxhash64("found").alias("value"), F.lit(None).cast("int").alias("kind"), F.col("found").rlike(LIKELY).alias("likely"))
+    values = seeds.unionByName(unknown)
     patterns = scratch.save(learned_patterns(values, texts, scratch))
     unseen = unseen.join(scratch.small(patterns), F.col("before") == F.col("pattern"))
     trimmed = F.length(F.rtrim(F.col("found"), F.lit(".,;:!?)\"'")))

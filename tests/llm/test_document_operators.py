@@ -86,6 +86,14 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert clean[3] == "please write or telephone: [PHONE] today, thank you"
 
 
+def test_contexts_are_learned_although_many_numbers_are_unknown(spark):
+    # Made-up numbers; those without a country code are known from their context alone.
+    rows = [(i, f"telephone: +49 30 1234{i:03d}0 today") for i in range(12)]
+    rows += [(100 + i, f"telephone: {area} 12345{i:02d}, or come by") for i, area in enumerate(["030", "(030)"] * 5)]
+    clean = {r.doc_id: r.text for r in personal_data.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean == {i: "telephone: [PHONE] today" if i < 100 else "telephone: [PHONE], or come by" for i, _ in rows}
+
+
 def test_tokens_equal_the_reference_library_and_decode(docs, texts):
     vocabulary = read_vocabulary()
     ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, vocabulary.splitlines())}
