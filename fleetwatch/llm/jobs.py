@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import byte_bpe, decontamination, license_scan, line_quality, passage_dedup, personal_data, simhash, suffix_dedup, url_filter, web_archive
+from fleetwatch.llm import byte_bpe, collocations, decontamination, license_scan, line_quality, packing, passage_dedup, personal_data, ranked_search, simhash, suffix_dedup, url_filter, web_archive
 from fleetwatch.session import scratch_path
 from fleetwatch.sources.messages import read_table
 
@@ -104,3 +104,19 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty words or more that a document shares with an earlier one, exactly or nearly."""
     return passage_dedup.repeated_passages(read_table(spark, folder, "documents")).withColumnRenamed("other", "other_doc_id")
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece of every document in training sequences of 1024 tokens, with a checksum of its token ids."""
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), read_vocabulary(tokenizer_dir))
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words stand together far more often than by chance."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
