@@ -39,6 +39,8 @@ FILTER_BITS = 27
 GROUP_BYTES = 32 << 20
 #: Hashes that a task collects before it counts them.
 HASHES = 4 << 20
+#: Different edges that a task adds up before it hands them on.
+EDGES = 1 << 20
 PIECE_END = r"[.,;:!?\n-\r]"
 UNKNOWN = "und"
 
@@ -140,6 +142,24 @@ def _edges(texts: DataFrame, field: np.ndarray) -> DataFrame:
         return (shared.value[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7)).astype(np.uint8))) & 1 == 1
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for found in found_edges(batches):
+            held.append(found)
+            size += found.num_rows
+            if size >= EDGES:
+                held = [added_up(held)]
+                size = held[0].num_rows
+                if size >= EDGES / 2:
+                    yield from held.pop().to_batches()
+                    size = 0
+        if held:
+            yield from added_up(held).to_batches()
+
+    def added_up(tables: list[pa.Table]) -> pa.Table:
+        total = pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("weight", "sum")])
+        return total.rename_columns({"weight_sum": "weight"}).select(["lang", "phrase", "weight"])
+
+    def found_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for pieces in _pieces(batches):
             words, size = pieces.words, len(pieces.words)
             goes_on = pieces.followed & may_be_frequent(pieces.pair_hashes())
@@ -156,9 +176,7 @@ def _edges(texts: DataFrame, field: np.ndarray) -> DataFrame:
             taken = [pieces.vocabulary.take(pc.if_else(pc.less(c, 0), None, c).combine_chunks()) for c in found.select(list(steps)).columns]
             phrases = pa.concat_arrays([pc.binary_join_element_wise(*taken, " ", null_handling="skip"), pa.array([""])])
             weights = np.append(np.asarray(found["count_all"]), size)
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(pieces.lang, len(weights)), phrases, pa.array(weights)], names=["lang", "phrase", "weight"]
-            )
+            yield pa.table({"lang": pa.repeat(pieces.lang, len(weights)), "phrase": phrases, "weight": weights})
 
     return texts.mapInArrow(edges, "lang string, phrase string, weight long")
 
@@ -175,10 +193,12 @@ def frequent_phrases(edges: DataFrame, min_count: int) -> DataFrame:
     return counts.filter((F.col("a") >= min_count) | (F.col("size") == 0))
 
 
-def scored_phrases(counts: DataFrame) -> DataFrame:
-    """Each phrase of two words or more that no longer phrase replaces, with the cut that explains it best."""
+def scored_phrases(counts: DataFrame, words: DataFrame) -> DataFrame:
+    """Each phrase of two words or more that no longer phrase replaces, with the cut that explains it best.
+
+    ``words`` has the number ``n`` of words of each language ``_lang``.
+    """
     whole = counts.filter("size > 1")
-    words = counts.filter("size = 0").selectExpr("lang AS _lang", "a AS n")
     part = lambda name: counts.select(F.col("lang").alias(f"{name}_lang"), F.col("phrase").alias(f"{name}_phrase"), F.col("a").alias(name))
     matches = lambda name: (F.col("lang") == F.col(f"{name}_lang")) & (F.col(f"{name}_words") == F.col(f"{name}_phrase"))
 
@@ -212,7 +232,8 @@ def collocations(
     scratch.drop(edges)
 
     best_first = [F.col("score").desc(), F.col("a").desc(), "phrase"]
-    scored = scored_phrases(counts).withColumn("_share", F.pmod(F.xxhash64("phrase"), F.lit(64)))
+    words = scratch.small(scratch.save(counts.filter("size = 0").selectExpr("lang AS _lang", "a AS n")))
+    scored = scored_phrases(counts, words).withColumn("_share", F.pmod(F.xxhash64("phrase"), F.lit(64)))
     # First the best of each share, so that no task ranks all phrases of a language.
     for group in (["lang", "_share"], ["lang"]):
         scored = scored.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*best_first))).filter(F.col("rank") <= limit)
