@@ -89,3 +89,10 @@ def any_span_escalations(
     return counted.filter(F.col("_own") & (F.col("Numero") >= min_count)).select(
         key, "message_id", F.col(time_col).alias("span_start"), "Numero"
     )
+
+
+def most_alarms(counts: DataFrame, limit: int = 10) -> DataFrame:
+    """The ``limit`` plates with most alarms in each window, ranked from 1; equal counts by plate, null plates left out."""
+    order = Window.partitionBy("window_start", "window_end").orderBy(F.col("Numero").desc(), "Matricula")
+    ranked = counts.filter(F.col("Matricula").isNotNull() & (F.col("Numero") > 0)).withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= limit).select("window_start", "window_end", "rank", "Matricula", "Numero")

@@ -28,14 +28,14 @@ from fleetwatch.sources.messages import table_path
 from fleetwatch.streaming import alerts, branches
 from fleetwatch.streaming.job import (
     StreamJobSettings,
-    file_sink,
     main,
-    topic_sink,
     output_counts,
     run_stream_job,
-    start_escalation_topic,
     start_ingest,
+    start_windows,
     stream_decoded,
+    table_sink,
+    topic_sink,
 )
 from fleetwatch.streaming.replay import DeliveryReplay, stream_messages
 
@@ -89,7 +89,7 @@ def _archive(spark: SparkSession, s: StreamJobSettings) -> None:
     start_ingest(spark, s).awaitTermination()
     rows = archive_rows(branches.readings_of(stream_decoded(spark, s)))
     rejects = branches.rejects_of(stream_decoded(spark, s))
-    written = [file_sink(df, s.table(name), s.checkpoint(name), ONCE, name) for df, name in ((rows, "vehicle"), (rejects, "rejects"))]
+    written = [table_sink(df, s, name) for df, name in ((rows, "vehicle"), (rejects, "rejects"))]
     for query in written:
         query.awaitTermination()
 
@@ -100,7 +100,7 @@ def alarm_notifications_stream(spark: SparkSession, folder: str) -> DataFrame:
     start_ingest(spark, s).awaitTermination()
     alarms = branches.readings_of(stream_decoded(spark, s)).filter(alarm_filter(s.rules))
     q1 = topic_sink(alarms.select(payloads.alarm_payload().alias("value")), s, "alarmas", "alarmas")
-    q2 = file_sink(archive_rows(alarms), s.table("alarm"), s.checkpoint("alarm"), ONCE, "alarm")
+    q2 = table_sink(archive_rows(alarms), s, "alarm")
     q1.awaitTermination()
     q2.awaitTermination()
     return sinks.read_topic(spark, s.table("alarmas"))
@@ -109,11 +109,8 @@ def alarm_notifications_stream(spark: SparkSession, folder: str) -> DataFrame:
 def escalations_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Windowed escalations as a stream, published to ``alarmas_top``; the escalation rows read back."""
     s = _settings(spark, folder, "escalation_stream")
-    q = file_sink(
-        branches.stream_escalations(_source(spark, s)), s.table("escalations"), s.checkpoint("escalations"), ONCE, "escalations"
-    )
-    q.awaitTermination()
-    start_escalation_topic(spark, s).awaitTermination()
+    start_ingest(spark, s).awaitTermination()
+    start_windows(spark, s).awaitTermination()
     return sinks.read_table(spark, s.table("escalations"), ESCALATION)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetwatch.sources import live_tables
 
 VERSION = "_version"
 
@@ -56,8 +57,11 @@ def table_exists(spark: SparkSession, target: str) -> bool:
     return spark.catalog.tableExists(target)
 
 
-def read_table(spark: SparkSession, target: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, target: str, schema: T.StructType | str | None = None, fmt: str = "parquet") -> DataFrame:
+    """A table by its folder or name; of a live table, the parts that are current."""
     if is_path(target):
+        if live_tables.is_live(spark, target):
+            return live_tables.read_parts(spark, target, schema, fmt)
         reader = spark.read.format(fmt)
         if schema is not None:
             reader = reader.schema(schema)
@@ -85,7 +89,7 @@ def publish_topic(df: DataFrame, target: str, fmt: str = "parquet", options: dic
 
 def read_topic(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """Payload texts of a file-backed topic."""
-    raw = spark.read.format(fmt).schema("value binary").load(target)
+    raw = read_table(spark, target, "value binary", fmt)
     return raw.select(F.col("value").cast("string").alias("value"))
 
 

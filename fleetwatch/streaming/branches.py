@@ -11,20 +11,21 @@ Redelivered messages are dropped in two different ways, depending on the branch:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.rules import STANDARD_RULES, any_rule
-from fleetwatch.functions.timestamps import utc_date
 from fleetwatch.operators.readings import decode_messages
 from fleetwatch.schemas import WIRE_NAMES
 
 WINDOW = "60 seconds"
 DELAY = "10 seconds"
+#: A time that stands in for a message when none arrives.
+TICK = "publish_time timestamp"
 
 
 def decoded_rows(envelope: DataFrame) -> DataFrame:
-    """Every delivered message with its outcome, typed wire fields and publish date.
+    """Every delivered message with its ``origin``, outcome and typed wire fields.
 
     Raw bytes are kept only for rejects (they are quarantined as sent); readings carry their
     typed fields instead, so the table stays about the size of the parsed readings.
@@ -32,13 +33,18 @@ def decoded_rows(envelope: DataFrame) -> DataFrame:
     return decode_messages(envelope).select(
         "message_id",
         "publish_time",
+        "origin",
         "outcome",
         F.when(F.col("outcome") != "reading", F.col("data")).alias("data"),
         *WIRE_NAMES,
-        utc_date(F.col("publish_time")).alias("publish_date"),
     )
 
 
+def publish_hour() -> Column:
+    """Hours from 1970 to the publication of a message."""
+    return F.coalesce(F.floor(F.unix_micros("publish_time") / F.lit(3_600_000_000)), F.lit(-1))
+
+
 def readings_of(decoded: DataFrame) -> DataFrame:
     """Valid readings of the decoded table."""
     return decoded.filter(F.col("outcome") == "reading").select("message_id", "publish_time", *WIRE_NAMES)
@@ -62,17 +68,15 @@ def _counts(windowed: DataFrame, rules) -> DataFrame:
     return windowed.groupBy("window", "Matricula").agg(F.count_if(any_rule(rules)).alias("Numero"))
 
 
-def escalations_from_readings(
-    readings: DataFrame,
-    rules=STANDARD_RULES,
-    window: str = WINDOW,
-    delay: str = DELAY,
-    min_count: int = 3,
-) -> DataFrame:
-    """Escalations from a stream of readings already free of redelivered copies."""
-    windowed = readings.withWatermark("publish_time", delay).withColumn("window", F.window("publish_time", window))
-    counts = _counts(windowed, rules)
-    return counts.filter(F.col("Numero") >= min_count).select(
+def closed_window_counts(readings: DataFrame, clock: DataFrame, rules=STANDARD_RULES, window: str = WINDOW, delay: str = DELAY) -> DataFrame:
+    """Alarms per plate and window, each once when its window closes, from readings free of copies.
+
+    Rows of ``clock`` only move time on.
+    """
+    events = readings.select("publish_time", "Matricula", any_rule(rules).alias("is_alarm"))
+    events = events.unionByName(clock.select("publish_time"), allowMissingColumns=True)
+    windowed = events.withWatermark("publish_time", delay).groupBy(F.window("publish_time", window), "Matricula")
+    return windowed.agg(F.count_if("is_alarm").alias("Numero")).filter(F.col("Numero") > 0).select(
         "Numero", "Matricula", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
     )
 

@@ -1,27 +1,28 @@
-"""The live drowsiness job: one message stream fanned out to five outputs.
-
-    messages -> decoded (each message once: outcome + typed fields, raw bytes for rejects)
-                 -> readings -> table vehicle
-                             -> alarms -> table alarm
-                                       -> topic alarmas
-                             -> escalations (per plate and 60 s window, >= 3 alarms) -> table
-                                                                                     -> topic alarmas_top
-                 -> rejects  -> quarantine table
-
-The raw stream is decoded once, by the ingest query, which merges each message id once into the
-``decoded`` table; every output streams from that table's files. Each query has its own
-checkpoint and is exactly-once on its own: file sinks commit through their metadata logs, file
-sources read only committed files, and a restart resumes each query from its checkpoint. Sources, sinks and thresholds are settings; run it with
+"""The live drowsiness job: one message stream fanned out to tables and topics.
+
+    messages, backlog -> decoded (each message once: outcome + typed fields, raw bytes for rejects)
+                          -> readings -> table vehicle
+                                      -> alarms -> table alarm
+                                                -> topic alarmas
+                                      -> alarms per plate and closed 60 s window -> table alarm_counts
+                                           -> >= 3 alarms -> table escalations, topic alarmas_top
+                                           -> the ten plates with most alarms -> table call_order
+                          -> rejects  -> quarantine table
+
+The raw stream is decoded once, by the ingest query, which takes in each message id once; every output
+streams from the ``decoded`` table. Messages that other jobs want in the live tables, such as a backfill,
+go through the same query by way of the ``backlog`` folder (:mod:`fleetwatch.streaming.upkeep`), so only one
+writer decides what is new. Each query has its own checkpoint and is exactly-once on its own: tables in
+folders are live tables (:mod:`fleetwatch.sources.live_tables`), which a micro-batch enters once, and a restart
+resumes each query from its checkpoint. Sources, sinks and thresholds are settings; run it with
 ``python -m fleetwatch.streaming.job --help``.
 """
 
 from __future__ import annotations
 
 import argparse
-import os
-import time
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,41 +32,18 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetwatch.functions import payloads
 from fleetwatch.functions.rules import STANDARD_RULES, alarm_filter, rules_from_table
 from fleetwatch.operators.readings import archive_rows
+from fleetwatch.operators.windows import most_alarms
 from fleetwatch.schemas import ARCHIVE, ENVELOPE, ESCALATION, READING
-from fleetwatch.sources import sinks
-from fleetwatch.sources.sinks import table_exists, topic_rows
+from fleetwatch.sources import live_tables, sinks
+from fleetwatch.sources.sinks import topic_rows
 from fleetwatch.streaming import branches
+from fleetwatch.streaming.job_settings import StreamJobSettings
 from fleetwatch.streaming.replay import stream_messages
+from fleetwatch.streaming.silence import SILENCE_SECONDS, watch_for_silence
 
 OUTPUTS = ["vehicle", "alarm", "alarmas", "rejects", "alarmas_top"]
 
 
-@dataclass
-class StreamJobSettings:
-    """Where the job reads and writes, and its thresholds."""
-
-    source: str  # folder the message files arrive in
-    output_root: str  # folder holding the output tables and topics
-    checkpoint_root: str  # shared folder for the per-output checkpoints
-    tables: dict = field(default_factory=dict)  # catalog names of outputs that are no folders, such as {"vehicle": "fleet.vehicle"}
-    source_pattern: str | None = None  # only files with this name pattern
-    source_format: str = "parquet"  # "kafka" to read from Kafka (connection in source_options)
-    source_options: dict = field(default_factory=dict)
-    topic_format: str = "parquet"  # "kafka" to publish to Kafka
-    topic_options: dict = field(default_factory=dict)
-    rules: tuple = STANDARD_RULES
-    window: str = branches.WINDOW
-    delay: str = branches.DELAY
-    min_count: int = 3
-    trigger: dict = field(default_factory=lambda: {"availableNow": True})
-
-    def table(self, name: str) -> str:
-        return self.tables.get(name) or os.path.join(self.output_root, name)
-
-    def checkpoint(self, name: str) -> str:
-        return os.path.join(self.checkpoint_root, name)
-
-
 def _unique(name: str) -> str:
     """A query name for monitoring; active queries of one session need distinct names."""
     return f"{name}-{uuid.uuid4().hex[:8]}"
@@ -86,6 +64,19 @@ def file_sink(df: DataFrame, target: str, checkpoint: str, trigger: dict, name:
     return writer.start(target) if sinks.is_path(target) else writer.toTable(target)
 
 
+def table_sink(df: DataFrame, settings: StreamJobSettings, name: str) -> StreamingQuery:
+    """Append a stream to one of the job's tables: a live table in a folder, or a named table."""
+    target = settings.table(name)
+    if not sinks.is_path(target):
+        return file_sink(df, target, settings.checkpoint(name), settings.trigger, name)
+    return each_batch(df, lambda batch, batch_id: live_tables.append_batch(batch, target, batch_id), settings, name)
+
+
+def each_batch(df: DataFrame, handle: Callable[[DataFrame, int], None], settings: StreamJobSettings, name: str) -> StreamingQuery:
+    writer = df.writeStream.foreachBatch(handle).option("checkpointLocation", settings.checkpoint(name))
+    return writer.queryName(_unique(name)).trigger(**settings.trigger).start()
+
+
 def topic_sink(df: DataFrame, settings: StreamJobSettings, topic: str, name: str) -> StreamingQuery:
     """Publish the ``value`` payloads of a stream to a topic (Kafka, or a file-backed topic folder)."""
     out = df.select(topic_rows(F.col("value")))
@@ -108,40 +99,93 @@ def _source(spark: SparkSession, settings: StreamJobSettings) -> DataFrame:
     )
 
 
+#: Where a message came from: the message source, a backfill of missed ones, or the repair of a rejected one.
+LIVE, BACKFILL, REPAIR = "live", "backfill", "repair"
+BACKLOG = T.StructType([*ENVELOPE.fields, T.StructField("origin", T.StringType(), True)])
+#: Files of the backlog that one micro-batch takes in.
+BACKLOG_FILES = 1000
+
 DECODED = T.StructType(
     [
         T.StructField("message_id", T.LongType(), True),
         T.StructField("publish_time", T.TimestampType(), True),
+        T.StructField("origin", T.StringType(), True),
         T.StructField("outcome", T.StringType(), True),
         T.StructField("data", T.BinaryType(), True),
     ]
     + READING.fields[2:]
-    + [T.StructField("publish_date", T.DateType(), True)]
 )
+SEEN = "message_id long, repaired boolean"
 
 
 def start_ingest(spark: SparkSession, settings: StreamJobSettings) -> StreamingQuery:
-    """Decode the message stream once and merge each message id once into the ``decoded`` table.
+    """Decode the messages of the source and the backlog once, each message id into the ``decoded`` table once.
 
-    A copy is recognised however late it comes, because it shares its publish date with the first.
-    A micro-batch that is run again after a failure adds only what is missing.
+    A copy is recognised however late it comes, by the ids kept for its hour of publication, which it
+    shares with the first. The repaired form of a rejected message counts as a message of its own.
     """
     s = settings
+    decoded, seen = s.table("decoded"), s.table("seen")
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        keyed = batch.withColumns({"repaired": F.col("origin") == REPAIR, "hour": branches.publish_hour()})
+        incoming = keyed.dropDuplicates(["message_id", "repaired"]).persist()
+        try:
+            hours = {f"hour={row.hour}" for row in incoming.select("hour").distinct().collect()}
+            known = live_tables.read_folders(session, seen, hours, SEEN)
+            new = incoming.join(known, sinks.key_match(incoming, known, ["message_id", "repaired"]), "left_anti")
+            live_tables.append_batch(new.select(*DECODED.fieldNames()), decoded, batch_id)
+        finally:
+            incoming.unpersist()
+        # The ids follow the rows. If this is cut short, the micro-batch is run again and finds its rows in place.
+        added = live_tables.read_batch(session, decoded, batch_id, DECODED)
+        ids = added.select("message_id", (F.col("origin") == REPAIR).alias("repaired"), branches.publish_hour().alias("hour"))
+        ids.write.partitionBy("hour").mode("append").parquet(seen)
+
+    backlog = spark.readStream.schema(BACKLOG).option("maxFilesPerTrigger", BACKLOG_FILES).parquet(f"{s.table('backlog')}/part=*")
+    messages = _source(spark, s).withColumn("origin", F.lit(LIVE)).unionByName(backlog)
+    return each_batch(branches.decoded_rows(messages), take_in, s, "decoded")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        sinks.merge_new_keys(batch.sparkSession, batch, s.table("decoded"), ["message_id"], partition_col="publish_date")
 
-    decoded = branches.decoded_rows(_source(spark, s)).writeStream.foreachBatch(merge)
-    return decoded.option("checkpointLocation", s.checkpoint("decoded")).queryName(_unique("decoded")).trigger(**s.trigger).start()
+def stream_decoded(spark: SparkSession, settings: StreamJobSettings) -> DataFrame:
+    """The rows of the ``decoded`` table as a stream. It may start before the table does."""
+    return spark.readStream.schema(DECODED).parquet(f"{settings.table('decoded')}/{live_tables.AS_WRITTEN}")
 
 
-def stream_decoded(spark: SparkSession, settings: StreamJobSettings) -> DataFrame:
-    """The rows of the ``decoded`` table as a stream."""
-    return spark.readStream.schema(DECODED).parquet(settings.table("decoded"))
+def start_windows(spark: SparkSession, settings: StreamJobSettings) -> StreamingQuery:
+    """Count alarms per plate and window; when a window closes, store its counts, escalate and rank.
+
+    Time also moves on by the ticks of the ``clock`` folder, which stand in for messages when none arrive.
+    Messages from the backlog are not counted: they are late, and newer ones would close open windows.
+    """
+    s = settings
+    readings = branches.readings_of(stream_decoded(spark, s).filter(F.col("origin") == LIVE))
+    clock = spark.readStream.schema(branches.TICK).parquet(f"{s.checkpoint('clock')}/*")
+    counts = branches.closed_window_counts(readings, clock, s.rules, s.window, s.delay)
+
+    def close(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        live_tables.append_batch(batch, s.table("alarm_counts"), batch_id)
+        closed = live_tables.read_batch(session, s.table("alarm_counts"), batch_id, ESCALATION)
+        escalated = closed.filter(F.col("Numero") >= s.min_count)
+        live_tables.append_batch(escalated, s.table("escalations"), batch_id)
+        publish_batch(escalated.select(payloads.escalation_payload().alias("value")), s, "alarmas_top", batch_id)
+        live_tables.append_batch(most_alarms(closed), s.table("call_order"), batch_id)
+
+    return each_batch(counts, close, s, "escalations")
+
+
+def publish_batch(notifications: DataFrame, settings: StreamJobSettings, topic: str, batch_id: int) -> None:
+    """Send the payloads of a micro-batch: once to a topic in a folder, at least once to Kafka."""
+    if settings.topic_format == "kafka":
+        sinks.publish_topic(notifications, topic, "kafka", settings.topic_options)
+    else:
+        live_tables.append_batch(notifications.select(topic_rows(F.col("value"))), settings.table(topic), batch_id, settings.topic_format)
 
 
 def start_outputs(spark: SparkSession, settings: StreamJobSettings) -> dict[str, StreamingQuery]:
-    """Start the outputs that stream from the committed rows of the ``decoded`` table."""
+    """Start the outputs that stream from the ``decoded`` table."""
     s = settings
 
     def readings() -> DataFrame:
@@ -150,68 +194,40 @@ def start_outputs(spark: SparkSession, settings: StreamJobSettings) -> dict[str,
     def alarms() -> DataFrame:
         return readings().filter(alarm_filter(s.rules))
 
-    rejects = branches.rejects_of(stream_decoded(spark, s))
     return {
-        "vehicle": file_sink(archive_rows(readings()), s.table("vehicle"), s.checkpoint("vehicle"), s.trigger, "vehicle"),
-        "alarm": file_sink(archive_rows(alarms()), s.table("alarm"), s.checkpoint("alarm"), s.trigger, "alarm"),
+        "vehicle": table_sink(archive_rows(readings()), s, "vehicle"),
+        "alarm": table_sink(archive_rows(alarms()), s, "alarm"),
         "alarmas": topic_sink(alarms().select(payloads.alarm_payload().alias("value")), s, "alarmas", "alarmas"),
-        "rejects": file_sink(rejects, s.table("rejects"), s.checkpoint("rejects"), s.trigger, "rejects"),
-        "escalations": file_sink(
-            branches.escalations_from_readings(readings(), s.rules, s.window, s.delay, s.min_count),
-            s.table("escalations"), s.checkpoint("escalations"), s.trigger, "escalations",
-        ),
+        "rejects": table_sink(branches.rejects_of(stream_decoded(spark, s)), s, "rejects"),
+        "escalations": start_windows(spark, s),
     }
 
 
-def start_escalation_topic(spark: SparkSession, settings: StreamJobSettings) -> StreamingQuery:
-    """Publish escalation notifications from the committed rows of the escalation table."""
-    committed = spark.readStream.schema(ESCALATION).parquet(settings.table("escalations"))
-    return topic_sink(
-        committed.select(payloads.escalation_payload().alias("value")), settings, "alarmas_top", "alarmas_top"
-    )
-
-
 def run_stream_job(spark: SparkSession, settings: StreamJobSettings) -> dict[str, StreamingQuery]:
     """Run all queries. With an ``availableNow`` trigger this returns once the input is consumed.
 
-    Each stage streams from the committed output of the one before it, so with a finite
-    trigger the stages run in order; with a processing-time trigger they all run continuously.
+    The outputs stream from what the ingest query has taken in, so with such a trigger they run after it;
+    with a processing-time trigger all run continuously.
     """
     finite = "availableNow" in settings.trigger or "once" in settings.trigger
     queries = {"decoded": start_ingest(spark, settings)}
     if finite:
         queries["decoded"].awaitTermination()
-    else:
-        _wait_for_folder(spark, settings.table("decoded"))
     queries.update(start_outputs(spark, settings))
     if finite:
-        for q in queries.values():
-            q.awaitTermination()
-    else:
-        _wait_for_folder(spark, settings.table("escalations"))
-    queries["alarmas_top"] = start_escalation_topic(spark, settings)
-    if finite:
-        queries["alarmas_top"].awaitTermination()
+        for query in queries.values():
+            query.awaitTermination()
     return queries
 
 
-def _wait_for_folder(spark: SparkSession, path: str, timeout_s: float = 600.0) -> None:
-    """Wait until a file sink has created its output folder, so a downstream stream can read it."""
-    deadline = time.time() + timeout_s
-    while not table_exists(spark, path):
-        if time.time() > deadline:
-            raise TimeoutError(f"{path} was not created within {timeout_s} s")
-        time.sleep(1.0)
-
-
 def output_counts(spark: SparkSession, settings: StreamJobSettings) -> DataFrame:
     """Row count of each output after a run (one row per output), computed by Spark."""
     frames = {
         "vehicle": sinks.read_table(spark, settings.table("vehicle"), ARCHIVE),
         "alarm": sinks.read_table(spark, settings.table("alarm"), ARCHIVE),
         "alarmas": spark.read.schema("value binary").parquet(settings.table("alarmas")),
-        "rejects": spark.read.schema(ENVELOPE).parquet(settings.table("rejects")),
-        "alarmas_top": spark.read.schema("value binary").parquet(settings.table("alarmas_top")),
+        "rejects": sinks.read_table(spark, settings.table("rejects"), ENVELOPE),
+        "alarmas_top": sinks.read_table(spark, settings.table("alarmas_top"), "value binary"),
     }
     parts = [frames[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("output"), "row_count") for n in OUTPUTS]
     out = parts[0]
@@ -237,6 +253,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--delay", default=branches.DELAY)
     parser.add_argument("--min-count", type=int, default=3)
     parser.add_argument("--processing-time", default=None, help="e.g. '10 seconds'; default: consume what is there and stop")
+    parser.add_argument("--silence", type=float, default=SILENCE_SECONDS, help="seconds without a message after which open windows close")
     parser.add_argument(
         "--shuffle-partitions", type=int, default=None,
         help="state and shuffle partitions; fixed in the checkpoints at the first start, so size it for the cluster",
@@ -264,7 +281,7 @@ def main(argv: list[str] | None = None) -> None:
     )
     queries = run_stream_job(spark, settings)
     if "processingTime" in trigger:
-        spark.streams.awaitAnyTermination()
+        watch_for_silence(spark, queries, settings, args.silence)
     for q in queries.values():
         q.stop()
 
