@@ -39,6 +39,29 @@ def _value_col(name: str) -> str:
     return f"_v_{name}"
 
 
+def outside_strings(text: str, pattern: str, replacement: str) -> str:
+    """SQL that replaces ``pattern`` in a JSON text, but not inside its strings."""
+    quoted = lambda value: "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    pieces = f"regexp_extract_all({text}, {quoted(STRING_OR_REST)}, 0)"
+    changed = f"if(startswith(piece, '\"'), piece, regexp_replace(piece, {quoted(pattern)}, {quoted(replacement)}))"
+    return f"array_join(transform({pieces}, piece -> {changed}), '')"
+
+
+#: A JSON string, or what stands between two of them.
+STRING_OR_REST = r'"(?:[^"\\]|\\.)*+"|[^"]+|"'
+NUMBER = r"-?[0-9][0-9.eE+-]*"
+
+
+def _value_sql(name: str, kind: str) -> str:
+    """A member in its wire type. The parser keeps numbers with an exponent as doubles, so these are read as text."""
+    value = f"try_variant_get({_member_col(name)}, '$', '{_TARGET[kind]}')"
+    if kind != "number":
+        return value
+    as_text = f"try_parse_json({outside_strings(TEXT, NUMBER, '"$0"')})"
+    exact = f"try_variant_get({as_text}, '$.{name}', '{_TARGET[kind]}')"
+    return f"CASE WHEN schema_of_variant({_member_col(name)}) = 'DOUBLE' THEN {exact} ELSE {value} END"
+
+
 _TARGET = {"string": "string", "number": "decimal(38,9)", "flag": "boolean"}
 
 
@@ -78,10 +101,29 @@ def decode_stages(messages):
     return _barrier(
         staged,
         *[f"schema_of_variant({_member_col(name)}) AS {_type_col(name)}" for name in WIRE_NAMES],
-        *[f"try_variant_get({_member_col(n)}, '$', '{_TARGET[k]}') AS {_value_col(n)}" for n, k in WIRE_FIELDS],
+        *[f"{_value_sql(n, k)} AS {_value_col(n)}" for n, k in WIRE_FIELDS],
     )
 
 
+def repaired_members_sql() -> str:
+    """SQL for a JSON object of the wire keys of a parsed document, with values of a clear meaning in their wire type.
+
+    A flag sent as 1 or 0 is true or false, and a text where a number belongs is null. Others are as sent.
+    """
+    members = []
+    for name, kind in WIRE_FIELDS:
+        member, sent = _member_col(name), _type_col(name)
+        value = f"to_json({member})"
+        if kind == "flag":
+            flag = f"try_variant_get({member}, '$', 'decimal(38,9)')"
+            value = f"CASE WHEN {sent} NOT IN ('STRING', 'BOOLEAN') AND {flag} IN (0, 1) THEN CAST({flag} = 1 AS STRING) ELSE {value} END"
+        elif kind == "number":
+            value = f"CASE WHEN {sent} = 'STRING' AND {_value_col(name)} IS NULL THEN 'null' "
+            value += f"WHEN {sent} = 'DOUBLE' AND {_value_col(name)} IS NOT NULL THEN CAST({_value_col(name)} AS STRING) ELSE to_json({member}) END"
+        members.append(f"CASE WHEN {member} IS NOT NULL THEN concat('\"{name}\":', {value}) END")
+    return f"concat('{{', concat_ws(',', {', '.join(members)}), '}}')"
+
+
 def _field_ok_sql(name: str, kind: str) -> str:
     t = _type_col(name)
     absent_or_null = f"({t} IS NULL OR {t} = 'VOID')"

@@ -11,13 +11,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from fleetwatch.plans import jobs, streams
+from fleetwatch.plans import jobs, streams, upkeep
 from fleetwatch.session import ensure_checkpoint_dir, input_bytes, size_shuffles
 from fleetwatch.sources.messages import table_path
 
 
-# Inputs shared by the jobs rather than jobs of their own.
-INPUTS = {"messages", "decoded", "readings", "alarms", "archive"}
+# Inputs and steps shared by the jobs rather than jobs of their own.
+INPUTS = {"messages", "decoded", "readings", "alarms", "archive", "job_settings", "archive_in_chunks"}
 # Jobs whose function name differs from the job name (to avoid shadowing an import).
 ALIASES = {"read_messages_job": "read_messages"}
 
@@ -25,7 +25,7 @@ ALIASES = {"read_messages_job": "read_messages"}
 def available() -> dict:
     """Jobs by name: every public function of the job modules taking (spark, folder)."""
     found = {}
-    for module in (jobs, streams):
+    for module in (jobs, streams, upkeep):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (

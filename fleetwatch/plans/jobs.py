@@ -22,6 +22,7 @@ from fleetwatch.operators import quality as quality_ops
 from fleetwatch.operators import readings as reading_ops
 from fleetwatch.operators import sequences as sequence_ops
 from fleetwatch.operators import sketches as sketch_ops
+from fleetwatch.operators import throttle as throttle_ops
 from fleetwatch.operators import tuning as tuning_ops
 from fleetwatch.operators import windows as window_ops
 from fleetwatch.schemas import ARCHIVE, ARCHIVE_NAMES, WIRE_NAMES
@@ -270,6 +271,14 @@ def publish_notifications(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def throttled_alarm_notifications(spark: SparkSession, folder: str, pause_seconds: float = 300) -> DataFrame:
+    """Alarms notified at most once per plate and pause, published to topic ``alarmas``, with how many were held back."""
+    raised = _shared(spark, alarms(spark, folder), "throttle")
+    notified = sinks.materialize(spark, throttle_ops.throttled_alarms(raised, pause_seconds), scratch_path(spark, "notified"))
+    sinks.publish_topic(output_ops.alarm_notifications(raised.join(notified.select("message_id"), "message_id", "left_semi")), scratch_path(spark, "alarmas"))
+    return notified
+
+
 # ---------------------------------------------------------------- sequences
 
 

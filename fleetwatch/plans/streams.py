@@ -11,14 +11,14 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetwatch.functions import payloads
 from fleetwatch.functions.rules import alarm_filter
 from fleetwatch.operators.outputs import publish_readings
-from fleetwatch.operators.readings import archive_rows, decode_messages
+from fleetwatch.operators.readings import archive_rows
 from fleetwatch.plans.backfill import run_backfill
 from fleetwatch.plans.jobs import MESSAGES, RULES_TABLE, archive, messages
 from fleetwatch.schemas import ARCHIVE, ESCALATION, READING
@@ -48,7 +48,7 @@ LAST_READING = T.StructType(
 PATTERN = f"{MESSAGES}.parquet"
 
 
-def _settings(spark: SparkSession, folder: str, label: str, **kw) -> StreamJobSettings:
+def job_settings(spark: SparkSession, folder: str, label: str, **kw) -> StreamJobSettings:
     root = scratch_path(spark, label)
     return StreamJobSettings(
         source=folder,
@@ -65,21 +65,21 @@ def _source(spark: SparkSession, s: StreamJobSettings) -> DataFrame:
 
 def drowsiness_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole live job over the message table as a stream; row count per output."""
-    s = _settings(spark, folder, "stream_job")
+    s = job_settings(spark, folder, "stream_job")
     run_stream_job(spark, s)
     return output_counts(spark, s)
 
 
 def drowsiness_batch_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The same fan-out as one batch over the whole table; row count per output."""
-    s = _settings(spark, folder, "backfill")
+    s = job_settings(spark, folder, "backfill")
     run_backfill(spark, messages(spark, folder), s)
     return output_counts(spark, s)
 
 
 def archive_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream readings into table ``vehicle`` (rejects quarantined alongside); read ``vehicle`` back."""
-    s = _settings(spark, folder, "archive_stream")
+    s = job_settings(spark, folder, "archive_stream")
     _archive(spark, s)
     return sinks.read_table(spark, s.table("vehicle"), ARCHIVE)
 
@@ -96,7 +96,7 @@ def _archive(spark: SparkSession, s: StreamJobSettings) -> None:
 
 def alarm_notifications_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream alarm notifications to topic ``alarmas`` and alarms to table ``alarm``; read the topic back."""
-    s = _settings(spark, folder, "alarm_stream")
+    s = job_settings(spark, folder, "alarm_stream")
     start_ingest(spark, s).awaitTermination()
     alarms = branches.readings_of(stream_decoded(spark, s)).filter(alarm_filter(s.rules))
     q1 = topic_sink(alarms.select(payloads.alarm_payload().alias("value")), s, "alarmas", "alarmas")
@@ -108,7 +108,7 @@ def alarm_notifications_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def escalations_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Windowed escalations as a stream, published to ``alarmas_top``; the escalation rows read back."""
-    s = _settings(spark, folder, "escalation_stream")
+    s = job_settings(spark, folder, "escalation_stream")
     start_ingest(spark, s).awaitTermination()
     start_windows(spark, s).awaitTermination()
     return sinks.read_table(spark, s.table("escalations"), ESCALATION)
@@ -116,7 +116,7 @@ def escalations_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def escalations_early_alert(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per (plate, window) as soon as it reaches three alarms; the alerts read back."""
-    s = _settings(spark, folder, "early_alert")
+    s = job_settings(spark, folder, "early_alert")
     counts = branches.stream_window_counts_updates(_source(spark, s))
     alerts.start_early_alerts(spark, counts, s.table("early_alerts"), s.checkpoint("early_alerts"), ONCE).awaitTermination()
     topic_sink(alerts.early_alert_payloads(spark, s.table("early_alerts")), s, "alarmas_top_early", "early_topic").awaitTermination()
@@ -126,7 +126,7 @@ def escalations_early_alert(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_reading_per_plate(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state table: each plate's latest reading and its reading count, upserted per micro-batch."""
-    s = _settings(spark, folder, "last_reading")
+    s = job_settings(spark, folder, "last_reading")
     start_ingest(spark, s).awaitTermination()
     q = alerts.start_current_state(
         spark, branches.latest_per_plate(branches.readings_of(stream_decoded(spark, s))), s.table("last_reading"),
@@ -136,8 +136,8 @@ def last_reading_per_plate(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_upserted(spark, s.table("last_reading"), ["Matricula"]).select(*LAST_READING.fieldNames())
 
 
-def stream_restart_exactly_once(spark: SparkSession, folder: str, chunks: int = 5) -> DataFrame:
-    """Deliver the table in chunks, restarting the archive stream from its checkpoint after each."""
+def archive_in_chunks(spark: SparkSession, folder: str, chunks: int) -> StreamJobSettings:
+    """Archive the table in ``chunks`` micro-batches, restarting the stream from its checkpoint after each."""
     root = scratch_path(spark, "restart")
     inbox = os.path.join(root, "inbox")
     replay = DeliveryReplay(spark, table_path(folder, MESSAGES), chunks)
@@ -145,6 +145,12 @@ def stream_restart_exactly_once(spark: SparkSession, folder: str, chunks: int =
     for i in range(chunks):
         replay.write_chunk(i, inbox)
         _archive(spark, s)
+    return s
+
+
+def stream_restart_exactly_once(spark: SparkSession, folder: str, chunks: int = 5) -> DataFrame:
+    """Deliver the table in chunks, restarting the archive stream from its checkpoint after each."""
+    s = archive_in_chunks(spark, folder, chunks)
     return sinks.read_table(spark, s.table("vehicle"), ARCHIVE)
 
 
@@ -178,41 +184,3 @@ def live_job_from_command_line(spark: SparkSession, folder: str) -> DataFrame:
         "--vehicle-table", tables["vehicle"], "--alarm-table", tables["alarm"],
     ])
     return rebuilt_tables(spark, s)
-
-
-def watermark_dropped_rows(
-    spark: SparkSession, folder: str, chunks: int = 10, delay_seconds: int = 10, window_seconds: int = 60
-) -> DataFrame:
-    """Readings the windowed escalation drops as late, per micro-batch of a chunked replay.
-
-    With the table delivered in ``chunks`` consecutive micro-batches, the watermark during
-    batch k is the latest publish time of the readings in batches before k, minus the delay.
-    A reading is dropped when its window ended at or before that watermark. This computes the
-    report in batch, from the delivery order alone.
-    """
-    replay = DeliveryReplay(spark, table_path(folder, MESSAGES), chunks)
-    edges = replay._edges
-    chunk_of = F.lit(0)
-    for i, edge in enumerate(edges[1:-1], start=1):
-        chunk_of = F.when(F.col("_seq") > F.lit(edge), F.lit(i)).otherwise(chunk_of)
-    delivered = decode_messages(replay._seq.withColumn("micro_batch", chunk_of).drop("_seq"))
-    readings = delivered.filter(F.col("outcome") == "reading").select("micro_batch", "publish_time")
-    per_batch = readings.groupBy("micro_batch").agg(F.max("publish_time").alias("_max_time"), F.count(F.lit(1)).alias("readings"))
-    earlier = Window.orderBy("micro_batch").rowsBetween(Window.unboundedPreceding, -1)
-    # per_batch holds one row per micro-batch (``chunks`` rows), so this window is tiny.
-    marks = per_batch.select(
-        "micro_batch",
-        "readings",
-        (F.max("_max_time").over(earlier) - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("watermark"),
-    )
-    window_end = F.window("publish_time", f"{window_seconds} seconds").end
-    late = readings.join(F.broadcast(marks.select("micro_batch", "watermark")), "micro_batch").filter(
-        F.col("watermark").isNotNull() & (window_end <= F.col("watermark"))
-    )
-    dropped = late.groupBy("micro_batch").agg(F.count(F.lit(1)).alias("dropped_rows"))
-    return marks.join(dropped, "micro_batch", "left").select(
-        F.col("micro_batch").cast("long"),
-        "watermark",
-        "readings",
-        F.coalesce("dropped_rows", F.lit(0)).alias("dropped_rows"),
-    )

@@ -14,6 +14,7 @@ Run one rewrite of a table at a time. The stream may go on meanwhile.
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -111,6 +112,12 @@ def append_batch(rows: DataFrame, table: str, batch_id: int, fmt: str = "parquet
         _publish(rows, table, Part(batch_id, batch_id), fmt)
 
 
+def add_part(rows: DataFrame, table: str) -> None:
+    """Append rows to a table that batch jobs feed and no stream appends to."""
+    now = time.time_ns()
+    _publish(rows, table, Part(now, now), "parquet")
+
+
 def _replace(spark: SparkSession, table: str, old: list[Part], rows: DataFrame) -> None:
     size = sum(_bytes(spark, table, part) for part in old)
     merged = Part(old[0].first, old[-1].last, max(part.revision for part in old) + 1)
@@ -137,24 +144,41 @@ def compact(spark: SparkSession, table: str, large: int = LARGE_PART_BYTES) -> N
     """
     set_aside_replaced(spark, table)
     run: list[Part] = []
-    for part in [*current_parts(spark, table), None]:
-        if part is not None and _bytes(spark, table, part) < large:
+    for part in current_parts(spark, table):
+        small = _bytes(spark, table, part) < large
+        # Only micro-batches without a gap: a merged part stands for all those in its range.
+        if small and run and part.first == run[-1].last + 1:
             run.append(part)
             continue
-        if len(run) > 1:
-            _replace(spark, table, run, read_parts(spark, table, parts=run))
-        run = []
+        _merge(spark, table, run)
+        run = [part] if small else []
+    _merge(spark, table, run)
+
+
+def _merge(spark: SparkSession, table: str, parts: list[Part]) -> None:
+    if len(parts) > 1:
+        _replace(spark, table, parts, read_parts(spark, table, parts=parts))
 
 
-def remove_rows(spark: SparkSession, table: str, unwanted: Column) -> None:
-    """Rewrite the parts that hold ``unwanted`` rows without them. Rows for which the condition is null stay."""
+def remove_rows(spark: SparkSession, table: str, unwanted: Column | DataFrame) -> None:
+    """Rewrite the parts that hold unwanted rows without them; other parts are not touched.
+
+    ``unwanted`` is a condition, or a table of keys: rows that match one in all its columns go.
+    """
     set_aside_replaced(spark, table)
     parts = current_parts(spark, table)
     if not parts:
         return
-    unwanted = F.coalesce(unwanted, F.lit(False))
     part_of_row = F.regexp_extract(F.input_file_name(), NAME.pattern, 0)
-    touched = {row[0] for row in read_parts(spark, table).filter(unwanted).select(part_of_row).distinct().collect()}
+    touched = {row[0] for row in _split(read_parts(spark, table).withColumn("_part", part_of_row), unwanted)[0].select("_part").distinct().collect()}
     for part in parts:
         if part.name in touched:
-            _replace(spark, table, [part], read_parts(spark, table, parts=[part]).filter(~unwanted))
+            _replace(spark, table, [part], _split(read_parts(spark, table, parts=[part]), unwanted)[1])
+
+
+def _split(rows: DataFrame, unwanted: Column | DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that go and those that stay."""
+    if isinstance(unwanted, DataFrame):
+        return rows.join(unwanted, unwanted.columns, "left_semi"), rows.join(unwanted, unwanted.columns, "left_anti")
+    goes = F.coalesce(unwanted, F.lit(False))
+    return rows.filter(goes), rows.filter(~goes)

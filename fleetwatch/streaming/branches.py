@@ -13,16 +13,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetwatch.functions.rules import STANDARD_RULES, any_rule
 from fleetwatch.operators.readings import decode_messages
-from fleetwatch.schemas import WIRE_NAMES
+from fleetwatch.schemas import READING, WIRE_NAMES
 
 WINDOW = "60 seconds"
 DELAY = "10 seconds"
+#: Where a message came from: the message source, a backfill of missed ones, or the repair of a rejected one.
+LIVE, BACKFILL, REPAIR = "live", "backfill", "repair"
 #: A time that stands in for a message when none arrives.
 TICK = "publish_time timestamp"
 
+DECODED = T.StructType(
+    [
+        T.StructField("message_id", T.LongType(), True),
+        T.StructField("publish_time", T.TimestampType(), True),
+        T.StructField("origin", T.StringType(), True),
+        T.StructField("outcome", T.StringType(), True),
+        T.StructField("data", T.BinaryType(), True),
+    ]
+    + READING.fields[2:]
+)
+
 
 def decoded_rows(envelope: DataFrame) -> DataFrame:
     """Every delivered message with its ``origin``, outcome and typed wire fields.

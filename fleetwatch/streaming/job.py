@@ -33,10 +33,11 @@ from fleetwatch.functions import payloads
 from fleetwatch.functions.rules import STANDARD_RULES, alarm_filter, rules_from_table
 from fleetwatch.operators.readings import archive_rows
 from fleetwatch.operators.windows import most_alarms
-from fleetwatch.schemas import ARCHIVE, ENVELOPE, ESCALATION, READING
+from fleetwatch.schemas import ARCHIVE, ENVELOPE, ESCALATION
 from fleetwatch.sources import live_tables, sinks
 from fleetwatch.sources.sinks import topic_rows
 from fleetwatch.streaming import branches
+from fleetwatch.streaming.branches import DECODED, LIVE, REPAIR
 from fleetwatch.streaming.job_settings import StreamJobSettings
 from fleetwatch.streaming.replay import stream_messages
 from fleetwatch.streaming.silence import SILENCE_SECONDS, watch_for_silence
@@ -99,22 +100,10 @@ def _source(spark: SparkSession, settings: StreamJobSettings) -> DataFrame:
     )
 
 
-#: Where a message came from: the message source, a backfill of missed ones, or the repair of a rejected one.
-LIVE, BACKFILL, REPAIR = "live", "backfill", "repair"
 BACKLOG = T.StructType([*ENVELOPE.fields, T.StructField("origin", T.StringType(), True)])
 #: Files of the backlog that one micro-batch takes in.
 BACKLOG_FILES = 1000
 
-DECODED = T.StructType(
-    [
-        T.StructField("message_id", T.LongType(), True),
-        T.StructField("publish_time", T.TimestampType(), True),
-        T.StructField("origin", T.StringType(), True),
-        T.StructField("outcome", T.StringType(), True),
-        T.StructField("data", T.BinaryType(), True),
-    ]
-    + READING.fields[2:]
-)
 SEEN = "message_id long, repaired boolean"
 
 
@@ -143,7 +132,7 @@ def start_ingest(spark: SparkSession, settings: StreamJobSettings) -> StreamingQ
         ids = added.select("message_id", (F.col("origin") == REPAIR).alias("repaired"), branches.publish_hour().alias("hour"))
         ids.write.partitionBy("hour").mode("append").parquet(seen)
 
-    backlog = spark.readStream.schema(BACKLOG).option("maxFilesPerTrigger", BACKLOG_FILES).parquet(f"{s.table('backlog')}/part=*")
+    backlog = spark.readStream.schema(BACKLOG).option("maxFilesPerTrigger", BACKLOG_FILES).parquet(f"{s.table('backlog')}/{live_tables.AS_WRITTEN}")
     messages = _source(spark, s).withColumn("origin", F.lit(LIVE)).unionByName(backlog)
     return each_batch(branches.decoded_rows(messages), take_in, s, "decoded")
 

@@ -3,19 +3,20 @@
 A window closes when later messages show that its time is over. If none arrive, the alarms of the last minute
 would wait for the next message. After a set time without any, a tick is written to the job's ``clock``
 folder, which the window query reads like a message: just late enough to close the windows that hold
-readings, and no others. A tick remains there, so after a restart it is neither forgotten nor repeated.
+readings, and no others. Which these are is read from the stored messages, so it holds after a restart too.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwatch.sources import sinks
-from fleetwatch.streaming.branches import TICK
+from fleetwatch.streaming.branches import DECODED, LIVE, TICK
 from fleetwatch.streaming.job_settings import StreamJobSettings
 
 SILENCE_SECONDS = 30.0
@@ -38,35 +39,35 @@ class SilenceWatch:
         batches = [max((p.batchId for p in query.recentProgress if p.numInputRows), default=-1) for query in self.watched]
         if batches != self.last_batches or any(query.status["isDataAvailable"] for query in self.watched):
             self.last_batches, self.since = batches, time.monotonic()
-        if time.monotonic() - self.since < self.silence:
-            return False
-        self.since = time.monotonic()
-        return self._tick()
+        return time.monotonic() - self.since >= self.silence and self._tick()
 
     def _tick(self) -> bool:
-        progress = self.windows.lastProgress
-        watermark = progress and progress.eventTime.get("watermark")
-        if not watermark or watermark.startswith("1970-01-01T00:00:00"):
-            return False
         s, clock = self.settings, self.settings.checkpoint("clock")
+        if not sinks.table_exists(self.spark, s.table("decoded")):
+            return False
         delay = F.expr(f"INTERVAL {s.delay}")
-        newest = self.spark.range(1).select((F.lit(watermark).cast("timestamp") + delay).alias("newest"))
+        newest = sinks.read_table(self.spark, s.table("decoded"), DECODED).filter(f"outcome = 'reading' AND origin = '{LIVE}'")
         if sinks.table_exists(self.spark, clock):
             ticks = self.spark.read.schema(TICK).option("recursiveFileLookup", "true").parquet(clock)
-            newest = newest.join(ticks, F.col("publish_time") >= F.col("newest"), "left_anti")
+            closed_until = ticks.agg(F.max("publish_time") - delay).first()[0]
+            newest = newest.filter(F.col("publish_time") >= closed_until)
+        newest = newest.agg(F.max("publish_time").alias("newest")).filter("newest IS NOT NULL")
         due = newest.select((F.window("newest", s.window).end + delay).alias("publish_time")).collect()
         if due:
-            name = f"{clock}/{due[0].publish_time:%Y%m%dT%H%M%S%f}"
-            self.spark.createDataFrame(due, TICK).coalesce(1).write.parquet(name)
+            self.spark.createDataFrame(due, TICK).coalesce(1).write.parquet(f"{clock}/{uuid.uuid4().hex}")
+        self.since = time.monotonic()
         return bool(due)
 
 
-def watch_for_silence(spark: SparkSession, queries: dict[str, StreamingQuery], settings: StreamJobSettings, silence: float = SILENCE_SECONDS) -> None:
-    """Keep the watch until a query of the job ends; raises what ended it."""
+def watch_for_silence(
+    spark: SparkSession, queries: dict[str, StreamingQuery], settings: StreamJobSettings, silence: float = SILENCE_SECONDS, stop_after_tick: bool = False
+) -> None:
+    """Keep the watch until a query of the job ends, and raise what ended it; or only until the first tick."""
     watch = SilenceWatch(spark, queries, settings, silence)
     while all(query.isActive for query in queries.values()):
         time.sleep(1)
-        watch.check()
+        if watch.check() and stop_after_tick:
+            return
     for query in queries.values():
         if not query.isActive:
             query.awaitTermination()

@@ -17,10 +17,9 @@ from fleetwatch.schemas import ARCHIVE, ENVELOPE, ESCALATION
 from fleetwatch.session import scratch_path
 from fleetwatch.sources import sinks
 from fleetwatch.sources.messages import table_path
-from fleetwatch.streaming import branches
 from fleetwatch.streaming.alerts import ALERT, early_alert_batch
-from fleetwatch.streaming.job import StreamJobSettings, file_sink, output_counts, run_stream_job, start_ingest
-from fleetwatch.streaming.replay import DeliveryReplay, stream_messages
+from fleetwatch.streaming.job import StreamJobSettings, output_counts, run_stream_job, start_ingest
+from fleetwatch.streaming.replay import DeliveryReplay
 
 # A made-up quiet reading on the quiet edge of every rule; alarms set Parpadeo to 18.
 BASE = {
@@ -150,22 +149,6 @@ def test_stream_job_laws(spark, tiny_dir):
     assert batch["alarmas_top"] == jobs.escalations(spark, tiny_dir).count()
 
 
-def test_watermark_report_matches_the_stream(spark, small_dir):
-    chunks = 6
-    report = streams.watermark_dropped_rows(spark, small_dir, chunks=chunks)
-    root = scratch_path(spark, "wm")
-    replay = DeliveryReplay(spark, table_path(small_dir, "vehicle_messages"), chunks)
-    dropped = 0
-    for i in range(chunks):
-        replay.write_chunk(i, os.path.join(root, "inbox"))
-        source = stream_messages(spark, os.path.join(root, "inbox", "chunk-*"))
-        q = file_sink(branches.stream_escalations(source), os.path.join(root, "out"), os.path.join(root, "ckpt"), {"availableNow": True}, f"wm_{i}")
-        q.awaitTermination()
-        dropped += _dropped(q)
-    assert report.agg(F.sum("dropped_rows")).first()[0] == dropped
-    assert dropped > 0
-
-
 def test_stop_mid_batch_then_restart_writes_each_reading_once(spark, tiny_dir):
     root = scratch_path(spark, "midbatch")
     inbox = os.path.join(root, "inbox")
