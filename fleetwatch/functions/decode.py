@@ -25,6 +25,7 @@ CLOSED = "_closed"
 VALUE = "_value"
 SINGLE = "_single"
 TOP_TYPE = "_top_type"
+NUMBERS = "_numbers"
 
 
 def _member_col(name: str) -> str:
@@ -53,12 +54,11 @@ NUMBER = r"-?[0-9][0-9.eE+-]*"
 
 
 def _value_sql(name: str, kind: str) -> str:
-    """A member in its wire type. The parser keeps numbers with an exponent as doubles, so these are read as text."""
+    """A member in its wire type. The parser keeps numbers with an exponent as doubles; their text is exact."""
     value = f"try_variant_get({_member_col(name)}, '$', '{_TARGET[kind]}')"
     if kind != "number":
         return value
-    as_text = f"try_parse_json({outside_strings(TEXT, NUMBER, '"$0"')})"
-    exact = f"try_variant_get({as_text}, '$.{name}', '{_TARGET[kind]}')"
+    exact = f"try_variant_get({NUMBERS}, '$.{name}', '{_TARGET[kind]}')"
     return f"CASE WHEN schema_of_variant({_member_col(name)}) = 'DOUBLE' THEN {exact} ELSE {value} END"
 
 
@@ -96,6 +96,8 @@ def decode_stages(messages):
     staged = _barrier(
         staged,
         f"schema_of_variant({VALUE}) AS {TOP_TYPE}",
+        # The document with its numbers as texts, for the few that hold a number with an exponent.
+        f"CASE WHEN contains(schema_of_variant({VALUE}), 'DOUBLE') THEN try_parse_json({outside_strings(TEXT, NUMBER, '\"$0\"')}) END AS {NUMBERS}",
         *[f"variant_get({VALUE}, '$.{name}', 'variant') AS {_member_col(name)}" for name in WIRE_NAMES],
     )
     return _barrier(

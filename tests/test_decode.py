@@ -129,6 +129,16 @@ def test_conform_timestamp_rule(spark):
 def test_decode_parses_each_message_once_and_stays_in_the_jvm(spark, odd_dir):
     df = parse_readings(read_messages(spark, table_path(odd_dir, "vehicle_messages")))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("parseJson") == 2  # the array-wrapped parse, and the object-wrapped one for text with ']'
+    # The array-wrapped parse, the object-wrapped one for text with ']', and one for numbers with an exponent.
+    assert plan.count("parseJson") == 3
     assert "instr(" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("sent, exact", [
+    ("12345678901234567.5e0", "12345678901234567.500000000"), ("1E1", "10.000000000"), ("-25e-4", "-0.002500000"), ("1.2345678912345e3", "1234.567891235"),
+])
+def test_numbers_with_an_exponent_are_exact(spark, sent, exact):
+    payload = f'{{"Matricula": "1e5, \\"7E2", "Pulsacion": {sent}, "Parpadeo": 3}}'
+    row = parse_readings(spark.createDataFrame([(1, None, payload.encode())], ENVELOPE)).first()
+    assert (row.Matricula, str(row.Pulsacion), row.Parpadeo) == ('1e5, "7E2', exact, 3)
