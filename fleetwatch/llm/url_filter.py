@@ -30,12 +30,6 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
-def canonical_url(url: Column) -> Column:
-    """One spelling for addresses that serve the same page: no scheme, device prefix, query, fragment or file ending."""
-    host = F.regexp_replace(host_of(url), r"^(?:www|m)\.", "")
-    return F.concat(F.lit("page://"), host, F.regexp_replace(path_of(url), r"(?:/index)?(?:\.html?|/)$", ""))
-
-
 def attribute(tag: Column, name: str) -> Column:
     """The value of an attribute of an HTML tag, in any place, case and kind of quotes, or an empty string."""
     before = r"""(?is)^<(?:[^>"']|"[^"]*+"|'[^']*+')*?(?<=[\s"'/])"""
@@ -72,13 +66,15 @@ def _declared(tag: Column) -> Column:
 
 
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``a, b``: from each page to its canonical spelling, and to the redirect and canonical links in its HTML."""
+    """``a, b``: from each page to the addresses that the redirect and canonical links in its HTML name.
+
+    Addresses are taken as they are: those that differ in their query may be different pages.
+    """
     url, html = F.col(url_col), F.col(html_col)
     tags = F.filter(F.regexp_extract_all(html, F.lit(TAG), F.lit(0)), lambda tag: tag.rlike("(?i)canonical|refresh"))
     found = F.transform(F.filter(F.transform(tags, _declared), lambda target: target != ""), lambda target: resolved(target, url))
-    declared = F.when(html.rlike("(?i)canonical|http-equiv"), found)
-    targets = F.concat(F.array(canonical_url(url)), F.coalesce(declared, F.expr("CAST(array() AS array<string>)")))
-    return pages.filter(F.contains(url, F.lit("://"))).select(url.alias("a"), F.explode(targets).alias("b")).filter(F.contains("b", F.lit("://")))
+    linking = pages.filter(F.contains(url, F.lit("://")) & html.rlike("(?i)canonical|http-equiv"))
+    return linking.select(url.alias("a"), F.explode(found).alias("b")).filter(F.contains("b", F.lit("://")))
 
 
 def ruled(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -22,6 +22,14 @@ def test_rules_and_hosts(spark):
         assert (got[i].host, got[i].path, got[i].rule, got[i].verdict) == (host, path, rule, action or "allow"), url
 
 
+def test_pages_that_differ_in_their_query_are_no_aliases(spark):
+    rules = spark.createDataFrame([("block", "net", "/")], "action string, host string, path string")
+    pages = [("http://shop.org/item?id=1", '<link rel="canonical" href="http://bad.net/">'), ("http://shop.org/item?id=2", "<p>")]
+    pages = spark.createDataFrame(pages, "url string, html string")
+    judged = url_filter.judge_urls(pages, url_filter.page_links(pages), rules).collect()
+    assert {r.url[-1]: r.verdict for r in judged} == {"1": "block", "2": "allow"}
+
+
 def test_blocks_follow_links_unless_an_alias_is_allowed(spark):
     html = '<link rel="canonical" href="{}">'
     rows = [
@@ -45,7 +53,7 @@ def test_links_are_read_in_any_spelling(spark):
         '<link rel="stylesheet" href="/canonical.css">': None, '<meta http-equiv="refresh" content="30">': None,
     }
     pages = spark.createDataFrame([(f"{page}&n={i}", f"<html>{tag}<p>") for i, tag in enumerate(tags)], "url string, html string")
-    links = {r.a: r.b for r in url_filter.page_links(pages).collect() if not r.b.startswith("page://")}
+    links = {r.a: r.b for r in url_filter.page_links(pages).collect()}
     assert links == {f"{page}&n={i}": target for i, target in enumerate(tags.values()) if target}
 
 
