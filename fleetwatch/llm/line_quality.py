@@ -5,8 +5,8 @@ normalised and hashed, and the documents of its host that carry it are counted.
 limit is boilerplate: it is removed, and a document that keeps too little besides is rejected.
 
 Copies of one page also repeat every line, but choosing among copies is the task of deduplication.
-So a line counts as boilerplate only if most documents that carry it differ otherwise, judged by
-the smallest and the largest line hash of each document.
+So a document that has next to no lines of its own counts as one with those that repeat the same lines,
+and a line is boilerplate only if more documents than the limit are left that carry it.
 
 Defined results: a null text has no words and fails the basic rules; a null host is a host of its
 own; repeated rows are judged alike; an empty table gives an empty result; columns other than the
@@ -29,10 +29,10 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-#: A line is boilerplate if more documents of its host carry it ...
+#: A line is boilerplate if more documents of its host carry it, copies counted once.
 MAX_DOCS_PER_LINE = 20
-#: ... and at least this share of them differ otherwise.
-MIN_DISTINCT_SHARE = 0.8
+#: Documents are copies if this share of their lines is repeated, and repeated together.
+COPIED_SHARE = 0.8
 #: A document is depleted if boilerplate leaves less than this share of its characters.
 MIN_REMAINING_SHARE = 0.2
 
@@ -117,17 +117,18 @@ def _after(array: str, skip: int) -> Column:
     return F.slice(array, F.lit(skip + 1), F.greatest(F.size(array) - skip, F.lit(0)))
 
 
-def frequent_lines(statistics: DataFrame, max_docs: int = MAX_DOCS_PER_LINE, min_distinct: float = MIN_DISTINCT_SHARE) -> DataFrame:
+def frequent_lines(statistics: DataFrame, max_docs: int = MAX_DOCS_PER_LINE, copied_share: float = COPIED_SHARE) -> DataFrame:
     """``host, hash`` of the boilerplate lines, from the rows of ``text_statistics``."""
     hashes = F.array_distinct("lines.hash")
-    lines = statistics.select("host", hashes.alias("hashes")).select(
-        "host", F.xxhash64(F.array_min("hashes"), F.array_max("hashes")).alias("family"), F.explode("hashes").alias("hash")
-    )
+    lines = statistics.select("host", F.xxhash64("id", "content").alias("doc"), F.size(hashes).alias("n"), F.explode(hashes).alias("hash"))
     often = lines.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("docs")).filter(F.col("docs") > max_docs)
-    often = often.select(F.col("host").alias("of"), F.col("hash").alias("seen"), "docs")
-    families = lines.join(often, F.col("host").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("seen")))
-    counted = families.groupBy("host", "hash", "docs").agg(F.countDistinct("family").alias("families"))
-    return counted.filter((F.col("families") > max_docs) & (F.col("families") >= min_distinct * F.col("docs"))).select("host", "hash")
+    often = often.select(F.col("host").alias("of"), F.col("hash").alias("seen"))
+    repeated = lines.join(often, F.col("host").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("seen")))
+    documents = repeated.groupBy("host", "doc", "n").agg(F.collect_set("hash").alias("hashes"))
+    copied = F.size("hashes") >= copied_share * F.col("n")
+    family = F.when(copied, F.xxhash64(F.array_min("hashes"), F.array_max("hashes"))).otherwise(F.col("doc"))
+    families = documents.select("host", family.alias("family"), F.explode("hashes").alias("hash")).groupBy("host", "hash")
+    return families.agg(F.countDistinct("family").alias("families")).filter(F.col("families") > max_docs).select("host", "hash")
 
 
 def judge_documents(

@@ -37,6 +37,19 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert kept[200] == copied
 
 
+@pytest.mark.parametrize("menu_lines, own_lines", [(1, 1), (10, 5), (20, 20)])
+def test_menus_of_several_lines_are_found_on_every_host(spark, menu_lines, own_lines):
+    rng = random.Random(menu_lines)
+    line = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(5))
+    menus = {host: [line() for _ in range(menu_lines)] for host in "abcde"}
+    copied = [line() for _ in range(8)]
+    rows = [(host, "\n".join(menu + [line() for _ in range(own_lines)])) for host, menu in menus.items() for _ in range(60)]
+    rows += [("copies", "\n".join([*copied[:7], line()])) for _ in range(60)]
+    docs = spark.createDataFrame([(i, text, host) for i, (host, text) in enumerate(rows)], "doc_id long, text string, source string")
+    frequent = line_quality.frequent_lines(line_quality.text_statistics(docs)).groupBy("host").count().collect()
+    assert {r.host: r["count"] for r in frequent} == dict.fromkeys("abcde", menu_lines)
+
+
 def test_simhash_groups(docs, texts):
     prints = {i: by_hand.simhash(t) for i, t in enumerate(texts)}
     groups = by_hand.components(list(prints), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
@@ -94,6 +107,18 @@ def test_contexts_are_learned_although_many_numbers_are_unknown(spark):
     assert clean == {i: "telephone: [PHONE] today" if i < 100 else "telephone: [PHONE], or come by" for i, _ in rows}
 
 
+@pytest.mark.parametrize("before, number, known", [
+    ("invoice", lambda rng: f"{rng.randrange(10**12, 10**13)}", []),
+    ("part number", lambda rng: f"{rng.randrange(10**7, 10**8)}", [f"+49 30 1234{i}67" for i in range(6)]),
+])
+def test_chance_matches_teach_no_context(spark, before, number, known):
+    # Made-up numbers. Some long ones pass the check of card numbers by chance.
+    rng = random.Random(2)
+    values = [*known, *(number(rng) for _ in range(300))]
+    rows = spark.createDataFrame([(i, f"{before} {value} was paid") for i, value in enumerate(values)], "doc_id long, text string")
+    assert all(r.spans == r.base for r in personal_data.personal_data(rows).collect())
+
+
 def test_tokens_equal_the_reference_library_and_decode(docs, texts):
     vocabulary = read_vocabulary()
     ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, vocabulary.splitlines())}
