@@ -4,8 +4,11 @@ E-mail and IP addresses, card and phone numbers are found by their form. These s
 the contexts that announce them: a word such as ``Phone:`` is a good pattern if an identifier
 nearly always follows it. Patterns and the values behind them form a graph. In each round a pattern
 is scored by the values that follow it, and a value by the best pattern in front of it, so a value
-known from one context vouches for another context. Patterns above the limit then mark values that
-no form describes, such as a phone number without its country code.
+known from one context vouches for another context, until no more patterns pass the limit. These then mark
+values that no form describes, such as a phone number without its country code.
+
+Numbers that a form rules out, such as one as long as a card number that fails its check, speak against a
+pattern. Other unknown numbers don't, as long as they are no more than the known ones.
 
 Defined results: a null text is empty; repeated rows get equal results, and so do equal texts; an
 empty table gives an empty result; columns other than the named ones are ignored.
@@ -31,14 +34,13 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][ -]?[0-9][ -]?[0-9
 _GROUP = r"""[(]?[0-9][0-9()/-]*+(?=[.,;:!?"']*+(?:[ \t-\r]|$))"""
 #: Groups of digits with single spaces between them, or a word with a digit or an at sign: what may be an identifier.
 IDENTIFIER = rf"(?<![^ \t-\r])(?:{_GROUP}(?: {_GROUP})++|[^ \t-\r0-9@]*+[0-9@][^ \t-\r]*+)"
-#: An unknown value of this form says nothing against the word before it.
-LIKELY = r"@|^[^A-Za-z0-9]*+(?:[0-9][^A-Za-z0-9]*+){6}[^A-Za-z]*+$"
+#: An unknown value of this form may be personal data: six to eleven digits, not those of an address.
+LIKELY = r"@|^(?![0-9]+(?:\.[0-9]+){3})[^A-Za-z0-9+]*+(?:[0-9][^A-Za-z0-9]*+){6,11}$"
 MIN_IDENTIFIER_CHARS = 5
 #: A pattern needs this many different values behind it ...
 MIN_VALUES = 5
-#: ... and this share of its occurrences must announce a known value, not counting those before likely ones.
+#: ... and this share of its occurrences must announce a known value. Those before likely ones are left out, up to the number of known ones.
 MIN_CONFIDENCE = 0.8
-ROUNDS = 3
 
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
@@ -124,19 +126,28 @@ def learned_patterns(found: DataFrame, texts: DataFrame, scratch: Scratch) -> Da
     words = texts.select(F.explode(F.split(F.lower("text"), r"[ \t-\r]+")).alias("pattern"))
     occurs = words.join(scratch.small(supported), "pattern", "left_semi").groupBy("pattern").agg(F.count(F.lit(1)).alias("occurs"))
     graph = scratch.save(edges.join(occurs, "pattern"))
-    known = graph.filter("kind IS NOT NULL").groupBy("value").agg(F.max("kind").alias("of"), F.lit(1.0).alias("score"))
-    for _ in range(ROUNDS):
+    seeds = graph.filter("kind IS NOT NULL").select("value", F.col("kind").alias("of"), F.lit(1.0).alias("score"))
+    known, learned = _best(seeds, "value", "score"), 0
+    while True:
         undecided = graph.filter("likely").join(known, "value", "left_anti").groupBy("pattern").agg(F.sum("times").alias("undecided"))
-        decided = graph.join(known, "value").join(undecided, "pattern", "left").withColumn("occurs", F.col("occurs") - F.coalesce("undecided", F.lit(0)))
-        scored = decided.groupBy("pattern", "occurs", "of").agg(
+        scored = graph.join(known, "value").join(undecided, "pattern", "left").groupBy("pattern", "occurs", "undecided", "of").agg(
             F.sum(F.col("times") * F.col("score")).alias("hits"), F.count(F.lit(1)).alias("values")
         )
-        confident = scored.filter((F.col("hits") >= MIN_CONFIDENCE * F.col("occurs")) & (F.col("values") >= MIN_VALUES))
-        patterns = scratch.save(confident.select("pattern", "of", (F.col("hits") / F.col("occurs")).alias("confidence")))
-        reached = graph.join(patterns, "pattern").select("value", "of", F.least("confidence", F.lit(1.0)).alias("score"))
-        seeds = graph.filter("kind IS NOT NULL").select("value", F.col("kind").alias("of"), F.lit(1.0).alias("score"))
-        known = reached.unionByName(seeds).groupBy("value").agg(F.max_by("of", "score").alias("of"), F.max("score").alias("score"))
-    return patterns.groupBy("pattern").agg(F.max_by("of", "confidence").alias("of"))
+        decided = F.col("occurs") - F.least(F.coalesce("undecided", F.lit(0)), F.col("hits"))
+        confident = scored.withColumn("score", F.col("hits") / decided).filter((F.col("score") >= MIN_CONFIDENCE) & (F.col("values") >= MIN_VALUES))
+        patterns = scratch.save(_best(confident, "pattern", "score"))
+        # A value vouched for by confident patterns never makes another less confident, so their number only grows.
+        before, learned = learned, patterns.count()
+        if learned <= before:
+            return patterns.select("pattern", "of")
+        reached = graph.join(patterns, "pattern").select("value", "of", F.least("score", F.lit(1.0)).alias("score"))
+        known = _best(reached.unionByName(seeds), "value", "score")
+
+
+def _best(rows: DataFrame, key: str, score: str) -> DataFrame:
+    """Per key the kind ``of`` the highest score; the first kind of equal ones."""
+    best = F.max(F.struct(F.col(score).alias("score"), (-F.col("of")).alias("of"))).alias("best")
+    return rows.groupBy(key).agg(best).select(key, (-F.col("best.of")).alias("of"), "best.score")
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
