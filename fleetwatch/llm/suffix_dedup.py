@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from fleetwatch.llm.tables import Scratch, join_rows, matched
+from fleetwatch.llm.tables import Scratch, hash_filter, join_rows, matched
 
 MIN_BYTES = 400
 GRAM = 32
@@ -221,7 +221,8 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, scratch: Scratch
     # Runs that differ from each other, or may repeat themselves: their bytes are needed.
     open_runs = kinds.join(keys, "key").select("key", "digest", "kinds", "one.*")
     wanted = scratch.save(open_runs.groupBy("id", "content").agg(F.collect_list(F.struct("key", "digest", "kinds", "start", "size")).alias("runs")))
-    each = join_rows(texts, scratch.small(wanted)).dropDuplicates(["id", "content"]).select("bytes", F.explode("runs").alias("r"))
+    needed = texts.filter(hash_filter(wanted.select("content"))("content"))
+    each = join_rows(needed, wanted).dropDuplicates(["id", "content"]).select("bytes", F.explode("runs").alias("r"))
     cut = scratch.save(each.select("r.key", "r.digest", "r.kinds", F.expr(f"substring(bytes, r.start + 1, r.size + {MIN_BYTES - 1})").alias("run")))
     few = cut.filter(F.col("kinds") <= MAX_RUNS).select("key", "digest", "run").repartition("key").sortWithinPartitions("key")
     ranges = "key long, digest binary, first int, last int"
@@ -260,7 +261,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = scratch.save(repeated_spans(docs, id_col, text_col, scratch))
     slim = docs.select(id_col, text_col)
     data = F.coalesce(F.col(f"doc.{text_col}"), F.lit("")).cast("binary")
-    joined = matched(slim, scratch.small(found), id_col, text_col, "left").select(F.col(f"doc.{id_col}").alias(id_col), data.alias("bytes"), "spans")
-    whole = joined.filter("spans IS NULL").select(id_col, F.length("bytes").alias("n_bytes"), F.col("bytes").alias("kept"), F.lit(0).alias("n_spans"))
+    # Only texts that may have something to remove are joined, and so shuffled.
+    may_repeat = hash_filter(found.select("content"))(F.xxhash64(F.coalesce(text_col, F.lit(""))))
+    joined = matched(slim.filter(may_repeat), found, id_col, text_col, "left").select(F.col(f"doc.{id_col}").alias(id_col), data.alias("bytes"), "spans")
+    rest = slim.filter(~may_repeat).select(id_col, F.coalesce(text_col, F.lit("")).cast("binary").alias("bytes"))
+    whole = joined.filter("spans IS NULL").drop("spans").unionByName(rest)
+    whole = whole.select(id_col, F.length("bytes").alias("n_bytes"), F.col("bytes").alias("kept"), F.lit(0).alias("n_spans"))
     cut = joined.filter("spans IS NOT NULL").select(id_col, F.length("bytes").alias("n_bytes"), F.pandas_udf(_cut, "kept binary, spans int")("bytes", "spans").alias("cut"))
     return whole.unionByName(cut.select(id_col, "n_bytes", "cut.kept", F.col("cut.spans").alias("n_spans")))
