@@ -1,25 +1,29 @@
 """Find passages that stand, exactly or nearly, in more than one document.
 
 A text is a sequence of hashed five-word shingles. For one hash function, the smallest shingle of a
-range is the smallest of every part that contains it: all these parts share one signature and form a
-compact window. The windows of a text are the nodes of its Cartesian tree, and only those that can
-hold a whole passage matter, so there are few.
-
-A single signature says little, since a common phrase can carry it. So the signatures of two hash
-functions whose windows share room for a passage are joined into one key. Each document is compared
-with the first one that has the key, not with all others: every separate range is kept in which
-enough shingles also stand in the other document. Documents for which that shows no passage around
-the key are compared with the first few among themselves, then with more, until none is left.
-
-Defined results: null, empty and short texts have no passages; rows that share an id are one
-document; rows without an id are left out; an empty table gives an empty result; columns other than
-the named ones are ignored.
+range is the root of the range's Cartesian tree, and neighbouring ranges mostly have the same root: a
+compact window is a run of ranges, each as long as the shortest passage, that share one. Only roots with
+room for a passage around them are built, which the minima of a sliding range give directly.
+
+1. Texts are narrowed to the places where the windows of two functions have a signature that another text
+   has too. Most texts of a corpus have none.
+2. There, the windows of several functions are joined into keys: a key stands for ranges that agree in all of
+   them. Each text is compared with the first one that has its key, so comparisons grow with the keys and not
+   with the pairs of a group.
+3. Where no passage is found around a key, the texts of that key only share a phrase, or belong to different
+   passages. They get new keys, of twice as many functions, which part them. This ends when every text agrees
+   with the first one of its key.
+
+Defined results: whole copies of a text are linked to the first of them, which stands for them in all other
+comparisons. Null, empty and short texts have no passages; of several texts with one id, one counts; rows
+without an id are left out; an empty table gives an empty result; columns other than the named ones are
+ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate, combinations
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -27,20 +31,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fleetwatch.llm.tables import Scratch
+from fleetwatch.llm.tables import Scratch, hash_filter
 
 SHINGLE_WORDS = 5
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
-#: Two of them must agree; passages of the least similarity miss this once in forty times.
-HASHES = 4
-#: Windows that are held against all others of a document at a time.
+#: Shingles of the shortest passage.
+RANGE = MIN_WORDS - SHINGLE_WORDS + 1
+#: Functions that narrow texts to places worth a closer look, and how many of them must agree with other texts.
+FIRST_FUNCTIONS, FIRST_AGREEING = 4, 2
+#: Keys of each place, and functions that each of them joins at first. Ranges that share two thirds of all their shingles
+#: (four fifths of either one) have a key in common 97 times in a hundred.
+KEYS, JOINED = 10, 3
+#: Texts that are worked on at once.
 BLOCK = 256
-#: How many times as many documents with the key are tried in each further round.
-MORE_HOLDERS = 16
 
-WINDOW = "signature long, function int, id long, first int, lowest int, highest int, last int"
-KEY = "key long, id long, low int, high int"
+WINDOW = "signature long, id long, content long, first int, last int"
+KEY = "key long, id long, first int, last int"
 PASSAGE = "id long, other long, first_word int, last_word int, similarity double"
 
 
@@ -53,55 +60,82 @@ def shingles_of(text: bytes) -> np.ndarray:
     return np.array([xxh64_intdigest(joined[a:b]) for a, b in spans], np.uint64)
 
 
-def compact_windows(values: np.ndarray, least: int) -> Iterator[tuple[int, int, int, int]]:
-    """Each range of at least ``least`` values that a smaller value bounds on both sides.
+def signatures(shingles: np.ndarray, function: int) -> np.ndarray:
+    """The smallest value that a hash function gives to the shingles of each range."""
+    smallest = shingles + np.uint64(0x9E3779B97F4A7C15 * (function + 1) % 2**64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        smallest = (smallest ^ smallest >> np.uint64(shift)) * np.uint64(factor)
+    width = 1
+    while width < RANGE:
+        step = min(width, RANGE - width)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        width += step
+    return smallest
+
+
+def compact_windows(values: np.ndarray, usable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last place of each run of usable places with one value."""
+    parted = values[1:] != values[:-1]
+    first = usable & np.concatenate([[True], parted | ~usable[:-1]])
+    last = usable & np.concatenate([parted | ~usable[1:], [True]])
+    return np.flatnonzero(first), np.flatnonzero(last)
 
-    It comes as ``first, lowest, highest, last``, where the two in the middle are the first and the last place of its smallest value.
-    """
-    ranges = [(0, len(values))]
-    while ranges:
-        first, end = ranges.pop()
-        if end - first < least:
-            continue
-        part = values[first:end]
-        places = (first + np.flatnonzero(part == part.min())).tolist()  # all equals at once, for texts that repeat
-        yield first, places[0], places[-1], end - 1
-        ranges += [(a + 1, b) for a, b in zip([first - 1, *places], [*places, end])]
+
+def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All shingles in a row, where each text starts, and for each range its text and whether it lies within it."""
+    lengths = np.array([len(text) for text in texts])
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    ranges = max(len(owner) - RANGE + 1, 0)
+    return np.concatenate(texts), np.cumsum(lengths) - lengths, owner[:ranges], owner[:ranges] == owner[len(owner) - ranges :]
 
 
 def _find_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    least = MIN_WORDS - SHINGLE_WORDS + 1
     for batch in batches:
-        for at in range(0, len(batch), 256):
-            rows = []
-            for i, text in zip(batch["id"].iloc[at : at + 256], batch["bytes"].iloc[at : at + 256]):
-                shingles = shingles_of(text)
-                for function in range(HASHES):
-                    values = (shingles ^ np.uint64(0x9E3779B97F4A7C15 * (function + 1) % 2**64)) * np.uint64(0xD6E8FEB86659FD93)
-                    values ^= values >> np.uint64(32)
-                    rows += [(int(values[window[1]].astype(np.int64)), function, i, *window) for window in compact_windows(values, least)]
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in WINDOW.split(", ")])
-
-
-def _join_signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One key for each two windows of different functions that have a range in common which holds a passage and both smallest shingles."""
-    least = MIN_WORDS - SHINGLE_WORDS + 1
+        for at in range(0, len(batch), BLOCK):
+            part = batch.iloc[at : at + BLOCK]
+            shingles, starts, owner, whole = _joined([shingles_of(text) for text in part["bytes"]])
+            if not whole.any():
+                continue
+            for function in range(FIRST_FUNCTIONS):
+                values = signatures(shingles, function)
+                first, last = compact_windows(values, whole)
+                text = owner[first]
+                yield pd.DataFrame({
+                    "signature": values[first].view(np.int64), "id": part["id"].to_numpy()[text], "content": part["content"].to_numpy()[text],
+                    "first": first - starts[text], "last": last - starts[text],
+                })
+
+
+def _pack_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for i, windows in zip(batch["id"], batch["windows"]):
-            table = np.array([[*window] for window in windows], np.int64)
-            for one, two in combinations(range(HASHES), 2):
-                b = table[table[:, 0] == two]
-                of_one = table[table[:, 0] == one]
-                for at in range(0, len(of_one), BLOCK):
-                    a = of_one[at : at + BLOCK, None]
-                    first, last = np.maximum(a[..., 2], b[:, 2]), np.minimum(a[..., 5], b[:, 5])
-                    fits = last - first >= least - 1
-                    for w in (a, b):
-                        fits &= (w[..., 3] <= last) & (w[..., 4] >= first)
-                    x, y = np.nonzero(fits)
-                    keys = (a[x, 0, 1].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + b[y, 1].astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
-                    places = np.maximum([a[x, 0, 3], b[y, 3]], first[x, y])
-                    yield pd.DataFrame({"key": (keys ^ keys >> np.uint64(32)).astype(np.int64), "id": i, "low": places.min(0), "high": places.max(0)})
+        for at in range(0, len(batch), BLOCK):
+            part = batch.iloc[at : at + BLOCK]
+            # Half of each hash: within a pair of texts, a chance match of 32 bits changes no result.
+            yield pd.DataFrame({"id": part["id"], "shingles": [shingles_of(text).astype(np.uint32).tobytes() for text in part["bytes"]]})
+
+
+def _find_keys(joined: int, agreeing: int):
+    """Keys of ``joined`` functions for all places that lie in at least ``agreeing`` of a text's ``windows``."""
+
+    def keys_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK):
+                part = batch.iloc[at : at + BLOCK]
+                shingles, starts, owner, whole = _joined([np.frombuffer(x, np.uint32).astype(np.uint64) for x in part["shingles"]])
+                steps = np.zeros(len(owner) + 1, np.int64)
+                for start, first, last in zip(starts, part["firsts"], part["lasts"]):
+                    np.add.at(steps, start + first, 1)
+                    np.add.at(steps, start + last + 1, -1)
+                usable = whole & (np.cumsum(steps)[:-1] >= agreeing)
+                for key in range(KEYS):
+                    values = np.zeros(len(owner), np.uint64)
+                    for function in range(key * joined, (key + 1) * joined):
+                        values = (values ^ values >> np.uint64(29)) * np.uint64(0xD6E8FEB86659FD93) + signatures(shingles, FIRST_FUNCTIONS + function)
+                    first, last = compact_windows(values, usable)
+                    text = owner[first]
+                    yield pd.DataFrame({"key": values[first].view(np.int64), "id": part["id"].to_numpy()[text], "first": first - starts[text], "last": last - starts[text]})
+
+    return keys_of
 
 
 def similar_ranges(shingles: np.ndarray, others: np.ndarray) -> list[tuple[int, int, float]]:
@@ -110,14 +144,13 @@ def similar_ranges(shingles: np.ndarray, others: np.ndarray) -> list[tuple[int,
     The longest range is taken first, then the longest on either side of it, and so on.
     """
     found = np.isin(shingles, others)
-    least = MIN_WORDS - SHINGLE_WORDS + 1
     ranges, rest = [], [(0, len(found))]
     while rest:
         at, stop = rest.pop()
-        if stop - at < least:
+        if stop - at < RANGE:
             continue
         first, end = (at + x for x in _longest_range(found[at:stop]))
-        if end - first >= least:
+        if end - first >= RANGE:
             ranges.append((first, end, float(found[first:end].mean())))
             rest += [(at, first), (end, stop)]
     return sorted(ranges)
@@ -136,48 +169,62 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for row in batch.itertuples(index=False):
-            for first, end, share in similar_ranges(shingles_of(row.bytes), shingles_of(row.other_bytes)):
+            for first, end, share in similar_ranges(np.frombuffer(row.shingles, np.uint32), np.frombuffer(row.other_shingles, np.uint32)):
                 rows.append((row.id, row.other, first, end + SHINGLE_WORDS - 1, share))
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in PASSAGE.split(", ")])
 
 
-def _held_by_several(rows: DataFrame, key: str) -> DataFrame:
-    return rows.join(rows.groupBy(key).agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select(key), key, "left_semi")
-
-
-def _linked(keys: DataFrame, holders: int) -> DataFrame:
-    """Each row of ``keys`` with every ``other`` before it among the first ``holders`` documents of its key, and the ``latest`` of these."""
-    first = F.array(F.min("id")) if holders == 1 else F.slice(F.array_sort(F.collect_set("id")), 1, holders)
-    held = keys.groupBy("key").agg(first.alias("others"), F.max("id").alias("end")).filter(F.get("others", F.lit(0)) < F.col("end"))
-    others = F.explode(F.filter("others", lambda other: other < F.col("id")))
-    return keys.join(held, "key").select("key", "id", "low", "high", F.array_max("others").alias("latest"), others.alias("other"))
+def _several(rows: DataFrame, key: str, holder: str) -> DataFrame:
+    """The values of ``key`` that more than one ``holder`` has."""
+    return rows.groupBy(key).agg(F.min(holder).alias("a"), F.max(holder).alias("b")).filter("a < b").select(key)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per passage that a document shares with an earlier one: the range of words (end exclusive) and its similarity."""
     scratch = Scratch(docs.sparkSession, "passages")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("bytes")).filter("id IS NOT NULL AND bytes IS NOT NULL")
-    windows = scratch.save(texts.mapInPandas(_find_windows, WINDOW))
-    window = F.array(*[F.col(c).cast("long") for c in ("function", "signature", "first", "lowest", "highest", "last")])
-    shared = _held_by_several(windows, "signature").groupBy("id").agg(F.collect_list(window).alias("windows"))
-    keys = scratch.save(shared.mapInPandas(_join_signatures, KEY))
+    text = F.col(text_col).cast("string")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), text.cast("binary").alias("bytes"), F.xxhash64(text).alias("content"))
+    texts = texts.filter("id IS NOT NULL AND bytes IS NOT NULL")
+    words = F.regexp_count(F.col("bytes").cast("string"), F.lit(r"[^ \x09-\x0D]+"))
+    contents = scratch.save(texts.groupBy("id").agg(F.min(F.struct("content", words.alias("words"))).alias("text")).select("id", "text.*"))
+    firsts = scratch.save(contents.groupBy("content").agg(F.min("id").alias("other")))
+    copies = contents.join(firsts, "content").filter(f"id > other AND words >= {MIN_WORDS}")
+    found = scratch.save(copies.select("id", "other", F.lit(0).alias("first_word"), F.col("words").cast("int").alias("last_word"), F.lit(1.0).alias("similarity")))
 
-    found, tried, holders = None, None, 1
+    windows = scratch.save(texts.mapInPandas(_find_windows, WINDOW))
+    repeated = scratch.save(_several(windows, "signature", "content"))
+    alike = windows.filter(hash_filter(repeated)("signature")).join(repeated, "signature", "left_semi")
+    alike = alike.join(firsts.withColumnRenamed("other", "id"), ["id", "content"], "left_semi")
+    places = scratch.save(_places(alike.select("id", "content", "first", "last").groupBy("id", "content")))
+    scratch.drop(windows, repeated)
+    wanted = scratch.small(scratch.save(places.select("id", "content")))
+    shingles = scratch.save(texts.join(wanted, ["id", "content"], "left_semi").mapInPandas(_pack_shingles, "id long, shingles binary").dropDuplicates(["id"]))
+    others = shingles.select(F.col("id").alias("other"), F.col("shingles").alias("other_shingles"))
+
+    tried, joined, agreeing = None, JOINED, FIRST_AGREEING
     while True:
-        linked = scratch.save(_linked(keys, holders))
+        keys = scratch.save(shingles.join(places, "id").select("id", "shingles", "firsts", "lasts").mapInPandas(_find_keys(joined, agreeing), KEY))
+        earliest = keys.groupBy("key").agg(F.min("id").alias("other"), F.max("id").alias("end")).filter("other < end").drop("end")
+        linked = scratch.save(keys.join(earliest, "key").filter("id > other"))
+        scratch.drop(keys, places)
+        if linked.isEmpty():
+            return found.withColumnRenamed("id", id_col)
         pairs = linked.select("id", "other").distinct()
         pairs = scratch.save(pairs if tried is None else pairs.join(tried, ["id", "other"], "left_anti"))
-        unique = texts.join(scratch.small(scratch.save(pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct())), "id", "left_semi")
-        unique = scratch.save(unique.groupBy("id").agg(F.min("bytes").alias("bytes")))
-        others = unique.select(F.col("id").alias("other"), F.col("bytes").alias("other_bytes"))
-        passages = scratch.save(pairs.join(unique, "id").join(others, "other").mapInPandas(_verify, PASSAGE))
-        found = passages if found is None else found.unionByName(passages)
         tried = pairs if tried is None else tried.unionByName(pairs)
-        if linked.isEmpty():
-            return found.withColumnRenamed("id", id_col)
-        # A passage settles the keys whose smallest shingles lie in it.
-        ranges = found.groupBy("id", "other").agg(F.collect_list(F.struct("first_word", "last_word")).alias("ranges"))
-        around = F.exists("ranges", lambda x: (x["first_word"] <= F.col("low")) & (F.col("high") + SHINGLE_WORDS <= x["last_word"]))
-        judged = linked.filter("id > latest").join(ranges, ["id", "other"], "left").withColumn("settled", F.coalesce(around, F.lit(False)))
-        keys = scratch.save(judged.groupBy("key", "id", "low", "high").agg(F.bool_or("settled").alias("settled")).filter("NOT settled").drop("settled"))
-        holders *= MORE_HOLDERS
+        found = found.unionByName(scratch.save(pairs.join(shingles, "id").join(others, "other").mapInPandas(_verify, PASSAGE)))
+        # A passage settles the keys of ranges whose middle lies in it.
+        passages = found.groupBy("id", "other").agg(F.collect_list(F.struct("first_word", "last_word")).alias("passages"))
+        middle = F.col("first") + RANGE // 2
+        around = F.exists("passages", lambda x: (x["first_word"] <= middle) & (middle + SHINGLE_WORDS <= x["last_word"]))
+        judged = scratch.save(linked.join(passages, ["id", "other"], "left").select("key", "id", "first", "last", F.coalesce(around, F.lit(False)).alias("settled")))
+        # Texts that differ from the first one of their key may still be like each other.
+        unsettled = judged.groupBy("key").agg(F.bool_and("settled").alias("done"), F.min("id").alias("a"), F.max("id").alias("b")).filter("NOT done AND a < b")
+        places = scratch.save(_places(judged.join(unsettled.select("key"), "key", "left_semi").groupBy("id")))
+        scratch.drop(linked, judged)
+        joined, agreeing = 2 * joined, 1
+
+
+def _places(windows) -> DataFrame:
+    """The first and the last places of the windows of each text, as two lists."""
+    return windows.agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
