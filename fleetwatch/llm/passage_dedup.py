@@ -11,8 +11,9 @@ room for a passage around them are built, which the minima of a sliding range gi
    them. Each text is compared with the first one that has its key, so comparisons grow with the keys and not
    with the pairs of a group.
 3. Where no passage is found around a key, the texts of that key only share a phrase, or belong to different
-   passages. They get new keys, of twice as many functions, which part them. This ends when every text agrees
-   with the first one of its key.
+   passages. They get new keys, of three times as many functions, which part them. Texts that have settled all
+   their keys are then compared with the others only, not among themselves. This ends when every text agrees with
+   the first one of its key.
 
 Defined results: whole copies of a text are linked to the first of them, which stands for them in all other
 comparisons. Null, empty and short texts have no passages; of several texts with one id, one counts; rows
@@ -47,7 +48,7 @@ KEYS, JOINED = 10, 3
 BLOCK = 256
 
 WINDOW = "signature long, id long, content long, first int, last int"
-KEY = "key long, id long, first int, last int"
+KEY = "key long, id long, open boolean, first int, last int"
 PASSAGE = "id long, other long, first_word int, last_word int, similarity double"
 
 
@@ -133,7 +134,7 @@ def _find_keys(joined: int, agreeing: int):
                         values = (values ^ values >> np.uint64(29)) * np.uint64(0xD6E8FEB86659FD93) + signatures(shingles, FIRST_FUNCTIONS + function)
                     first, last = compact_windows(values, usable)
                     text = owner[first]
-                    yield pd.DataFrame({"key": values[first].view(np.int64), "id": part["id"].to_numpy()[text], "first": first - starts[text], "last": last - starts[text]})
+                    yield pd.DataFrame({"key": values[first].view(np.int64), "id": part["id"].to_numpy()[text], "open": part["open"].to_numpy()[text], "first": first - starts[text], "last": last - starts[text]})
 
     return keys_of
 
@@ -195,36 +196,45 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     repeated = scratch.save(_several(windows, "signature", "content"))
     alike = windows.filter(hash_filter(repeated)("signature")).join(repeated, "signature", "left_semi")
     alike = alike.join(firsts.withColumnRenamed("other", "id"), ["id", "content"], "left_semi")
-    places = scratch.save(_places(alike.select("id", "content", "first", "last").groupBy("id", "content")))
+    places = scratch.save(_places(alike.withColumn("open", F.lit(True)).groupBy("id", "content")))
     scratch.drop(windows, repeated)
     wanted = scratch.small(scratch.save(places.select("id", "content")))
     shingles = scratch.save(texts.join(wanted, ["id", "content"], "left_semi").mapInPandas(_pack_shingles, "id long, shingles binary").dropDuplicates(["id"]))
-    others = shingles.select(F.col("id").alias("other"), F.col("shingles").alias("other_shingles"))
 
     tried, joined, agreeing = None, JOINED, FIRST_AGREEING
     while True:
-        keys = scratch.save(shingles.join(places, "id").select("id", "shingles", "firsts", "lasts").mapInPandas(_find_keys(joined, agreeing), KEY))
-        earliest = keys.groupBy("key").agg(F.min("id").alias("other"), F.max("id").alias("end")).filter("other < end").drop("end")
-        linked = scratch.save(keys.join(earliest, "key").filter("id > other"))
+        near = shingles.join(scratch.small(places), "id").select("id", "open", "shingles", "firsts", "lasts")
+        keys = scratch.save(near.mapInPandas(_find_keys(joined, agreeing), KEY))
+        earliest = keys.groupBy("key").agg(F.min(F.struct("id", "open")).alias("earliest"), F.max("id").alias("end")).filter("earliest.id < end")
+        linked = keys.join(earliest, "key").filter("id > earliest.id").withColumn("compared", F.expr("open OR earliest.open"))
+        linked = scratch.save(linked.select("key", "id", "first", "last", F.col("earliest.id").alias("other"), "compared"))
         scratch.drop(keys, places)
-        if linked.isEmpty():
-            return found.withColumnRenamed("id", id_col)
-        pairs = linked.select("id", "other").distinct()
+        pairs = linked.filter("compared").select("id", "other").distinct()
         pairs = scratch.save(pairs if tried is None else pairs.join(tried, ["id", "other"], "left_anti"))
         tried = pairs if tried is None else tried.unionByName(pairs)
-        found = found.unionByName(scratch.save(pairs.join(shingles, "id").join(others, "other").mapInPandas(_verify, PASSAGE)))
+        found = found.unionByName(scratch.save(_with_shingles(scratch, pairs, shingles).mapInPandas(_verify, PASSAGE)))
         # A passage settles the keys of ranges whose middle lies in it.
         passages = found.groupBy("id", "other").agg(F.collect_list(F.struct("first_word", "last_word")).alias("passages"))
         middle = F.col("first") + RANGE // 2
         around = F.exists("passages", lambda x: (x["first_word"] <= middle) & (middle + SHINGLE_WORDS <= x["last_word"]))
-        judged = scratch.save(linked.join(passages, ["id", "other"], "left").select("key", "id", "first", "last", F.coalesce(around, F.lit(False)).alias("settled")))
+        open_ = F.col("compared") & ~F.coalesce(around, F.lit(False))
+        judged = scratch.save(linked.join(passages, ["id", "other"], "left").select("key", "id", "first", "last", open_.alias("open")))
         # Texts that differ from the first one of their key may still be like each other.
-        unsettled = judged.groupBy("key").agg(F.bool_and("settled").alias("done"), F.min("id").alias("a"), F.max("id").alias("b")).filter("NOT done AND a < b")
+        unsettled = judged.groupBy("key").agg(F.bool_or("open").alias("any"), F.min("id").alias("a"), F.max("id").alias("b")).filter("any AND a < b")
         places = scratch.save(_places(judged.join(unsettled.select("key"), "key", "left_semi").groupBy("id")))
         scratch.drop(linked, judged)
-        joined, agreeing = 2 * joined, 1
+        if places.isEmpty():
+            return found.withColumnRenamed("id", id_col)
+        joined, agreeing = 3 * joined, 1
+
+
+def _with_shingles(scratch: Scratch, pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Adds the shingles of both texts to each pair; of the second ones, only those asked for are moved."""
+    asked = scratch.small(scratch.save(pairs.select(F.col("other").alias("id")).distinct()))
+    others = shingles.join(asked, "id", "left_semi").select(F.col("id").alias("other"), F.col("shingles").alias("other_shingles"))
+    return scratch.small(pairs).join(shingles, "id").join(others, "other")
 
 
 def _places(windows) -> DataFrame:
-    """The first and the last places of the windows of each text, as two lists."""
-    return windows.agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
+    """The first and the last places of the windows of each text, as two lists, and whether any of them is open."""
+    return windows.agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"), F.bool_or("open").alias("open"))
