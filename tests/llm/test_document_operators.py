@@ -2,6 +2,8 @@
 
 import base64
 import random
+import tracemalloc
+from collections import Counter
 
 import by_hand
 import numpy as np
@@ -133,12 +135,32 @@ def test_long_repeats_are_removed(docs, texts):
     assert got == by_hand.without_repeats(dict(enumerate(texts)))
 
 
-def test_hot_strings_are_counted_instead_of_sorted(docs, texts, monkeypatch):
-    monkeypatch.setattr(suffix_dedup, "MAX_RUNS", 1)
+def test_strings_of_one_hash_are_parted_until_a_task_can_hold_them(docs, texts, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SORT_BYTES", 1)
     got = {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeats(docs).collect()}
     assert got == {i: x[3] for i, x in by_hand.without_repeats(dict(enumerate(texts))).items()}
 
 
+def test_sorted_suffixes_equal_counted_strings():
+    rng = random.Random(4)
+    for letters in (b"a", b"ab", b"abcdefgh") * 50:
+        parts = [bytes(rng.choices(letters, k=rng.randint(1, 120))) for _ in range(3)]
+        runs = [b"".join(rng.choices(parts, k=rng.randint(1, 4))) + b"-" * 40 for _ in range(rng.randint(1, 5))]
+        counts = Counter(run[i : i + 40] for run in runs for i in range(len(run) - 39))
+        expected = [[i for i in range(len(run) - 39) if counts[run[i : i + 40]] > 1] for run in runs]
+        assert [found.tolist() for found in suffix_dedup.repeated_starts(runs, 40)] == expected
+
+
+def test_repetitive_texts_need_little_memory():
+    size = 1 << 20
+    tracemalloc.start()
+    (starts,) = suffix_dedup.repeated_starts([b"x" * size])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(starts) == size - suffix_dedup.MIN_BYTES + 1
+    assert peak < 100 * size
+
+
 def test_shared_passages(docs):
     found = {(r.doc_id, r.other) for r in passage_dedup.repeated_passages(docs).collect()}
     # Copies, a near copy, and a passage inside two texts; the odd texts repeat only themselves.
@@ -169,6 +191,39 @@ def test_passages_are_found_behind_documents_that_share_phrases(spark):
     assert [(r.doc_id, r.other) for r in found] == [(101, 100)]
 
 
+def test_passages_found_against_comparing_all_pairs(spark):
+    rng = random.Random(5)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    texts = []
+    for number in range(200):
+        passage = prose(rng.randint(50, 100))
+        edited = list(passage)
+        for at in rng.sample(range(len(passage)), number % 4):
+            edited[at] = "edited"
+        texts += [" ".join(prose(rng.randint(0, 90)) + words + prose(rng.randint(0, 90))) for words in (passage, edited)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    shingles = [passage_dedup.shingles_of(text.encode()) for text in texts]
+    expected = {(i, j) for i in range(len(texts)) for j in range(i) if passage_dedup.similar_ranges(shingles[i], shingles[j])}
+    got = {(r.doc_id, r.other) for r in found}
+    assert len(expected) > 100 and got <= expected
+    assert len(got) >= 0.95 * len(expected)
+
+
+def test_comparisons_grow_with_the_texts_that_share_a_phrase(spark, monkeypatch):
+    rng = random.Random(6)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    phrase, compared = prose(35), []
+    with_shingles = passage_dedup._with_shingles
+    monkeypatch.setattr(passage_dedup, "_with_shingles", lambda scratch, pairs, shingles: compared.append(pairs.count()) or with_shingles(scratch, pairs, shingles))
+    totals = []
+    for size in (200, 400):
+        compared.clear()
+        rows = [(i, " ".join(prose(40) + phrase + prose(40))) for i in range(size)]
+        assert passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+        totals.append(sum(compared))
+    assert totals[1] < 3 * totals[0] and totals[1] < 10 * 400
+
+
 def test_license_notices(spark):
     long_notice = "This work is licensed under a Creative Commons Attribution ShareAlike 4.0 International License"
     rows = [(1, "a b c. RELEASED under the MIT License! d"), (2, "the MIT License was released"), (3, f"x {long_notice} y"), (4, None), (5, "")]
