@@ -126,11 +126,12 @@ def merge_readings_by_message(spark: SparkSession, folder: str) -> DataFrame:
         conformed = reading_ops.conform_to_table(df, keep=["message_id", "publish_time"])
         return conformed.withColumn("publish_date", utc_date(F.col("publish_time")))
 
-    rows = by_message(readings(spark, folder))
+    decoded = _shared(spark, readings(spark, folder), "merge-input")
+    rows = by_message(decoded)
     sinks.merge_new_keys(spark, rows, target, ["message_id"], partition_col="publish_date")
     sinks.merge_new_keys(spark, rows, target, ["message_id"], partition_col="publish_date")
     # An overlapping replay: the alarm readings arrive once more.
-    sinks.merge_new_keys(spark, by_message(alarms(spark, folder)), target, ["message_id"], partition_col="publish_date")
+    sinks.merge_new_keys(spark, by_message(alarm_ops.detect_alarms(decoded)), target, ["message_id"], partition_col="publish_date")
     return sinks.read_table(spark, target, rows.schema).select("message_id", "publish_time", *ARCHIVE_NAMES)
 
 
