@@ -24,7 +24,7 @@ from fleetwatch.plans.jobs import MESSAGES, RULES_TABLE, archive, messages
 from fleetwatch.schemas import ARCHIVE, ESCALATION, READING
 from fleetwatch.session import scratch_path
 from fleetwatch.sources import sinks
-from fleetwatch.sources.messages import table_path
+from fleetwatch.sources.messages import streamed_table_path, table_path
 from fleetwatch.streaming import alerts, branches
 from fleetwatch.streaming.job import (
     StreamJobSettings,
@@ -45,14 +45,12 @@ LAST_READING = T.StructType(
     + [f for f in READING.fields[2:] if f.name != "Matricula"]
     + [T.StructField("readings", T.LongType(), True)]
 )
-PATTERN = f"{MESSAGES}.parquet"
 
 
 def job_settings(spark: SparkSession, folder: str, label: str, **kw) -> StreamJobSettings:
     root = scratch_path(spark, label)
     return StreamJobSettings(
-        source=folder,
-        source_pattern=PATTERN,
+        source=streamed_table_path(folder, MESSAGES),
         output_root=os.path.join(root, "out"),
         checkpoint_root=os.path.join(root, "checkpoints"),
         **kw,
@@ -177,9 +175,9 @@ def live_job_from_command_line(spark: SparkSession, folder: str) -> DataFrame:
     database = f"fleet_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE {database} LOCATION '{root}/tables'")
     tables = {name: f"{database}.{name}" for name in ("vehicle", "alarm")}
-    s = StreamJobSettings(folder, f"{root}/out", f"{root}/checkpoints", tables)
+    s = StreamJobSettings(streamed_table_path(folder, MESSAGES), f"{root}/out", f"{root}/checkpoints", tables)
     main([
-        "--source", s.source, "--source-pattern", PATTERN, "--rules-table", table_path(folder, RULES_TABLE),
+        "--source", s.source, "--rules-table", table_path(folder, RULES_TABLE),
         "--output-root", s.output_root, "--checkpoint-root", s.checkpoint_root,
         "--vehicle-table", tables["vehicle"], "--alarm-table", tables["alarm"],
     ])
