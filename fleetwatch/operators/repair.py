@@ -24,6 +24,6 @@ def repaired_messages(rejects: DataFrame) -> DataFrame:
     text = text.withColumn("sent", F.expr(decode.outside_strings("sent", NOT_A_NUMBER, "null")))
     unwrapped = F.regexp_replace("sent", r"(?s)^\s*\[(\s*\{.*\}\s*)\]\s*\z", "$1")
     parsed = decode.decode_stages(text.select("message_id", "publish_time", F.encode(unwrapped, "UTF-8").alias("data")))
-    objects = parsed.filter(f"{decode.SINGLE} AND {decode.CLOSED} AND startswith({decode.TOP_TYPE}, 'OBJECT')")
+    objects = parsed.filter(f"{decode.SINGLE} AND {decode.CLOSED} AND {decode.is_object_sql()}")
     mended = objects.selectExpr("message_id", "publish_time", f"encode({decode.repaired_members_sql()}, 'UTF-8') AS data")
     return mended.join(parse_readings(mended, []).select("message_id"), "message_id", "left_semi").select(*ENVELOPE.fieldNames())
