@@ -16,23 +16,22 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions import payloads
 from fleetwatch.functions.rules import STANDARD_RULES, any_rule
-from fleetwatch.operators.readings import ENVELOPE_COLS, archive_rows, decode_messages
+from fleetwatch.operators.readings import archive_rows, dedupe_redeliveries
 from fleetwatch.operators.windows import escalations, window_counts
-from fleetwatch.schemas import WIRE_NAMES
 from fleetwatch.session import scratch_path
 from fleetwatch.sources import sinks
+from fleetwatch.streaming.branches import BACKFILL, decoded_rows, readings_of, rejects_of
 from fleetwatch.streaming.job import StreamJobSettings
 
 
-def run_backfill(spark: SparkSession, messages: DataFrame, settings: StreamJobSettings) -> None:
-    """Write vehicle, alarm, rejects, and topics alarmas and alarmas_top for ``messages``."""
+def run_backfill(spark: SparkSession, messages: DataFrame, settings: StreamJobSettings, partitions: int | None = None) -> None:
+    """Write vehicle, alarm, rejects, and topics alarmas and alarmas_top for ``messages``, dealt over ``partitions`` by id."""
     decoded = sinks.materialize(
         spark,
-        decode_messages(messages).select(*ENVELOPE_COLS, "outcome", *WIRE_NAMES).distinct(),
+        dedupe_redeliveries(decoded_rows(messages.withColumn("origin", F.lit(BACKFILL))), partitions),
         scratch_path(spark, "backfill"),
     )
-    readings = decoded.filter(F.col("outcome") == "reading").select("message_id", "publish_time", *WIRE_NAMES)
-    rejects = decoded.filter(F.col("outcome") != "reading").select(*ENVELOPE_COLS)
+    readings, rejects = readings_of(decoded), rejects_of(decoded)
     rules = settings.rules or STANDARD_RULES
     alarms = readings.filter(any_rule(rules))
     sinks.append_table(archive_rows(readings), settings.table("vehicle"))

@@ -24,7 +24,7 @@ from fleetwatch.plans.jobs import MESSAGES, RULES_TABLE, archive, messages
 from fleetwatch.schemas import ARCHIVE, ESCALATION, READING
 from fleetwatch.session import scratch_path
 from fleetwatch.sources import sinks
-from fleetwatch.sources.messages import streamed_table_path, table_path
+from fleetwatch.sources.messages import record_partitions, streamed_table_path, table_path
 from fleetwatch.streaming import alerts, branches
 from fleetwatch.streaming.job import (
     StreamJobSettings,
@@ -71,7 +71,7 @@ def drowsiness_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 def drowsiness_batch_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The same fan-out as one batch over the whole table; row count per output."""
     s = job_settings(spark, folder, "backfill")
-    run_backfill(spark, messages(spark, folder), s)
+    run_backfill(spark, messages(spark, folder), s, record_partitions(spark, table_path(folder, MESSAGES)))
     return output_counts(spark, s)
 
 
