@@ -37,7 +37,7 @@ from fleetwatch.streaming.job import (
     table_sink,
     topic_sink,
 )
-from fleetwatch.streaming.replay import DeliveryReplay, stream_messages
+from fleetwatch.streaming.replay import DeliveryReplay
 
 ONCE = {"availableNow": True}
 LAST_READING = T.StructType(
@@ -57,10 +57,6 @@ def job_settings(spark: SparkSession, folder: str, label: str, **kw) -> StreamJo
     )
 
 
-def _source(spark: SparkSession, s: StreamJobSettings) -> DataFrame:
-    return stream_messages(spark, s.source, s.source_pattern)
-
-
 def drowsiness_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole live job over the message table as a stream; row count per output."""
     s = job_settings(spark, folder, "stream_job")
@@ -115,7 +111,8 @@ def escalations_stream(spark: SparkSession, folder: str) -> DataFrame:
 def escalations_early_alert(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per (plate, window) as soon as it reaches three alarms; the alerts read back."""
     s = job_settings(spark, folder, "early_alert")
-    counts = branches.stream_window_counts_updates(_source(spark, s))
+    start_ingest(spark, s).awaitTermination()
+    counts = branches.stream_window_counts_updates(branches.readings_of(stream_decoded(spark, s)))
     alerts.start_early_alerts(spark, counts, s.table("early_alerts"), s.checkpoint("early_alerts"), ONCE).awaitTermination()
     topic_sink(alerts.early_alert_payloads(spark, s.table("early_alerts")), s, "alarmas_top_early", "early_topic").awaitTermination()
     recorded = spark.read.schema(alerts.ALERT).parquet(s.table("early_alerts"))

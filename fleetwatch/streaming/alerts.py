@@ -38,7 +38,7 @@ def early_alert_batch(spark: SparkSession, alerts_table: str, min_count: int = 3
         reached = batch.filter(F.col("Numero") >= min_count).select(
             "Matricula", "window_start", "window_end", "Numero", _hour(F.col("window_start")).cast("bigint").alias(ALERT_PARTITION)
         )
-        sinks.merge_new_keys(batch.sparkSession, reached, alerts_table, ALERT_KEYS, partition_col=ALERT_PARTITION)
+        sinks.merge_new_keys(batch.sparkSession, reached, alerts_table, ALERT_KEYS, partition_col=ALERT_PARTITION, gather=True)
 
     return handle
 

@@ -193,6 +193,17 @@ def test_early_alerts_after_a_quiet_batch_and_a_replayed_one(spark):
     assert spark.read.schema(ALERT).parquet(table).count() == 1
 
 
+def test_early_alerts_of_an_hour_share_a_file(spark):
+    table = os.path.join(scratch_path(spark, "alerts"), "early")
+    start = dt.datetime(2023, 3, 1, 10, 0)
+    columns = "Numero bigint, Matricula string, window_start timestamp, window_end timestamp"
+    alerts = [(3, f"plate {i}", start + dt.timedelta(hours=i % 3), start) for i in range(300)]
+    early_alert_batch(spark, table)(spark.createDataFrame(alerts, columns), 0)
+    written = spark.read.schema(ALERT).parquet(table)
+    assert written.count() == 300
+    assert len(written.inputFiles()) == 3
+
+
 def test_archive_replayed_in_parts_comes_back_whole(spark, odd_dir):
     root = scratch_path(spark, "replay")
     s = StreamJobSettings(os.path.join(root, "inbox"), os.path.join(root, "out"), os.path.join(root, "ckpt"))
