@@ -70,6 +70,15 @@ def test_live_table_holds_each_batch_once_and_only_current_parts(spark):
     assert sorted(r.id for r in sinks.read_table(spark, table).collect()) == [12, 20, 90]
 
 
+def test_rows_are_removed_by_as_many_tasks_as_wrote_them(spark):
+    table = scratch_path(spark, "table")
+    live_tables.append_batch(spark.range(0, 100, 1, 4), table, 0)
+    live_tables.remove_rows(spark, table, F.col("id") == 7)
+    left = sinks.read_table(spark, table)
+    assert left.count() == 99
+    assert len(left.inputFiles()) == 4
+
+
 def test_parts_with_a_gap_between_them_are_not_merged(spark):
     table = scratch_path(spark, "table")
     live_tables.append_batch(spark.range(1), table, 0)
