@@ -164,6 +164,17 @@ def test_stop_mid_batch_then_restart_writes_each_reading_once(spark, tiny_dir):
     assert _multiset(sinks.read_table(spark, s.table("vehicle"), ARCHIVE)) == _multiset(jobs.conform_to_table(spark, tiny_dir))
 
 
+def test_a_chunk_is_read_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("fleetwatch.streaming.replay.FILE_MESSAGES", 20)
+    root = scratch_path(spark, "chunk-files")
+    rows = [_msg(i, "A", "10:00:00", False) for i in range(200)]
+    spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.parquet(f"{root}/messages")
+    paths = DeliveryReplay(spark, f"{root}/messages", 2).write_all(f"{root}/inbox")
+    chunks = [spark.read.parquet(path) for path in paths]
+    assert [len(chunk.inputFiles()) for chunk in chunks] == [5, 5]
+    assert sorted(r.message_id for chunk in chunks for r in chunk.collect()) == list(range(200))
+
+
 @pytest.mark.parametrize("chunks", [3, 5])
 def test_odd_rows_in_several_batches_lose_nothing(spark, odd_dir, chunks):
     got = streams.stream_restart_exactly_once(spark, odd_dir, chunks=chunks)
